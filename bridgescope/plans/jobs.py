@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgescope.operators import activity, cohorts, decode, retention
+from bridgescope.operators import activity, cohorts, decode, marts, profile, retention
 from bridgescope.plans.models import Models
 from bridgescope.sources.tables import read_table
 
@@ -142,3 +142,68 @@ def normalize_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transaction_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return decode.transaction_duplicate_report(read_table(spark, source_dir, "raw_wallet_txns"))
+
+
+# Marts
+
+def activity_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return marts.activity_buckets(m.classified_transactions, m.segmented_users)
+
+
+def wallet_trading_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.wallet_trading_sessions(_models(spark, source_dir).staged_deposits)
+
+
+def session_mix_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return marts.session_mix_by_segment(marts.wallet_trading_sessions(m.staged_deposits),
+                                        m.segmented_users)
+
+
+def contract_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.contract_popularity(_models(spark, source_dir).staged_transactions)
+
+
+def failed_transaction_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.failed_transaction_rates(_models(spark, source_dir).staged_transactions)
+
+
+def fees_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.fees_by_bucket(_models(spark, source_dir).staged_transactions)
+
+
+def unclassified_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.unclassified_signatures(_models(spark, source_dir).classified_transactions)
+
+
+def daily_bridge_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return marts.daily_bridge_flows(m.staged_deposits, m.user_cohorts)
+
+
+# Profiles of the loaded tables
+
+def deposit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.deposit_summary(read_table(spark, source_dir, "bridge_deposits"))
+
+
+def deposit_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.deposit_window_counts(read_table(spark, source_dir, "bridge_deposits"))
+
+
+def depositor_wallets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.depositor_wallets(read_table(spark, source_dir, "bridge_deposits"))
+
+
+def wallet_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    deposits = read_table(spark, source_dir, "bridge_deposits")
+    txs = read_table(spark, source_dir, "l2_transactions")
+    return profile.wallet_transactions(txs, profile.wallet_list(deposits))
+
+
+def wallet_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    deposits = read_table(spark, source_dir, "bridge_deposits")
+    txs = read_table(spark, source_dir, "l2_transactions")
+    wallets = profile.wallet_list(deposits)
+    return profile.wallet_coverage(wallets, profile.wallet_transactions(txs, wallets))
