@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgescope.operators import activity, cohorts, decode, marts, profile, retention
+from bridgescope.operators import activity, cohorts, decode, marts, profile, quality, retention
 from bridgescope.plans.models import Models
+from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.sources.tables import read_table
 
 
@@ -207,3 +208,66 @@ def wallet_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     txs = read_table(spark, source_dir, "l2_transactions")
     wallets = profile.wallet_list(deposits)
     return profile.wallet_coverage(wallets, profile.wallet_transactions(txs, wallets))
+
+
+# Quality
+
+def validate_bridge_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_table(spark, source_dir, "raw_bridge_logs")
+    return quality.validate_logs(raw, decode.decode_bridge_logs(raw))
+
+
+def validate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_table(spark, source_dir, "raw_wallet_txns")
+    return quality.validate_transactions(raw, decode.normalize_transactions(raw))
+
+
+def accepted_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.accepted_values_check(_models(spark, source_dir).all_models())
+
+
+def model_key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.model_key_uniqueness_check(_models(spark, source_dir).all_models())
+
+
+def model_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return quality.model_test_report(m.all_models(), m.invariants())
+
+
+# Sources: landed pages, raw logs, blocks and the timeline seed
+
+def _bridge_event(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    return explorer.dominant_event(read_table(spark, source_dir, "raw_bridge_logs"))
+
+
+def scan_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    logs = read_table(spark, source_dir, "raw_bridge_logs")
+    address, topic0 = explorer.dominant_event(logs)
+    return explorer.scan_event_logs(logs, address, topic0)
+
+
+def land_bridge_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    address, topic0 = _bridge_event(spark, source_dir)
+    rows, _ = explorer.land_bridge_logs(read_table(spark, source_dir, "explorer_pages"),
+                                        address, topic0)
+    return rows
+
+
+def land_wallet_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows, _ = explorer.land_wallet_pages(read_table(spark, source_dir, "explorer_pages"))
+    return rows
+
+
+def block_chunk_counts(spark: SparkSession, source_dir: str, from_block: int = 17_000_000,
+                       to_block: int = 30_000_000, chunk_size: int = 100_000) -> DataFrame:
+    return explorer.block_chunk_counts(read_table(spark, source_dir, "raw_bridge_logs"),
+                                       from_block, to_block, chunk_size)
+
+
+def block_at_date(spark: SparkSession, source_dir: str, closest: str = "before") -> DataFrame:
+    return blocks.block_at_date(read_table(spark, source_dir, "chain_blocks"), closest)
+
+
+def read_product_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.read_product_timeline(read_table(spark, source_dir, "product_timeline"))

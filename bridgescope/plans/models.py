@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgescope.operators import activity, cohorts, retention, staging
+from bridgescope.operators import activity, cohorts, marts, retention, staging
 from bridgescope.sources.tables import read_table
 
 
@@ -85,6 +85,44 @@ class Models:
     def relative_activity(self) -> DataFrame:
         return retention.relative_activity(self.segmented_users, self.wallet_months)
 
+    @cached_property
+    def wallet_trading_sessions(self) -> DataFrame:
+        return marts.wallet_trading_sessions(self.staged_deposits)
+
+    @cached_property
+    def activity_buckets(self) -> DataFrame:
+        return marts.activity_buckets(self.classified_transactions, self.segmented_users)
+
+    def views(self) -> dict[str, DataFrame]:
+        """The staging and intermediate models, published as views."""
+        return {"staged_deposits": self.staged_deposits,
+                "staged_transactions": self.staged_transactions,
+                "classified_transactions": self.classified_transactions,
+                "user_cohorts": self.user_cohorts,
+                "user_segments": self.user_segments,
+                "monthly_activity": self.monthly_activity}
+
+    def marts(self) -> dict[str, DataFrame]:
+        """The four marts, published as tables."""
+        return {"user_dimension": self.user_dimension,
+                "cohort_retention": self.cohort_retention(),
+                "activity_buckets": self.activity_buckets,
+                "wallet_trading_sessions": self.wallet_trading_sessions}
+
+    def all_models(self) -> dict[str, DataFrame]:
+        return {**self.views(), **self.marts()}
+
+    def invariants(self) -> dict[str, DataFrame]:
+        """Queries that must return no rows."""
+        matrix = self.cohort_retention()
+        return {
+            "active_users_not_exceed_cohort": retention.active_within_cohort_check(matrix),
+            "month_zero_has_activity": retention.month_zero_check(self.segmented_users, matrix),
+            "retention_rate_valid_range": retention.rate_range_check(matrix),
+            "whale_threshold_correct": cohorts.whale_threshold_check(self.segmented_users,
+                                                                     self.whale_threshold),
+        }
+
 
 # The model chain in DuckDB SQL, over the two warehouse tables registered as
 # views under their own names.  Oracle queries name the models they read and

@@ -48,15 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or write intermediate tables put them below this
     folder, so every executor can read them back after a node is lost.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for the cluster")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
