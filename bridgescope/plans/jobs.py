@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgescope.operators import activity, cohorts, decode, marts, profile, quality, retention
+from bridgescope.plans import pipeline, warehouse
 from bridgescope.plans.models import Models
+from bridgescope.session import run_folder
 from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.sources.tables import read_table
 
@@ -271,3 +273,49 @@ def block_at_date(spark: SparkSession, source_dir: str, closest: str = "before")
 
 def read_product_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeline.read_product_timeline(read_table(spark, source_dir, "product_timeline"))
+
+
+# Warehouse loads and publishing
+
+def load_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode the raw logs and load them into a fresh deposit table, all or nothing."""
+    target = run_folder(spark, "bridge_deposits")
+    decoded = decode.decode_bridge_logs(read_table(spark, source_dir, "raw_bridge_logs"))
+    result = warehouse.load_deposits(decoded, target)
+    return warehouse.loaded_rows(spark, result, target)
+
+
+def load_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalize the raw transactions and load them into a fresh table, all or nothing."""
+    target = run_folder(spark, "l2_transactions")
+    normalized = decode.normalize_transactions(read_table(spark, source_dir, "raw_wallet_txns"))
+    result = warehouse.load_transactions(normalized, target)
+    return warehouse.loaded_rows(spark, result, target)
+
+
+def warehouse_table_status(spark: SparkSession, source_dir: str,
+                           names: tuple[str, ...] = ("bridge_deposits", "l2_transactions",
+                                                     "missing_table")) -> DataFrame:
+    return warehouse.table_status(spark, source_dir, list(names))
+
+
+def merge_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the normalized raw transactions into the transaction table by hash."""
+    target = run_folder(spark, "l2_transactions_merged")
+    current = read_table(spark, source_dir, "l2_transactions")
+    updates = decode.normalize_transactions(read_table(spark, source_dir, "raw_wallet_txns"))
+    warehouse.merge_transactions(current, updates, target)
+    return spark.read.parquet(target)
+
+
+def publish_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return warehouse.publish_models(m.views(), m.marts(), run_folder(spark, "marts"))
+
+
+def retention_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw_logs = read_table(spark, source_dir, "raw_bridge_logs")
+    raw_txs = read_table(spark, source_dir, "raw_wallet_txns")
+    address, topic0 = explorer.dominant_event(raw_logs)
+    return pipeline.retention_from_raw(raw_logs, raw_txs, run_folder(spark, "from_raw"),
+                                       address, topic0)
