@@ -7,6 +7,8 @@ put their output below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgescope.operators import activity, cohorts, decode, marts, profile, quality, retention
@@ -14,7 +16,10 @@ from bridgescope.plans import pipeline, warehouse
 from bridgescope.plans.models import Models
 from bridgescope.session import run_folder
 from bridgescope.sources import blocks, explorer, timeline
-from bridgescope.sources.tables import read_table
+from bridgescope.sources.tables import (DEPOSIT_SCHEMA, EXPLORER_PAGE_SCHEMA, RAW_LOG_SCHEMA,
+                                         RAW_TX_SCHEMA, TRANSACTION_SCHEMA, read_table,
+                                         table_stream_path)
+from bridgescope.streaming import incremental
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
@@ -319,3 +324,53 @@ def retention_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     address, topic0 = explorer.dominant_event(raw_logs)
     return pipeline.retention_from_raw(raw_logs, raw_txs, run_folder(spark, "from_raw"),
                                        address, topic0)
+
+
+# Streaming jobs, each run once over what has landed (availableNow)
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = run_folder(spark, purpose)
+    return os.path.join(base, "out"), os.path.join(base, "_checkpoint")
+
+
+def streaming_deposit_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_decode")
+    incremental.decode_logs_stream(spark, table_stream_path(source_dir, "raw_bridge_logs"),
+                                   RAW_LOG_SCHEMA, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def ingest_pages_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_pages")
+    incremental.ingest_wallet_pages_stream(
+        spark, table_stream_path(source_dir, "explorer_pages"), EXPLORER_PAGE_SCHEMA, out, ckpt)
+    rows, _ = incremental.ingested_pages(spark, out)
+    return rows
+
+
+def streaming_transaction_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_dedupe")
+    incremental.dedupe_transactions_stream(
+        spark, table_stream_path(source_dir, "raw_wallet_txns"), RAW_TX_SCHEMA, out, ckpt)
+    return incremental.deduped_transactions(spark, out)
+
+
+def streaming_user_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_cohorts")
+    incremental.user_cohorts_stream(
+        spark, table_stream_path(source_dir, "bridge_deposits"), DEPOSIT_SCHEMA, out, ckpt)
+    return incremental.current_cohorts(spark, out)
+
+
+def streaming_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_monthly")
+    incremental.monthly_activity_stream(
+        spark, table_stream_path(source_dir, "l2_transactions"), TRANSACTION_SCHEMA, out, ckpt)
+    return incremental.current_monthly_activity(spark, out)
+
+
+def streaming_daily_bridge_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_daily")
+    incremental.daily_flows_stream(
+        spark, table_stream_path(source_dir, "bridge_deposits"), DEPOSIT_SCHEMA, out, ckpt)
+    return incremental.current_daily_flows(spark, out)

@@ -93,6 +93,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """A path pattern a streaming file source accepts for a table.
+
+    The stream source lists a directory or a glob; the one-character class
+    makes a glob that matches the table whether it is stored as one file or
+    as a folder of files.
+    """
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, read with its declared schema when it has one.
 
