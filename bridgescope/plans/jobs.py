@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgescope.operators import activity, cohorts, decode, marts, profile, quality, retention
+from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, marts,
+                                   profile, quality, retention)
 from bridgescope.plans import pipeline, warehouse
 from bridgescope.plans.models import Models
 from bridgescope.session import run_folder
@@ -374,3 +375,34 @@ def streaming_daily_bridge_flows(spark: SparkSession, source_dir: str) -> DataFr
     incremental.daily_flows_stream(
         spark, table_stream_path(source_dir, "bridge_deposits"), DEPOSIT_SCHEMA, out, ckpt)
     return incremental.current_daily_flows(spark, out)
+
+
+# Approximate, graph and model jobs
+
+def approx_monthly_active_senders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_senders(_models(spark, source_dir).staged_transactions)
+
+
+def approx_deposit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_deposit_quantiles(_models(spark, source_dir).staged_deposits)
+
+
+def approx_top_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_contracts(_models(spark, source_dir).staged_transactions)
+
+
+def approx_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return approx.approx_cohort_retention(m.cohort_retention(), m.segmented_users,
+                                          m.wallet_months)
+
+
+def funding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return clusters.funding_clusters(m.staged_transactions, m.user_cohorts)
+
+
+def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    scores, _ = churn.churn_risk_scores(m.user_dimension, m.monthly_activity, m.as_of[:7])
+    return scores
