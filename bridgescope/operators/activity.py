@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgescope.functions.calendar import month_text, months_before
+from bridgescope.functions.numeric import percent, percent_sql
 
 # Activity level by transactions in a month: (minimum count, label), highest first.
 ACTIVITY_LEVELS = [(50, "Power User"), (10, "Active"), (3, "Casual")]
@@ -112,7 +113,6 @@ def engagement_summary(users: DataFrame) -> DataFrame:
 
 
 def cohort_churn_rates(users: DataFrame) -> DataFrame:
-    from bridgescope.functions.numeric import percent
     counts = users.groupBy("cohort_month", "user_segment").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("is_churned")).alias("churned_users"))
@@ -207,3 +207,50 @@ select s.user_address, s.cohort_month, s.first_bridge_date, s.user_segment, s.us
             else 'Bridge Only (0 months)' end as engagement_status
 from user_segments s left join life a on s.user_address = a.user_address
 """
+
+ENGAGEMENT_SUMMARY_SQL = """
+select cohort_month, user_segment, engagement_status, count(*) as users,
+       count(*) filter (where is_churned) as churned_users
+from user_dimension group by all
+"""
+
+COHORT_CHURN_RATES_SQL = """
+with g as (select cohort_month, user_segment, count(*) as users,
+                  count(*) filter (where is_churned) as churned_users
+           from user_dimension group by all)
+select *, """ + percent_sql("churned_users", "users") + """ as churn_rate from g
+"""
+
+NON_DEPOSITOR_SENDERS_SQL = """
+select m.user_address, min(activity_month) as first_active_month,
+       max(activity_month) as last_active_month, count(*) as active_months,
+       sum(transaction_count) as transaction_count,
+       sum(total_eth_transacted) as total_eth_transacted
+from monthly_activity m
+where not exists (select 1 from user_cohorts c where c.user_address = m.user_address)
+group by 1
+"""
+
+MONTHLY_ACTIVE_DEPOSITORS_SQL = """
+with a as (select activity_month as m, count(distinct user_address) as s
+           from monthly_activity group by 1),
+d as (select ma.activity_month as m, count(distinct ma.user_address) as ad,
+             count(distinct ma.user_address) filter (where u.cohort_month < ma.activity_month) as rd
+      from monthly_activity ma join user_dimension u using (user_address) group by 1),
+n as (select cohort_month as m, count(*) as nd from user_dimension group by 1),
+months as (select m from a union select m from n)
+select months.m as month, coalesce(a.s, 0) as active_senders,
+       coalesce(d.ad, 0) as active_depositors, coalesce(n.nd, 0) as new_depositors,
+       coalesce(d.rd, 0) as returning_depositors
+from months left join a using (m) left join d using (m) left join n using (m)
+"""
+
+TIME_TO_FIRST_ACTIVITY_SQL = """
+select c.user_address, c.cohort_month, c.first_bridge_timestamp,
+       min(t.block_timestamp) as first_l2_tx_at,
+       cast((epoch_us(min(t.block_timestamp)) - epoch_us(c.first_bridge_timestamp))
+            // 86400000000 as int) as days_to_first_activity
+from user_cohorts c left join staged_transactions t
+  on t.from_address = c.user_address and t.block_timestamp >= c.first_bridge_timestamp
+group by c.user_address, c.cohort_month, c.first_bridge_timestamp
+"""

@@ -160,3 +160,8 @@ select user_segment, user_tier, count(*) as users, sum(total_bridge_count) as de
        sum(total_bridged_eth) as total_bridged_eth
 from user_segments group by all
 """
+
+WHALE_THRESHOLD_CHECK_SQL = """
+select user_address, user_segment, total_bridged_eth from user_segments
+where user_segment = 'Whale' and total_bridged_eth <= 10
+"""

@@ -265,3 +265,29 @@ from user_dimension u join staged_transactions t
 where lower(t.from_address) <> '{BRIDGE_CONTRACT}'
 group by all
 """
+
+ACTIVITY_STREAKS_SQL = """
+with rel as (
+  select u.user_address, m.activity_month,
+         cast(substr(m.activity_month, 1, 4) as int) * 12 + cast(substr(m.activity_month, 6, 2) as int) as i
+  from user_dimension u join monthly_activity m on u.user_address = m.user_address
+  where m.activity_month >= u.cohort_month),
+idx as (select *, i - row_number() over (partition by user_address order by activity_month) as g
+        from rel),
+runs as (select user_address, g, count(*) as len, max(activity_month) as end_month
+         from idx group by all),
+per as (select user_address, max(len) as longest, arg_max(len, end_month) as latest,
+               max(end_month) as last_month from runs group by 1)
+select u.user_address, u.cohort_month, cast(coalesce(p.longest, 0) as int) as longest_streak,
+       cast(coalesce(p.latest, 0) as int) as latest_streak, p.last_month
+from user_dimension u left join per p using (user_address)
+"""
+
+RETENTION_MONTH_ZERO_CHECK_SQL = f"""
+with cr as ({COHORT_RETENTION_SQL}),
+pairs as (select cohort_month, user_segment, count(*) as cohort_size from user_dimension group by all)
+select p.* from pairs p
+where not exists (select 1 from cr where cr.cohort_month = p.cohort_month
+                  and cr.user_segment = p.user_segment and cr.months_since_bridge = 0
+                  and cr.active_users > 0)
+"""
