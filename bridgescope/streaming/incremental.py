@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from bridgescope.functions.calendar import month_text
 from bridgescope.operators import activity, cohorts, decode, marts, staging
+from bridgescope.session import checkpoint_root
 from bridgescope.sources import explorer
 from bridgescope.sources.tables import RAW_TX_FIELDS
 
@@ -246,6 +247,7 @@ def daily_flows_stream(spark: SparkSession, source: str, schema: T.StructType, o
     first day and its first day in the batch; then recompute the days the
     batch touched, plus the old first days that lost a new depositor.
     """
+    checkpoint_root(spark)
     deposits = read_stream(spark, source, schema, max_files_per_trigger)
     history_dir = os.path.join(out_dir, "history")
     firsts_dir = os.path.join(out_dir, "first_days")
@@ -259,10 +261,12 @@ def daily_flows_stream(spark: SparkSession, source: str, schema: T.StructType, o
         batch_first = staged.groupBy("from_address").agg(F.min("date").alias("_new"))
         known = latest_versions(read_versions(spark, firsts_dir, first_schema),
                                 ["from_address"])
+        # Materialized before the write below: evaluated later, the lookup of
+        # known first days would already see this batch's own update.
         moved = batch_first.join(known, "from_address", "left").select(
             "from_address", F.col("first_bridge_date").alias("_old"),
             F.least(F.col("_new"), F.coalesce("first_bridge_date", F.col("_new")))
-            .alias("first_bridge_date"))
+            .alias("first_bridge_date")).checkpoint()
         write_version(moved.select("from_address", "first_bridge_date"), firsts_dir, batch_id)
         affected = (staged.select("date")
                     .unionByName(moved.filter(F.col("_old") > F.col("first_bridge_date"))
