@@ -21,28 +21,29 @@ def deposit_summary(deposits: DataFrame) -> DataFrame:
 def deposit_window_counts(deposits: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Rows and distinct wallets overall and in the first and last ``days`` days.
 
-    The two bounds are a one-row aggregate joined back on a constant key,
-    which Spark broadcasts (one row, a fixed size), so the counts stay a
-    single distributed aggregation with no collect to the driver.
+    Two passes: a global min/max (one row, two values to the driver), then
+    one distributed aggregation whose window bounds are literals.
     """
-    span = F.expr(f"INTERVAL {int(days)} DAYS")
-    rows = deposits.select("datetime", F.lower("from_address").alias("_wallet"),
-                           F.lit(1).alias("_k"))
-    bounds = deposits.agg(F.min("datetime").alias("first_time"),
-                          F.max("datetime").alias("last_time")).withColumn("_k", F.lit(1))
-    joined = rows.join(F.broadcast(bounds), "_k")
-    in_first = F.col("datetime").between(F.col("first_time"), F.col("first_time") + span)
-    in_last = F.col("datetime").between(F.col("last_time") - span, F.col("last_time"))
+    bounds = deposits.agg(F.min("datetime").alias("lo"), F.max("datetime").alias("hi")).first()
+    first_time, last_time = bounds["lo"], bounds["hi"]
+    wallet = F.lower("from_address")
+    ts = F.col("datetime")
+    if first_time is None:
+        in_first = in_last = F.lit(False)
+    else:
+        span = dt.timedelta(days=days)
+        in_first = ts.between(F.lit(first_time), F.lit(first_time + span))
+        in_last = ts.between(F.lit(last_time - span), F.lit(last_time))
     # A global aggregate yields exactly one row, also for an empty table.
-    return joined.agg(
-        F.max("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
+    return deposits.agg(
+        F.min("datetime").alias("first_time"),
+        F.max("datetime").alias("last_time"),
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("_wallet").alias("total_wallets"),
+        F.count_distinct(wallet).alias("total_wallets"),
         F.count_if(in_first).alias("first_window_rows"),
-        F.count_distinct(F.when(in_first, F.col("_wallet"))).alias("first_window_wallets"),
+        F.count_distinct(F.when(in_first, wallet)).alias("first_window_wallets"),
         F.count_if(in_last).alias("last_window_rows"),
-        F.count_distinct(F.when(in_last, F.col("_wallet"))).alias("last_window_wallets"),
+        F.count_distinct(F.when(in_last, wallet)).alias("last_window_wallets"),
     )
 
 

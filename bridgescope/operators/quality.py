@@ -18,16 +18,26 @@ L2_BLOCK_RANGE = (0, 100_000_000)
 
 
 def _stack(agg: DataFrame, rows: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Turn a one-row aggregate into report rows; ``rows`` name the aggregate columns."""
-    parts = ", ".join(f"'{c}', '{col}', '{sev}', cast(`{name}` as bigint)"
+    """Turn a one-row aggregate into report rows; ``rows`` name the aggregate columns.
+
+    A severity written ``@column`` is read from that column of the aggregate.
+    """
+    def severity(sev: str) -> str:
+        return f"`{sev[1:]}`" if sev.startswith("@") else f"'{sev}'"
+
+    parts = ", ".join(f"'{c}', '{col}', {severity(sev)}, cast(`{name}` as bigint)"
                       for c, col, sev, name in rows)
     return agg.selectExpr(f"stack({len(rows)}, {parts}) as (check, column, severity, violations)")
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two one-row aggregates on a constant key (a broadcast of one row)."""
-    return left.withColumn("_k", F.lit(1)).join(
-        F.broadcast(right.withColumn("_k", F.lit(1))), "_k").drop("_k")
+def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Put two one-row aggregates side by side without a join.
+
+    Each row is padded with NULLs for the other's columns, the two are
+    unioned and a global ``max`` folds them into one row.
+    """
+    merged = left.unionByName(right, allowMissingColumns=True)
+    return merged.agg(*[F.max(c).alias(c) for c in merged.columns])
 
 
 def validate_logs(raw: DataFrame, decoded: DataFrame,
@@ -43,7 +53,7 @@ def validate_logs(raw: DataFrame, decoded: DataFrame,
         F.count_if(F.col("value_eth") < 0).alias("negative"),
         F.count_if(~block.between(lo, hi)).alias("out_of_range"),
     )
-    both = _one_row_join(raw.agg(F.count(F.lit(1)).alias("_raw")), stats).select(
+    both = _side_by_side(raw.agg(F.count(F.lit(1)).alias("_raw")), stats).select(
         "*", (F.col("_raw") - F.col("_decoded")).alias("gap"),
         (F.col("_decoded") - F.col("_keys")).alias("repeated"))
     return _stack(both, [
@@ -72,11 +82,14 @@ def validate_transactions(raw: DataFrame, normalized: DataFrame,
         F.count_if(F.col("gas_price_gwei") < 0).alias("negative_price"),
         F.count_if(~F.col("block_number").between(lo, hi)).alias("out_of_range"),
     )
-    both = _one_row_join(raw_stats, stats).select(
+    both = _side_by_side(raw_stats, stats).select(
         "*", (F.col("_raw") - F.col("_normalized")).alias("gap"),
         (F.col("_raw") - F.col("_raw_keys")).alias("dups"))
+    # The row-count gap is expected when it is exactly the duplicate hashes.
+    both = both.withColumn("_gap_severity", F.when(F.col("gap") == F.col("dups"), F.lit("warning"))
+                           .otherwise(F.lit("error")))
     report = _stack(both, [
-        ("row_count", "*", "error", "gap"),
+        ("row_count", "*", "@_gap_severity", "gap"),
         ("unique_key", "hash", "warning", "dups"),
         ("not_null", "hash", "error", "null_hash"),
         ("not_null", "block_number", "error", "null_block_number"),
@@ -86,13 +99,7 @@ def validate_transactions(raw: DataFrame, normalized: DataFrame,
         ("non_negative", "gas_price_gwei", "error", "negative_price"),
         ("block_range", "block_number", "warning", "out_of_range"),
     ])
-    # The row-count gap is expected when it is exactly the duplicate hashes.
-    gap_is_dups = both.select((F.col("gap") == F.col("dups")).alias("_ok"), F.lit(1).alias("_k"))
-    return (report.withColumn("_k", F.lit(1)).join(F.broadcast(gap_is_dups), "_k")
-            .select("check", "column",
-                    F.when((F.col("check") == "row_count") & F.col("_ok"), F.lit("warning"))
-                    .otherwise(F.col("severity")).alias("severity"),
-                    "violations"))
+    return report
 
 
 def passed(report: DataFrame) -> bool:
