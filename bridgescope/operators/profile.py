@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgescope.functions.calendar import month_text
+
 WINDOW_DAYS = 360
 
 
@@ -133,3 +135,31 @@ select (select count(*) from w) as wallets_listed,
        (select count(distinct wallet) from p) as wallets_with_transactions,
        (select count(*) from p) as total_transactions
 """
+
+
+def monthly_bridge_volume(staged_deposits: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per deposit month and depositor segment: deposits, depositors, ETH bridged, L1 fees.
+
+    Deposits are reduced per (month, wallet) first, so distinct depositors
+    are a row count and the join to the segments sees one row per wallet
+    and month.
+    """
+    per_wallet = staged_deposits.groupBy(
+        month_text("block_timestamp").alias("deposit_month"),
+        F.col("from_address").alias("user_address")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("value_eth").alias("_eth"),
+        F.sum("fee_eth").alias("_fee"))
+    joined = per_wallet.join(segments.select("user_address", "user_segment"), "user_address",
+                             "left")
+    return joined.groupBy("deposit_month", "user_segment").agg(
+        F.sum("_n").alias("deposits"), F.count(F.lit(1)).alias("depositors"),
+        F.sum("_eth").alias("eth_bridged"), F.sum("_fee").alias("fees_eth"))
+
+
+MONTHLY_BRIDGE_VOLUME_SQL = """
+select strftime(d.block_timestamp at time zone 'UTC', '%Y-%m') as deposit_month, s.user_segment,
+       count(*) as deposits, count(distinct d.from_address) as depositors,
+       sum(d.value_eth) as eth_bridged, sum(d.fee_eth) as fees_eth
+from staged_deposits d left join user_segments s on d.from_address = s.user_address
+group by all
+"""

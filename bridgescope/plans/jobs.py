@@ -406,3 +406,18 @@ def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     scores, _ = churn.churn_risk_scores(m.user_dimension, m.monthly_activity, m.as_of[:7])
     return scores
+
+
+# Further reports
+
+def log_decode_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return decode.log_decode_report(read_table(spark, source_dir, "raw_bridge_logs"))
+
+
+def monthly_bridge_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return profile.monthly_bridge_volume(m.staged_deposits, m.segmented_users)
+
+
+def transaction_dedupe_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return decode.duplicate_rows_removed(read_table(spark, source_dir, "raw_wallet_txns"))

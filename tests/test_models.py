@@ -40,6 +40,7 @@ CASES = {
     "activity_streaks": retention.ACTIVITY_STREAKS_SQL,
     "retention_month_zero_check": retention.RETENTION_MONTH_ZERO_CHECK_SQL,
     "whale_threshold_check": cohorts.WHALE_THRESHOLD_CHECK_SQL,
+    "monthly_bridge_volume": profile.MONTHLY_BRIDGE_VOLUME_SQL,
 }
 
 PLAIN = {
