@@ -48,21 +48,20 @@ def activity_masks(users: DataFrame, months: DataFrame, group: str = "user_segme
                    horizon: int = HORIZON) -> DataFrame:
     """One row per user: cohort, group and the bit mask of active offsets 0..horizon.
 
+    Users are read once: a left join to their wallet-months, then one
+    aggregate per user (the join output is already clustered by wallet).
     Users with no activity in the horizon keep a mask of 0.
     """
     if not 0 <= horizon <= 62:
         raise ValueError("horizon must be between 0 and 62")
     u = users.select("user_address", "cohort_month", group)
-    offsets = (u.select("user_address", "cohort_month")
-               .join(months.select("user_address", "activity_month"), "user_address")
-               .select("user_address",
-                       (month_index("activity_month") - month_index("cohort_month"))
-                       .alias("_offset"))
-               .filter(F.col("_offset").between(0, horizon))
-               .groupBy("user_address")
-               .agg(F.bit_or(F.expr("shiftleft(1L, _offset)")).alias("mask")))
-    return u.join(offsets, "user_address", "left").withColumn(
-        "mask", F.coalesce(F.col("mask"), F.lit(0).cast("bigint")))
+    joined = u.join(months.select("user_address", "activity_month"), "user_address", "left")
+    offset = (month_index("activity_month") - month_index("cohort_month")).alias("_offset")
+    bit = F.expr(f"CASE WHEN _offset BETWEEN 0 AND {int(horizon)} THEN shiftleft(1L, _offset) "
+                 "ELSE 0L END")
+    return joined.select("user_address", "cohort_month", group, offset).groupBy(
+        "user_address", "cohort_month", group).agg(
+        F.coalesce(F.bit_or(bit), F.lit(0).cast("bigint")).alias("mask"))
 
 
 def _consecutive_run(mask_name: str = "mask"):
