@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgescope.functions.calendar import month_text, months_before
+from bridgescope.functions.calendar import (month_index, month_text, month_text_of_index,
+                                            months_before)
 from bridgescope.functions.numeric import percent, percent_sql
 
 # Activity level by transactions in a month: (minimum count, label), highest first.
@@ -58,14 +59,24 @@ def monthly_activity(staged_txs: DataFrame) -> DataFrame:
 
 
 def lifetime_activity(monthly: DataFrame) -> DataFrame:
-    """Per wallet over all months, including months before the first deposit."""
-    return monthly.groupBy("user_address").agg(
-        F.count_distinct("activity_month").alias("active_months"),
+    """Per wallet over all months, including months before the first deposit.
+
+    The monthly table has one row per wallet and month, so active months
+    are a plain count (no distinct aggregation).
+    """
+    # First and last month are taken as integer month indexes, which keeps
+    # the aggregate a hash aggregate (string min/max would need a sort).
+    agg = monthly.groupBy("user_address").agg(
+        F.count(F.lit(1)).alias("active_months"),
         F.sum("transaction_count").alias("lifetime_tx_count"),
         F.sum("total_eth_transacted").alias("lifetime_eth_transacted"),
-        F.min("activity_month").alias("first_active_month"),
-        F.max("activity_month").alias("last_active_month"),
+        F.min(month_index("activity_month")).alias("_first"),
+        F.max(month_index("activity_month")).alias("_last"),
     )
+    return agg.select("user_address", "active_months", "lifetime_tx_count",
+                      "lifetime_eth_transacted",
+                      month_text_of_index("_first").alias("first_active_month"),
+                      month_text_of_index("_last").alias("last_active_month"))
 
 
 def churn_flag(last_month: str, as_of: str = DEFAULT_AS_OF, months: int = CHURN_MONTHS):
@@ -122,12 +133,15 @@ def cohort_churn_rates(users: DataFrame) -> DataFrame:
 def non_depositor_senders(monthly: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Senders with L2 activity but no deposit in the window."""
     outsiders = monthly.join(cohorts.select("user_address"), "user_address", "left_anti")
-    return outsiders.groupBy("user_address").agg(
-        F.min("activity_month").alias("first_active_month"),
-        F.max("activity_month").alias("last_active_month"),
+    agg = outsiders.groupBy("user_address").agg(
+        F.min(month_index("activity_month")).alias("_first"),
+        F.max(month_index("activity_month")).alias("_last"),
         F.count(F.lit(1)).alias("active_months"),
         F.sum("transaction_count").alias("transaction_count"),
         F.sum("total_eth_transacted").alias("total_eth_transacted"))
+    return agg.select("user_address", month_text_of_index("_first").alias("first_active_month"),
+                      month_text_of_index("_last").alias("last_active_month"),
+                      "active_months", "transaction_count", "total_eth_transacted")
 
 
 def monthly_active_depositors(monthly: DataFrame, users: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgescope.functions.calendar import month_text
+from bridgescope.session import checkpoint_root
 
 # Volume tiers by total ETH bridged, tested with strict ">" from the top.
 TIER_RULES = [
@@ -70,31 +71,41 @@ def volume_rank_in_cohort(segmented: DataFrame) -> DataFrame:
 
     Ties go to the lower address.  A window partitioned by cohort month
     would sort each whole cohort in one task, and there are only about a
-    dozen cohorts, so the rank is computed in two distributed passes
-    instead: a range-partitioned global sort numbers rows within each sorted
-    partition, and a small table of per-partition cohort counts (partitions
-    times cohorts rows) gives each partition's starting offset.
+    dozen cohorts, so the rank is computed without one:
+
+    1. a range-partitioned sort on (cohort, ETH desc, address) spreads the
+       wallets evenly over tasks, and ``monotonically_increasing_id`` then
+       holds the partition index (high bits) and the row's position in the
+       sorted partition (low 33 bits);
+    2. the tagged table is checkpointed to the shared folder, so the two
+       uses below read it instead of sorting twice;
+    3. a small table, one row per partition and cohort (partitions x
+       cohorts rows, broadcast), gives each partition's first position and
+       the wallets of that cohort in earlier partitions.
     """
     order = [F.col("cohort_month").asc(), F.col("total_bridged_eth").desc_nulls_last(),
              F.col("user_address").asc()]
     spark = segmented.sparkSession
+    checkpoint_root(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    sorted_rows = (segmented.repartitionByRange(parts, *order)
-                   .sortWithinPartitions(*order)
-                   .withColumn("_part", F.spark_partition_id()))
-    # Row number inside the sorted partition, per cohort: the partition is
-    # already clustered and sorted, so this window adds no shuffle on _part.
-    within = Window.partitionBy("_part", "cohort_month").orderBy(*order)
-    numbered = sorted_rows.withColumn("_local", F.row_number().over(within))
-    sizes = numbered.groupBy("_part", "cohort_month").agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy("cohort_month").orderBy("_part").rowsBetween(
+    tagged = (segmented.repartitionByRange(parts, *order)
+              .sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint())
+    tagged = tagged.withColumns({
+        "_part": F.shiftright(F.col("_id"), 33),
+        "_pos": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)),
+    })
+    per_part = tagged.groupBy("_part", "cohort_month").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("cohort_month").orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = numbered.join(F.broadcast(offsets.select("_part", "cohort_month", "_offset")),
-                           ["_part", "cohort_month"])
-    return ranked.withColumn(
-        "volume_rank_in_cohort", (F.col("_offset") + F.col("_local")).cast("int")
-    ).drop("_part", "_local", "_offset")
+    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ranked = tagged.join(F.broadcast(offsets.select("_part", "cohort_month", "_first", "_before")),
+                         ["_part", "cohort_month"])
+    rank = F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
+    return ranked.withColumn("volume_rank_in_cohort", rank.cast("int")).drop(
+        "_id", "_part", "_pos", "_first", "_before")
 
 
 def user_segments(cohorts: DataFrame, whale_threshold=WHALE_THRESHOLD) -> DataFrame:
