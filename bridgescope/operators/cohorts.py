@@ -88,10 +88,14 @@ def volume_rank_in_cohort(segmented: DataFrame) -> DataFrame:
     spark = segmented.sparkSession
     checkpoint_root(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    tagged = (segmented.repartitionByRange(parts, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_id", F.monotonically_increasing_id())
-              .checkpoint())
+    sorted_rows = (segmented.repartitionByRange(parts, *order)
+                   .sortWithinPartitions(*order)
+                   .withColumn("_id", F.monotonically_increasing_id())
+                   .persist())
+    # Persisting first lets the checkpoint write the rows it just computed
+    # instead of computing them a second time.
+    tagged = sorted_rows.checkpoint()
+    sorted_rows.unpersist()
     tagged = tagged.withColumns({
         "_part": F.shiftright(F.col("_id"), 33),
         "_pos": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)),

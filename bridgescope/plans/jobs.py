@@ -113,11 +113,11 @@ def whale_threshold_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.engagement_summary(_models(spark, source_dir).user_dimension)
+    return activity.engagement_summary(_models(spark, source_dir).user_dimension_unranked)
 
 
 def cohort_churn_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.cohort_churn_rates(_models(spark, source_dir).user_dimension)
+    return activity.cohort_churn_rates(_models(spark, source_dir).user_dimension_unranked)
 
 
 def non_depositor_senders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,11 +231,11 @@ def validate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accepted_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.accepted_values_check(_models(spark, source_dir).all_models())
+    return quality.accepted_values_check(_models(spark, source_dir).checked_models())
 
 
 def model_key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.model_key_uniqueness_check(_models(spark, source_dir).all_models())
+    return quality.model_key_uniqueness_check(_models(spark, source_dir).checked_models())
 
 
 def model_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,7 +404,8 @@ def funding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
-    scores, _ = churn.churn_risk_scores(m.user_dimension, m.monthly_activity, m.as_of[:7])
+    scores, _ = churn.churn_risk_scores(m.user_dimension_unranked, m.monthly_activity,
+                                        m.as_of[:7])
     return scores
 
 

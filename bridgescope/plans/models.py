@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bridgescope.operators import activity, cohorts, marts, retention, staging
 from bridgescope.sources.tables import read_table
@@ -74,6 +75,16 @@ class Models:
     def user_dimension(self) -> DataFrame:
         return activity.user_dimension(self.user_segments, self.monthly_activity, self.as_of)
 
+    @cached_property
+    def user_dimension_unranked(self) -> DataFrame:
+        """The user dimension without the volume rank, for readers that do not use it.
+
+        Same rows and values otherwise; it skips the sort the rank needs.
+        """
+        unranked = self.segmented_users.withColumn(
+            "volume_rank_in_cohort", F.lit(None).cast("int"))
+        return activity.user_dimension(unranked, self.monthly_activity, self.as_of)
+
     def cohort_retention(self, group: str = "user_segment", consecutive: bool = False,
                          horizon: int = retention.HORIZON) -> DataFrame:
         # Every cohort user is in the user dimension with the same cohort and
@@ -112,6 +123,13 @@ class Models:
     def all_models(self) -> dict[str, DataFrame]:
         return {**self.views(), **self.marts()}
 
+    def checked_models(self) -> dict[str, DataFrame]:
+        """All models for column tests that do not read the volume rank."""
+        models = self.all_models()
+        models["user_segments"] = self.segmented_users
+        models["user_dimension"] = self.user_dimension_unranked
+        return models
+
     def invariants(self) -> dict[str, DataFrame]:
         """Queries that must return no rows."""
         matrix = self.cohort_retention()

@@ -3,8 +3,8 @@
 Tables live as Parquet folders below a warehouse folder, one per table.  A
 load first runs the table's constraints as one aggregate (plus a key
 shuffle) and writes nothing when any constraint is broken, so a bad batch
-never truncates or pollutes a table.  Row counts of a write come from an
-``Observation`` on the written DataFrame, not from a second scan.
+never truncates or pollutes a table.  Row counts of a write come from the
+footers of the written files, not from a second pass over the input.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,9 +79,12 @@ def read_folder_table(spark: SparkSession, path: str, schema: T.StructType | Non
 
 
 def _write_counted(df: DataFrame, path: str, mode: str) -> int:
-    obs = Observation("written")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    """Write ``df`` and return the rows the table then holds.
+
+    The count reads only the Parquet footers of the written files.
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def load_table(df: DataFrame, table_name: str, target: str,
@@ -107,8 +110,8 @@ def load_table(df: DataFrame, table_name: str, target: str,
     before = current.count() if current is not None else 0
     if violations:
         return LoadResult(table_name, "rejected", 0, before, violations)
-    loaded = _write_counted(stamped, target, mode)
-    after = loaded if mode == "overwrite" else before + loaded
+    after = _write_counted(stamped, target, mode)
+    loaded = after if mode == "overwrite" else after - before
     return LoadResult(table_name, "loaded", loaded, after, [])
 
 
