@@ -12,7 +12,7 @@ decimal point by casting ``<digits>E-<n>`` text instead of dividing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEX_TEXT = r"^0[xX][0-9a-fA-F]*$"
@@ -136,6 +136,79 @@ def parse_integer_text(c) -> Column:
             .otherwise(F.lit("0")))
 
 
+def with_integer_text(df: DataFrame, sources: dict[str, str]) -> DataFrame:
+    """Add one exact integer-text column per entry of ``sources`` (output -> input column).
+
+    Same rules as :func:`parse_integer_text`, computed in a few successive
+    projections so each regular expression runs once per value: written as
+    one nested expression, the shared pieces (trimmed text, mantissa,
+    decimal point) would be re-evaluated inside every branch that uses them.
+    """
+    def tmp(out: str, part: str) -> str:
+        return f"_{out}__{part}"
+
+    step = df
+    step = step.withColumns({tmp(o, "t"): trim_space(i) for o, i in sources.items()})
+    kinds = {}
+    for o in sources:
+        t = F.col(tmp(o, "t"))
+        kinds[tmp(o, "kind")] = (F.when(t.isNull(), F.lit(0))
+                                 .when(is_hex_text(t) & (F.length(t) > 2), F.lit(1))
+                                 .when(t.rlike(NUMBER_TEXT), F.lit(2)).otherwise(F.lit(0)))
+    step = step.withColumns(kinds)
+    # Each value takes only its own path: hex digits for hex text, the
+    # decimal pieces for decimal or scientific text.
+    parts = {}
+    for o in sources:
+        t = F.col(tmp(o, "t"))
+        is_hex, is_dec = F.col(tmp(o, "kind")) == 1, F.col(tmp(o, "kind")) == 2
+        parts[tmp(o, "hex")] = F.when(is_hex, hex_digits(t))
+        parts[tmp(o, "sign")] = F.when(is_dec, F.regexp_extract(t, r"^([+-]?)", 1))
+        parts[tmp(o, "int")] = F.when(is_dec, F.regexp_extract(t, r"^[+-]?(\d*)", 1))
+        parts[tmp(o, "frac")] = F.when(is_dec, F.regexp_extract(t, r"^[+-]?\d*(?:\.(\d*))?", 1))
+        parts[tmp(o, "exp")] = F.when(is_dec, F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1))
+    step = step.withColumns(parts)
+    more = {}
+    for o in sources:
+        exp_text = F.col(tmp(o, "exp"))
+        exponent = F.when(exp_text == "", F.lit(0)).otherwise(
+            F.coalesce(exp_text.try_cast("int"),
+                       F.when(exp_text.startswith("-"), F.lit(-1000000))
+                       .otherwise(F.lit(1000000))))
+        mantissa = F.concat(F.col(tmp(o, "int")), F.col(tmp(o, "frac")))
+        more[tmp(o, "m")] = mantissa
+        more[tmp(o, "point")] = F.length(F.col(tmp(o, "int"))) + exponent
+        more[tmp(o, "lz")] = F.length(mantissa) - F.length(F.regexp_replace(mantissa, "^0+", ""))
+        digits = F.col(tmp(o, "hex"))
+        more[tmp(o, "hexv")] = F.when(F.length(digits) == 0, F.lit("0")).when(
+            F.length(digits) <= 16, F.conv(digits, 16, 10)).when(
+            F.length(digits) <= 32, _limbs_to_decimal(digits).cast("string"))
+    step = step.withColumns(more)
+    whole = {}
+    for o in sources:
+        m, point = F.col(tmp(o, "m")), F.col(tmp(o, "point"))
+        w = (F.when(point <= 0, F.lit(""))
+             .when(point >= F.length(m), F.concat(m, F.repeat(F.lit("0"), point - F.length(m))))
+             .otherwise(F.substring(m, F.lit(1), point)))
+        whole[tmp(o, "w")] = F.when(point - F.col(tmp(o, "lz")) <= 39,
+                                    F.regexp_replace(w, "^0+", ""))
+    step = step.withColumns(whole)
+    final = {}
+    for o in sources:
+        m, w = F.col(tmp(o, "m")), F.col(tmp(o, "w"))
+        magnitude = F.col(tmp(o, "point")) - F.col(tmp(o, "lz"))
+        dec_value = (F.when(~m.rlike("[1-9]"), F.lit("0"))
+                     .when(magnitude > 39, F.lit(None).cast("string"))
+                     .when(w == "", F.lit("0"))
+                     .when(F.col(tmp(o, "sign")) == "-", F.concat(F.lit("-"), w))
+                     .otherwise(w))
+        kind = F.col(tmp(o, "kind"))
+        final[o] = (F.when(kind == 1, F.col(tmp(o, "hexv")))
+                    .when(kind == 2, dec_value).otherwise(F.lit("0")))
+    step = step.withColumns(final)
+    return step.drop(*[c for c in step.columns if c.startswith("_") and "__" in c])
+
+
 def epoch_to_timestamp(seconds: Column) -> Column:
     """UTC timestamp of epoch seconds; NULL outside years 1-9999."""
     return F.when(seconds.between(MIN_EPOCH, MAX_EPOCH), F.timestamp_seconds(seconds))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bridgescope.functions.numeric import (
     epoch_to_timestamp, hex_field_is_bad, hex_to_integral, integer_text_to_epoch,
-    parse_integer_text, payload_word, payload_word_is_bad, shift_point)
+    payload_word, payload_word_is_bad, shift_point, with_integer_text)
 from bridgescope.sources.tables import RAW_TX_FIELDS
 
 # Hex fields of a raw log and the typed column each one becomes.
@@ -133,23 +133,28 @@ def dedupe_by_key(raw: DataFrame, key: str, order_columns: list[str]) -> DataFra
 
 def normalize_fields(raw: DataFrame) -> DataFrame:
     """Typed transaction columns from raw text, one row per input row."""
-    num = {c: parse_integer_text(c) for c in ("blockNumber", "value", "gasPrice", "nonce",
-                                                "gasUsed", "isError", "txreceipt_status")}
+    numbers = {"_n_block": "blockNumber", "_n_value": "value", "_n_price": "gasPrice",
+               "_n_nonce": "nonce", "_n_gas": "gasUsed", "_n_error": "isError",
+               "_n_status": "txreceipt_status"}
+    parsed = with_integer_text(
+        raw.select("timeStamp", "hash", "from", "to", "methodId", "functionName",
+                   *sorted(set(numbers.values()))), numbers)
     to_lower = F.lower(F.col("to"))
     fn = F.col("functionName")
-    return raw.select(
+    return parsed.select(
         epoch_to_timestamp(integer_text_to_epoch("timeStamp")).alias("datetime"),
-        num["blockNumber"].try_cast("bigint").alias("block_number"),
+        F.col("_n_block").try_cast("bigint").alias("block_number"),
         F.col("hash").alias("hash"),
         F.lower(F.col("from")).alias("from_address"),
         F.when(to_lower != "", to_lower).alias("to_address"),
-        shift_point(num["value"].try_cast("decimal(38,0)"), 18, "decimal(38,18)").alias("value_eth"),
-        shift_point(num["gasPrice"].try_cast("decimal(38,0)"), 9, "decimal(20,9)")
+        shift_point(F.col("_n_value").try_cast("decimal(38,0)"), 18, "decimal(38,18)")
+        .alias("value_eth"),
+        shift_point(F.col("_n_price").try_cast("decimal(38,0)"), 9, "decimal(20,9)")
         .alias("gas_price_gwei"),
-        num["gasUsed"].try_cast("bigint").alias("gas_used_int"),
-        num["nonce"].try_cast("int").alias("nonce_int"),
-        F.coalesce(num["isError"] != "0", F.lit(True)).alias("is_error"),
-        F.coalesce(num["txreceipt_status"] != "0", F.lit(True)).alias("tx_status"),
+        F.col("_n_gas").try_cast("bigint").alias("gas_used_int"),
+        F.col("_n_nonce").try_cast("int").alias("nonce_int"),
+        F.coalesce(F.col("_n_error") != "0", F.lit(True)).alias("is_error"),
+        F.coalesce(F.col("_n_status") != "0", F.lit(True)).alias("tx_status"),
         F.col("methodId").alias("method_id"),
         F.when(fn != "", fn).alias("function_name"),
     )

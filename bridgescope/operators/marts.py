@@ -125,7 +125,7 @@ def fees_by_bucket(staged_txs: DataFrame) -> DataFrame:
     return rows.groupBy("activity_month", "activity_bucket").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(priced).alias("priced"),
-        F.coalesce(F.sum("_fee"), F.lit(0).cast("decimal(38,18)")).alias("fee_eth"))
+        F.sum("_fee").alias("fee_eth"))
 
 
 def unclassified_signatures(classified: DataFrame) -> DataFrame:
@@ -220,8 +220,8 @@ select *, {percent_sql('failed', 'transactions')} as failure_rate from g
 FEES_BY_BUCKET_SQL = """
 select c.activity_month, c.activity_bucket, count(*) as transactions,
        count(*) filter (where s.gas_used is not null and s.gas_price_gwei is not null) as priced,
-       coalesce(cast(sum(cast(s.gas_used as hugeint) * cast(s.gas_price_gwei * 1000000000 as hugeint))
-                     as decimal(38,0)) * 0.000000000000000001, 0)::decimal(38,18) as fee_eth
+       (cast(sum(cast(s.gas_used as hugeint) * cast(s.gas_price_gwei * 1000000000 as hugeint))
+             as decimal(38,0)) * 0.000000000000000001)::decimal(38,18) as fee_eth
 from classified_transactions c join staged_transactions s using (transaction_hash)
 group by all
 """

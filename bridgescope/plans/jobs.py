@@ -137,16 +137,33 @@ def time_to_first_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Decoding
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``folder`` and return the written table."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def decode_bridge_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode.decode_bridge_logs(read_table(spark, source_dir, "raw_bridge_logs"))
+    """Decode raw logs into the decoded table, with a per-field report of nulled values."""
+    raw = read_table(spark, source_dir, "raw_bridge_logs")
+    out = run_folder(spark, "decoded_logs")
+    decode.log_decode_report(raw).write.mode("overwrite").parquet(os.path.join(out, "report"))
+    return _written(decode.decode_bridge_logs(raw), os.path.join(out, "rows"))
 
 
 def bad_log_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode.bad_log_quarantine(read_table(spark, source_dir, "raw_bridge_logs"))
+    """Write the raw log rows that cannot be fully decoded to a quarantine table."""
+    quarantined = decode.bad_log_quarantine(read_table(spark, source_dir, "raw_bridge_logs"))
+    return _written(quarantined, run_folder(spark, "quarantine"))
 
 
 def normalize_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode.normalize_transactions(read_table(spark, source_dir, "raw_wallet_txns"))
+    """Write the normalized table and the count of duplicate raw rows removed."""
+    raw = read_table(spark, source_dir, "raw_wallet_txns")
+    out = run_folder(spark, "normalized")
+    decode.duplicate_rows_removed(raw).write.mode("overwrite").parquet(
+        os.path.join(out, "report"))
+    return _written(decode.normalize_transactions(raw), os.path.join(out, "rows"))
 
 
 def transaction_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,15 +273,21 @@ def scan_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_bridge_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw log table of the bridge event from landed pages, and the failed pages."""
     address, topic0 = _bridge_event(spark, source_dir)
-    rows, _ = explorer.land_bridge_logs(read_table(spark, source_dir, "explorer_pages"),
-                                        address, topic0)
-    return rows
+    rows, errors = explorer.land_bridge_logs(read_table(spark, source_dir, "explorer_pages"),
+                                             address, topic0)
+    out = run_folder(spark, "landed_logs")
+    errors.write.mode("overwrite").parquet(os.path.join(out, "errors"))
+    return _written(rows, os.path.join(out, "rows"))
 
 
 def land_wallet_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows, _ = explorer.land_wallet_pages(read_table(spark, source_dir, "explorer_pages"))
-    return rows
+    """Write the raw transaction table from landed pages, and the failed pages."""
+    rows, errors = explorer.land_wallet_pages(read_table(spark, source_dir, "explorer_pages"))
+    out = run_folder(spark, "landed_txs")
+    errors.write.mode("overwrite").parquet(os.path.join(out, "errors"))
+    return _written(rows, os.path.join(out, "rows"))
 
 
 def block_chunk_counts(spark: SparkSession, source_dir: str, from_block: int = 17_000_000,

@@ -51,12 +51,23 @@ def retention_from_raw(raw_logs: DataFrame, raw_txs: DataFrame, out_dir: str,
     retention matrix.
     """
     spark = raw_logs.sparkSession
-    deposits = deposits_from_raw(raw_logs, address, topic0)
-    txs = transactions_from_raw(raw_txs)
+    # Decode and normalize once into typed tables; every model below reads
+    # these files (with column pruning) instead of re-decoding the raw rows.
     scanned = explorer.scan_event_logs(raw_logs, address, topic0).dropDuplicates()
-    reports = validation_reports(scanned, decode.decode_bridge_logs(scanned), raw_txs,
-                                 decode.normalize_transactions(raw_txs))
+    decoded_dir = os.path.join(out_dir, "decoded_logs")
+    normalized_dir = os.path.join(out_dir, "normalized_transactions")
+    decode.decode_bridge_logs(scanned).write.mode("overwrite").parquet(decoded_dir)
+    decode.normalize_transactions(raw_txs).write.mode("overwrite").parquet(normalized_dir)
+    decoded = spark.read.parquet(decoded_dir)
+    normalized = spark.read.parquet(normalized_dir)
+    reports = validation_reports(scanned, decoded, raw_txs, normalized)
     reports.write.mode("overwrite").parquet(os.path.join(out_dir, "validation"))
+    deposits = warehouse.conform(
+        decoded.filter(F.col("datetime").isNotNull() & F.col("from_address").isNotNull()
+                       & F.col("value_eth").isNotNull()),
+        DEPOSIT_SCHEMA, warehouse.DEFAULT_LOADED_AT)
+    txs = warehouse.conform(normalized.filter(F.col("datetime").isNotNull()),
+                            TRANSACTION_SCHEMA, warehouse.DEFAULT_LOADED_AT)
     models = Models(deposits, txs, **model_params)
     warehouse.publish_models(models.views(), models.marts(), os.path.join(out_dir, "marts"))
     return (spark.read.parquet(os.path.join(out_dir, "marts", "cohort_retention"))
@@ -75,12 +86,20 @@ def refresh_from_pages(spark: SparkSession, pages: DataFrame, warehouse_dir: str
     """
     raw_logs, log_errors = explorer.land_bridge_logs(pages, address, topic0)
     raw_txs, tx_errors = explorer.land_wallet_pages(pages)
-    raw_logs = raw_logs.drop("page_id")
-    raw_txs = raw_txs.drop("page_id")
     log_errors.unionByName(tx_errors).write.mode("overwrite").parquet(
         os.path.join(marts_dir, "_page_errors"))
-    decoded = decode.decode_bridge_logs(raw_logs)
-    normalized = decode.normalize_transactions(raw_txs)
+    # Land, decode and normalize once; validation and loading read the files.
+    staging_dir = os.path.join(warehouse_dir, "_staging")
+    paths = {name: os.path.join(staging_dir, name) for name in
+             ("raw_bridge_logs", "raw_wallet_txns", "decoded", "normalized")}
+    raw_logs.drop("page_id").write.mode("overwrite").parquet(paths["raw_bridge_logs"])
+    raw_txs.drop("page_id").write.mode("overwrite").parquet(paths["raw_wallet_txns"])
+    raw_logs = spark.read.parquet(paths["raw_bridge_logs"])
+    raw_txs = spark.read.parquet(paths["raw_wallet_txns"])
+    decode.decode_bridge_logs(raw_logs).write.mode("overwrite").parquet(paths["decoded"])
+    decode.normalize_transactions(raw_txs).write.mode("overwrite").parquet(paths["normalized"])
+    decoded = spark.read.parquet(paths["decoded"])
+    normalized = spark.read.parquet(paths["normalized"])
     inputs = {
         "bridge_deposits": decoded if quality.passed(quality.validate_logs(raw_logs, decoded))
         else None,
