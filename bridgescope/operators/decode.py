@@ -195,3 +195,68 @@ def transaction_duplicate_report(raw: DataFrame) -> DataFrame:
 
 
 RAW_TX_COLUMNS = RAW_TX_FIELDS + ["wallet"]
+
+
+def _hex_sql(c: str, kind: str = "bigint") -> str:
+    """DuckDB: a 0x hex field as ``kind``; NULL or bare 0x give 0, bad text NULL."""
+    digits = f"ltrim(substr({c}, 3), '0')"
+    return (f"case when {c} is null or {c} in ('0x', '0X') then 0 "
+            f"when regexp_full_match({c}, '0[xX][0-9a-fA-F]+') then "
+            f"case when {digits} = '' then 0 else try_cast('0x' || {digits} as {kind}) end end")
+
+
+def _word_sql(i: int) -> str:
+    """DuckDB: payload word ``i`` as an unsigned integer below 10^38, else NULL."""
+    w = f"substr(data, {3 + 64 * i}, 64)"
+    v = f"try_cast('0x' || {w} as uhugeint)"
+    return (f"case when data is not null and length(data) >= 130 "
+            f"and regexp_full_match({w}, '[0-9a-fA-F]{{64}}') "
+            f"and {v} < cast('100000000000000000000000000000000000000' as uhugeint) then {v} end")
+
+
+DECODE_BRIDGE_LOGS_SQL = f"""
+select transactionHash as tx_hash,
+       {_hex_sql('blockNumber')} as block_number,
+       {_hex_sql('timeStamp')} as "timestamp",
+       case when {_hex_sql('timeStamp')} between -62135596800 and 253402300799
+            then to_timestamp({_hex_sql('timeStamp')}) end as datetime,
+       case when topics[2] is not null then '0x' || lower(right(topics[2], 40)) end as from_address,
+       case when topics[3] is not null then '0x' || lower(right(topics[3], 40)) end as to_address,
+       topics[4] as message_hash,
+       cast(cast({_word_sql(1)} as decimal(38,0)) * 0.000000000000000001 as decimal(38,18))
+         as value_eth,
+       cast(cast({_word_sql(0)} as decimal(38,0)) * 0.000000000000000001 as decimal(38,18))
+         as fee_eth,
+       try_cast({_word_sql(2)} as bigint) as nonce,
+       {_hex_sql('gasPrice')} as gas_price,
+       {_hex_sql('gasUsed')} as gas_used,
+       {_hex_sql('logIndex', 'integer')} as log_index,
+       {_hex_sql('transactionIndex', 'integer')} as tx_index
+from raw_bridge_logs
+"""
+
+_BAD_HEX = ("{c} is not null and not regexp_full_match({c}, '0[xX][0-9a-fA-F]*')")
+
+BAD_LOG_QUARANTINE_SQL = f"""
+with f as (
+  select transactionHash as transaction_hash, logIndex as log_index,
+         list_filter([
+           {", ".join(f"case when {_BAD_HEX.format(c=c)} then '{c}' end"
+                      for c in ("blockNumber", "timeStamp", "gasPrice", "gasUsed", "logIndex",
+                                "transactionIndex"))},
+           case when topics is null or len(topics) < 4 then 'topics' end,
+           case when data is null or length(data) < 194
+                  or not regexp_full_match(substr(data, 3, 192), '[0-9a-fA-F]{{192}}')
+                  or ({_word_sql(0)}) is null or ({_word_sql(1)}) is null then 'data' end
+         ], lambda x: x is not null) as bad_fields
+  from raw_bridge_logs)
+select * from f where len(bad_fields) > 0
+"""
+
+TRANSACTION_DUPLICATE_REPORT_SQL = f"""
+select hash, count(*) as raw_rows, count(distinct r) as distinct_rows,
+       count(distinct wallet) as wallets
+from (select hash, wallet, row({", ".join('"' + c + '"' for c in RAW_TX_FIELDS + ["wallet"])}) as r
+      from raw_wallet_txns) t
+group by hash having count(*) >= 2
+"""

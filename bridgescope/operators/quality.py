@@ -302,3 +302,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _validate_logs_sql() -> str:
+    from bridgescope.operators.decode import DECODE_BRIDGE_LOGS_SQL
+    return f"""
+with d as ({DECODE_BRIDGE_LOGS_SQL}),
+s as (select count(*) as n, count(distinct row(tx_hash, log_index)) as k,
+             count(*) filter (where tx_hash is null) as n_tx,
+             count(*) filter (where block_number is null) as n_block,
+             count(*) filter (where from_address is null) as n_from,
+             count(*) filter (where value_eth is null) as n_value,
+             count(*) filter (where value_eth < 0) as neg,
+             count(*) filter (where block_number not between 17000000 and 30000000) as out_range
+      from d),
+r as (select count(*) as raw_n from raw_bridge_logs)
+select * from (values
+  ('row_count', '*', 'error', (select raw_n from r) - (select n from s)),
+  ('unique_key', 'tx_hash,log_index', 'error', (select n - k from s)),
+  ('not_null', 'tx_hash', 'error', (select n_tx from s)),
+  ('not_null', 'block_number', 'error', (select n_block from s)),
+  ('not_null', 'from_address', 'error', (select n_from from s)),
+  ('not_null', 'value_eth', 'error', (select n_value from s)),
+  ('non_negative', 'value_eth', 'error', (select neg from s)),
+  ('block_range', 'block_number', 'warning', (select out_range from s))
+) v("check", "column", severity, violations)
+"""
+
+
+VALIDATE_BRIDGE_LOGS_SQL = _validate_logs_sql()

@@ -57,3 +57,14 @@ def block_at_date(blocks: DataFrame, closest: str = "before", start: str = DEFAU
     out = merged.withColumn("_found", found).filter(F.col("_wanted") & F.col("_found").isNotNull())
     return out.select("chain_id", "date", F.col("_found.block_number").alias("block_number"),
                       F.col("_found.ts").alias("ts"))
+
+
+BLOCK_AT_DATE_SQL = """
+with d as (select cast(unnest(generate_series(date '2025-01-27', date '2026-01-27', interval 1 day))
+                       as date) as date),
+g as (select c.chain_id, d.date from (select distinct chain_id from chain_blocks) c, d)
+select g.chain_id, g.date, x.block_number, x.ts
+from g, lateral (select block_number, ts from chain_blocks b
+                 where b.chain_id = g.chain_id and b.ts <= (g.date::timestamp at time zone 'UTC')
+                 order by ts desc, block_number desc limit 1) x
+"""

@@ -132,3 +132,59 @@ def block_chunk_counts(logs: DataFrame, from_block: int, to_block: int,
         Window.unboundedPreceding, Window.currentRow))
     return joined.withColumn("running_total", running).select(
         "chunk_start", "chunk_end", "logs", "running_total")
+
+
+def _busiest_pair_sql() -> str:
+    return ("select lower(address) as a, lower(topics[1]) as t from raw_bridge_logs "
+            "where topics[1] is not null group by all order by count(*) desc, a, t limit 1")
+
+
+_BLOCK_SQL = ("case when regexp_full_match({c}, '0[xX][0-9a-fA-F]+') then "
+              "case when ltrim(substr({c}, 3), '0') = '' then 0 "
+              "else try_cast('0x' || ltrim(substr({c}, 3), '0') as bigint) end end")
+
+SCAN_EVENT_LOGS_SQL = f"""
+with p as ({_busiest_pair_sql()})
+select r.address, r.topics, r.data, r.blockNumber, r.blockHash, r.timeStamp, r.gasPrice,
+       r.gasUsed, r.logIndex, r.transactionHash, r.transactionIndex
+from raw_bridge_logs r, p
+where lower(r.address) = p.a and lower(r.topics[1]) = p.t
+  and ({_BLOCK_SQL.format(c='r.blockNumber')}) is not null
+"""
+
+_LOG_JSON = ('[{"address":"VARCHAR","topics":["VARCHAR"],"data":"VARCHAR","blockNumber":"VARCHAR",'
+             '"blockHash":"VARCHAR","timeStamp":"VARCHAR","gasPrice":"VARCHAR","gasUsed":"VARCHAR",'
+             '"logIndex":"VARCHAR","transactionHash":"VARCHAR","transactionIndex":"VARCHAR"}]')
+_TX_JSON = "[{" + ",".join(f'"{n}":"VARCHAR"' for n in RAW_TX_FIELDS) + "}]"
+
+LAND_BRIDGE_LOGS_SQL = f"""
+with p as ({_busiest_pair_sql()}),
+ok as (select page_id, unnest(json_transform(result, '{_LOG_JSON}')) as rec
+       from explorer_pages
+       where action = 'getLogs' and status = '1' and json_valid(result)
+         and json_type(result) = 'ARRAY'),
+rows as (select page_id, rec.* from ok)
+select rows.* from rows, p
+where lower(rows.address) = p.a and lower(rows.topics[1]) = p.t
+  and ({_BLOCK_SQL.format(c='rows.blockNumber')}) is not null
+"""
+
+LAND_WALLET_PAGES_SQL = f"""
+with ok as (select page_id, lower(address) as wallet,
+                   unnest(json_transform(result, '{_TX_JSON}')) as rec
+            from explorer_pages
+            where action = 'txlist' and status = '1' and json_valid(result)
+              and json_type(result) = 'ARRAY')
+select page_id, wallet, rec.* from ok
+"""
+
+BLOCK_CHUNK_COUNTS_SQL = f"""
+with g as (select unnest(generate_series(17000000, 30000000, 100000)) as chunk_start),
+b as (select ({_BLOCK_SQL.format(c='blockNumber')}) as blk from raw_bridge_logs),
+c as (select 17000000 + (blk - 17000000) // 100000 * 100000 as chunk_start, count(*) as logs
+      from b where blk between 17000000 and 30000000 group by 1)
+select g.chunk_start, least(g.chunk_start + 99999, 30000000) as chunk_end,
+       coalesce(c.logs, 0) as logs,
+       sum(coalesce(c.logs, 0)) over (order by g.chunk_start) as running_total
+from g left join c using (chunk_start)
+"""

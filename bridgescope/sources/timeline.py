@@ -24,3 +24,14 @@ def read_product_timeline(lines: DataFrame, header: str = TIMELINE_HEADER) -> Da
 def read_timeline_text(spark, path: str) -> DataFrame:
     """The seed as a text file, one row per line."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+READ_PRODUCT_TIMELINE_SQL = """
+select regexp_extract(line, '^([^,]*)', 1) as date_year_month,
+       case when contains(line, ',') then regexp_extract(line, '^[^,]*,([^,]*)', 1) end
+         as product_feature,
+       case when regexp_matches(line, '^[^,]*,[^,]*,') then
+         regexp_extract(line, '(?s)^[^,]*,[^,]*,(.*)$', 1) end as short_description
+from product_timeline
+where line <> 'Date_year_month,Product/Feature,Short Description'
+"""

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from bridgescope.operators import activity, cohorts, marts, profile, retention, staging
+from bridgescope.operators import (activity, cohorts, decode, marts, profile, quality, retention,
+                                   staging)
+from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.plans import jobs
 from bridgescope.plans.models import self_contained
 from compare import assert_same, duck
@@ -49,6 +51,16 @@ PLAIN = {
     "depositor_wallets": profile.DEPOSITOR_WALLETS_SQL,
     "wallet_transactions": profile.WALLET_TRANSACTIONS_SQL,
     "wallet_coverage": profile.WALLET_COVERAGE_SQL,
+    "decode_bridge_logs": decode.DECODE_BRIDGE_LOGS_SQL,
+    "bad_log_quarantine": decode.BAD_LOG_QUARANTINE_SQL,
+    "transaction_duplicate_report": decode.TRANSACTION_DUPLICATE_REPORT_SQL,
+    "validate_bridge_logs": quality.VALIDATE_BRIDGE_LOGS_SQL,
+    "scan_event_logs": explorer.SCAN_EVENT_LOGS_SQL,
+    "land_bridge_logs": explorer.LAND_BRIDGE_LOGS_SQL,
+    "land_wallet_pages": explorer.LAND_WALLET_PAGES_SQL,
+    "block_chunk_counts": explorer.BLOCK_CHUNK_COUNTS_SQL,
+    "block_at_date": blocks.BLOCK_AT_DATE_SQL,
+    "read_product_timeline": timeline.READ_PRODUCT_TIMELINE_SQL,
 }
 
 ORDERED = {"cohort_retention", "cohort_retention_consecutive", "tier_retention",
