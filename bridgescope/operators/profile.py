@@ -56,6 +56,32 @@ def depositor_wallets(deposits: DataFrame, start_date: str = "2025-01-27") -> Da
             .select(F.lower("from_address").alias("wallet")).distinct())
 
 
+WALLET_COLUMNS = ["_from", "from_address", "from"]
+
+
+def distinct_wallets(rows: DataFrame, start_date: str | None = None) -> DataFrame:
+    """Distinct lower-cased senders of any deposit-like table from ``start_date`` on.
+
+    The sender is the first column present of ``_from``, ``from_address``
+    and ``from``.  Time comes from ``timeStamp`` (epoch seconds, decimal or
+    ``0x`` hex), else ``datetime``; a table with neither is not filtered.
+    """
+    wallet = next((c for c in WALLET_COLUMNS if c in rows.columns), None)
+    if wallet is None:
+        raise ValueError("no sender column: expected one of " + ", ".join(WALLET_COLUMNS))
+    kept = rows
+    if start_date is not None:
+        start = dt.datetime.fromisoformat(start_date).replace(tzinfo=dt.timezone.utc)
+        if "timeStamp" in rows.columns:
+            from bridgescope.functions.numeric import parse_integer_text
+            seconds = parse_integer_text("timeStamp").try_cast("bigint")
+            kept = rows.filter(seconds >= F.lit(int(start.timestamp())))
+        elif "datetime" in rows.columns:
+            kept = rows.filter(F.col("datetime") >= F.lit(start))
+    return kept.select(F.lower(F.col(f"`{wallet}`")).alias("wallet")).filter(
+        F.col("wallet").isNotNull()).distinct()
+
+
 def wallet_list(deposits: DataFrame) -> DataFrame:
     """Every distinct lower-cased depositor, whatever the date."""
     return deposits.select(F.lower("from_address").alias("wallet")).distinct()
