@@ -85,10 +85,10 @@ def volume_rank_in_cohort(segmented: DataFrame) -> DataFrame:
     """
     order = [F.col("cohort_month").asc(), F.col("total_bridged_eth").desc_nulls_last(),
              F.col("user_address").asc()]
-    spark = segmented.sparkSession
-    checkpoint_root(spark)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    sorted_rows = (segmented.repartitionByRange(parts, *order)
+    checkpoint_root(segmented.sparkSession)
+    # No fixed partition count: adaptive execution may merge neighbouring
+    # ranges, which keeps the global order the positions rely on.
+    sorted_rows = (segmented.repartitionByRange(*order)
                    .sortWithinPartitions(*order)
                    .withColumn("_id", F.monotonically_increasing_id())
                    .persist())
