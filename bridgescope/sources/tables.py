@@ -107,8 +107,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, read with its declared schema when it has one.
 
     Declaring the schema skips footer inference at planning time and keeps
-    the column types fixed whatever the files hold.
+    the column types fixed whatever the files hold.  Months, days and hours
+    are computed in the session time zone, so reading pins it to UTC.
     """
+    from bridgescope.session import prepare_session
+    prepare_session(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:

@@ -26,13 +26,14 @@ from pyspark.sql import types as T
 
 from bridgescope.functions.calendar import month_text
 from bridgescope.operators import activity, cohorts, decode, marts, staging
-from bridgescope.session import checkpoint_root
+from bridgescope.session import checkpoint_root, prepare_session
 from bridgescope.sources import explorer
 from bridgescope.sources.tables import RAW_TX_FIELDS
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    prepare_session(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
