@@ -15,7 +15,7 @@ monthly activity model and its two distinct counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgescope.functions.calendar import month_index, month_text
@@ -147,7 +147,6 @@ def activity_streaks(users: DataFrame, relative: DataFrame) -> DataFrame:
     a wallet has at most one row per month, so no task holds more than one
     wallet's months.
     """
-    from pyspark.sql import Window
     idx = month_index("activity_month")
     w = Window.partitionBy("user_address").orderBy("activity_month")
     runs = (relative.select("user_address", "activity_month", idx.alias("_idx"))
@@ -290,3 +289,54 @@ where not exists (select 1 from cr where cr.cohort_month = p.cohort_month
                   and cr.user_segment = p.user_segment and cr.months_since_bridge = 0
                   and cr.active_users > 0)
 """
+
+
+def cohort_value(users: DataFrame, monthly: DataFrame, group: str = "user_segment",
+                 horizon: int = HORIZON) -> DataFrame:
+    """L2 ETH moved by each cohort, per months since the first deposit, and cumulated.
+
+    Monthly activity is already one row per wallet and month, so the join
+    to the users is one-to-few per wallet; the running total is a window
+    over the small grouped table (cohorts x groups x offsets rows).
+    """
+    u = users.select("user_address", "cohort_month", group)
+    sizes = u.groupBy("cohort_month", group).agg(F.count(F.lit(1)).alias("cohort_size"))
+    moved = (u.join(monthly.select("user_address", "activity_month", "total_eth_transacted"),
+                    "user_address")
+             .withColumn("months_since_bridge",
+                         (month_index("activity_month") - month_index("cohort_month")).cast("int"))
+             .filter(F.col("months_since_bridge").between(0, horizon))
+             .groupBy("cohort_month", group, "months_since_bridge")
+             .agg(F.count(F.lit(1)).alias("active_users"),
+                  F.coalesce(F.sum("total_eth_transacted"), F.lit(0).cast("decimal(38,18)"))
+                  .alias("eth_transacted")))
+    running = Window.partitionBy("cohort_month", group).orderBy("months_since_bridge") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (moved.join(sizes, ["cohort_month", group])
+            .withColumn("cumulative_eth_transacted", F.sum("eth_transacted").over(running))
+            .select("cohort_month", group, "months_since_bridge", "cohort_size", "active_users",
+                    "eth_transacted", "cumulative_eth_transacted")
+            .orderBy("cohort_month", group, "months_since_bridge"))
+
+
+COHORT_VALUE_SQL = """
+with u as (select user_address, cohort_month, user_segment from user_dimension),
+s as (select cohort_month, user_segment, count(*) as cohort_size from u group by all),
+m as (select u.cohort_month, u.user_segment,
+             cast((cast(substr(a.activity_month, 1, 4) as int) * 12 + cast(substr(a.activity_month, 6, 2) as int))
+             - (cast(substr(u.cohort_month, 1, 4) as int) * 12 + cast(substr(u.cohort_month, 6, 2) as int)) as int)
+               as months_since_bridge,
+             a.total_eth_transacted
+      from u join monthly_activity a using (user_address)),
+g as (select cohort_month, user_segment, months_since_bridge, count(*) as active_users,
+             coalesce(sum(total_eth_transacted), 0) as eth_transacted
+      from m where months_since_bridge between 0 and 12 group by all)
+select g.cohort_month, g.user_segment, g.months_since_bridge, s.cohort_size, g.active_users,
+       cast(g.eth_transacted as decimal(38,18)) as eth_transacted,
+       cast(sum(g.eth_transacted) over (partition by g.cohort_month, g.user_segment
+                                        order by g.months_since_bridge
+                                        rows between unbounded preceding and current row)
+            as decimal(38,18)) as cumulative_eth_transacted
+from g join s using (cohort_month, user_segment)
+order by 1, 2, 3
+"""

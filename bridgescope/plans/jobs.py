@@ -445,3 +445,8 @@ def monthly_bridge_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transaction_dedupe_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return decode.duplicate_rows_removed(read_table(spark, source_dir, "raw_wallet_txns"))
+
+
+def cohort_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return retention.cohort_value(m.segmented_users, m.monthly_activity)

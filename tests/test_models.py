@@ -43,6 +43,7 @@ CASES = {
     "retention_month_zero_check": retention.RETENTION_MONTH_ZERO_CHECK_SQL,
     "whale_threshold_check": cohorts.WHALE_THRESHOLD_CHECK_SQL,
     "monthly_bridge_volume": profile.MONTHLY_BRIDGE_VOLUME_SQL,
+    "cohort_value": retention.COHORT_VALUE_SQL,
 }
 
 PLAIN = {
@@ -64,7 +65,7 @@ PLAIN = {
 }
 
 ORDERED = {"cohort_retention", "cohort_retention_consecutive", "tier_retention",
-           "activity_buckets"}
+           "activity_buckets", "cohort_value"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
