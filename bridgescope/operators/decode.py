@@ -260,3 +260,108 @@ from (select hash, wallet, row({", ".join('"' + c + '"' for c in RAW_TX_FIELDS +
       from raw_wallet_txns) t
 group by hash having count(*) >= 2
 """
+
+
+def _number_parts_sql(c: str) -> str:
+    """DuckDB select items splitting the loose number text of column ``c`` into parts."""
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (f"{t} as {c}__t, "
+            f"case when {t} is null then 0 "
+            f"when regexp_full_match({t}, '0[xX][0-9a-fA-F]+') then 1 "
+            f"when regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"then 2 else 0 end as {c}__k")
+
+
+def _number_value_sql(c: str) -> str:
+    """DuckDB: the exact truncated integer of ``c`` as text, from its parts."""
+    t = f"{c}__t"
+    digits = f"ltrim(substr({t}, 3), '0')"
+    int_part = f"regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
+    frac = f"regexp_extract({t}, '^[+-]?[0-9]*(\\.([0-9]*))?', 2)"
+    exp_text = f"regexp_extract({t}, '[eE]([+-]?[0-9]+)$', 1)"
+    exp = (f"(case when {exp_text} = '' then 0 else coalesce(try_cast({exp_text} as integer), "
+           f"case when starts_with({exp_text}, '-') then -1000000 else 1000000 end) end)")
+    mant = f"({int_part} || {frac})"
+    point = f"(length({int_part}) + {exp})"
+    lz = f"(length({mant}) - length(ltrim({mant}, '0')))"
+    whole = (f"ltrim(case when {point} <= 0 then '' "
+             f"when {point} >= length({mant}) then {mant} || repeat('0', {point} - length({mant})) "
+             f"else substr({mant}, 1, {point}) end, '0')")
+    dec = (f"case when not regexp_matches({mant}, '[1-9]') then '0' "
+           f"when {point} - {lz} > 39 then null "
+           f"when {whole} = '' then '0' "
+           f"when starts_with({t}, '-') then '-' || {whole} else {whole} end")
+    hexv = (f"case when {digits} = '' then '0' when length({digits}) <= 32 then "
+            f"cast(try_cast('0x' || {digits} as uhugeint) as varchar) end")
+    hexv = (f"case when try_cast({hexv} as uhugeint) < "
+            f"cast('100000000000000000000000000000000000000' as uhugeint) then {hexv} end")
+    return f"case when {c}__k = 1 then {hexv} when {c}__k = 2 then {dec} else '0' end"
+
+
+_NUMBER_COLUMNS = ["blockNumber", "value", "gasPrice", "nonce", "gasUsed", "isError",
+                   "txreceipt_status"]
+_ORDER_ALL = ", ".join(f'"{c}" asc nulls first' for c in RAW_TX_FIELDS + ["wallet"])
+
+NORMALIZE_TRANSACTIONS_SQL = f"""
+with kept as (
+  select * from raw_wallet_txns
+  qualify row_number() over (partition by hash order by {_ORDER_ALL}) = 1),
+parts as (
+  select *, {", ".join(_number_parts_sql(c) for c in _NUMBER_COLUMNS)},
+         regexp_replace(timeStamp, '^\\s+|\\s+$', '', 'g') as ts__t
+  from kept),
+nums as (
+  select *, {", ".join(f"{_number_value_sql(c)} as {c}__n" for c in _NUMBER_COLUMNS)},
+         case when regexp_full_match(ts__t, '[+-]?[0-9]+') then try_cast(ts__t as bigint) end
+           as ts__s
+  from parts)
+select case when ts__s between -62135596800 and 253402300799 then to_timestamp(ts__s) end
+         as datetime,
+       try_cast(blockNumber__n as bigint) as block_number,
+       hash,
+       lower("from") as from_address,
+       case when lower("to") <> '' then lower("to") end as to_address,
+       try_cast(try_cast(value__n as decimal(38,0)) * 0.000000000000000001 as decimal(38,18))
+         as value_eth,
+       try_cast(try_cast(gasPrice__n as decimal(38,0)) * 0.000000001 as decimal(20,9))
+         as gas_price_gwei,
+       try_cast(gasUsed__n as bigint) as gas_used_int,
+       try_cast(nonce__n as integer) as nonce_int,
+       coalesce(isError__n <> '0', true) as is_error,
+       coalesce(txreceipt_status__n <> '0', true) as tx_status,
+       methodId as method_id,
+       case when functionName <> '' then functionName end as function_name
+from nums
+"""
+
+TRANSACTION_DEDUPE_SUMMARY_SQL = """
+select count(*) as raw_rows,
+       count(distinct hash) + max(case when hash is null then 1 else 0 end) as distinct_keys,
+       count(*) - count(distinct hash) - max(case when hash is null then 1 else 0 end)
+         as duplicates_removed
+from raw_wallet_txns
+"""
+
+LOG_DECODE_REPORT_SQL = f"""
+with d as ({DECODE_BRIDGE_LOGS_SQL}),
+r as (select * from raw_bridge_logs),
+c as (
+  select
+    (select count(*) from d where block_number is null) as blockNumber,
+    (select count(*) from d where "timestamp" is null) as timeStamp,
+    (select count(*) from d where gas_price is null) as gasPrice,
+    (select count(*) from d where gas_used is null) as gasUsed,
+    (select count(*) from d where log_index is null) as logIndex,
+    (select count(*) from d where tx_index is null) as transactionIndex,
+    (select count(*) from r where data is not null and length(data) >= 130
+       and ({_word_sql(0)}) is null) as data_fee,
+    (select count(*) from r where data is not null and length(data) >= 130
+       and ({_word_sql(1)}) is null) as data_value,
+    (select count(*) from r where data is not null and length(data) >= 130
+       and try_cast(({_word_sql(2)}) as bigint) is null) as data_nonce)
+select v.* from c, lateral (values
+  ('blockNumber', c.blockNumber), ('timeStamp', c.timeStamp), ('gasPrice', c.gasPrice),
+  ('gasUsed', c.gasUsed), ('logIndex', c.logIndex), ('transactionIndex', c.transactionIndex),
+  ('data_fee', c.data_fee), ('data_value', c.data_value), ('data_nonce', c.data_nonce)
+) v(field, nulled)
+"""

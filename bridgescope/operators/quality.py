@@ -331,3 +331,36 @@ select * from (values
 
 
 VALIDATE_BRIDGE_LOGS_SQL = _validate_logs_sql()
+
+
+def _validate_transactions_sql() -> str:
+    from bridgescope.operators.decode import NORMALIZE_TRANSACTIONS_SQL
+    return f"""
+with n as ({NORMALIZE_TRANSACTIONS_SQL}),
+r as (select count(*) as raw_n, count(distinct hash) + max(case when hash is null then 1 else 0 end)
+             as raw_k from raw_wallet_txns),
+s as (select count(*) as n,
+             count(*) filter (where hash is null) as n_hash,
+             count(*) filter (where block_number is null) as n_block,
+             count(*) filter (where from_address is null) as n_from,
+             count(*) filter (where value_eth is null) as n_value,
+             count(*) filter (where value_eth < 0) as neg_value,
+             count(*) filter (where gas_price_gwei < 0) as neg_price,
+             count(*) filter (where block_number not between 0 and 100000000) as out_range
+      from n),
+g as (select raw_n - n as gap, raw_n - coalesce(raw_k, 0) as dups, s.* from r, s)
+select v.* from g, lateral (values
+  ('row_count', '*', case when g.gap = g.dups then 'warning' else 'error' end, g.gap),
+  ('unique_key', 'hash', 'warning', g.dups),
+  ('not_null', 'hash', 'error', g.n_hash),
+  ('not_null', 'block_number', 'error', g.n_block),
+  ('not_null', 'from_address', 'error', g.n_from),
+  ('not_null', 'value_eth', 'error', g.n_value),
+  ('non_negative', 'value_eth', 'error', g.neg_value),
+  ('non_negative', 'gas_price_gwei', 'error', g.neg_price),
+  ('block_range', 'block_number', 'warning', g.out_range)
+) v("check", "column", severity, violations)
+"""
+
+
+VALIDATE_TRANSACTIONS_SQL = _validate_transactions_sql()

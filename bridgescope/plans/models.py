@@ -156,10 +156,16 @@ MODEL_SQL = [
 ]
 
 
-def self_contained(sql: str) -> str:
-    """Prefix ``sql`` with the model definitions it needs, as one statement."""
+def self_contained(sql: str, inputs: dict[str, str] | None = None) -> str:
+    """Prefix ``sql`` with the model definitions it needs, as one statement.
+
+    ``inputs`` optionally replaces the warehouse tables by named statements
+    (for example deposits decoded from raw logs); they come first, so the
+    models read them instead of the tables.
+    """
     body = sql.strip()
-    ctes = [f"{name} as ({text.strip()})" for name, text in MODEL_SQL]
+    ctes = [f"{name} as ({text.strip()})" for name, text in (inputs or {}).items()]
+    ctes += [f"{name} as ({text.strip()})" for name, text in MODEL_SQL]
     if body[:4].lower() == "with":
         return "with " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "with " + ",\n".join(ctes) + "\n" + body

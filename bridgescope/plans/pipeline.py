@@ -116,3 +116,23 @@ def refresh_from_pages(spark: SparkSession, pages: DataFrame, warehouse_dir: str
             .unionByName(published.select(F.col("model").alias("name"),
                                           F.col("materialized").alias("outcome"),
                                           "row_count")))
+
+
+def _retention_from_raw_sql() -> str:
+    from bridgescope.operators.decode import DECODE_BRIDGE_LOGS_SQL, NORMALIZE_TRANSACTIONS_SQL
+    from bridgescope.operators.retention import COHORT_RETENTION_SQL
+    from bridgescope.plans.models import self_contained
+    from bridgescope.sources.explorer import SCAN_EVENT_LOGS_SQL
+    decoded = DECODE_BRIDGE_LOGS_SQL.replace(
+        "from raw_bridge_logs", f"from (select distinct * from ({SCAN_EVENT_LOGS_SQL})) s")
+    inputs = {
+        "bridge_deposits": f"""select *, timestamptz '2026-01-27 00:00:00+00' as loaded_at
+            from ({decoded}) d
+            where datetime is not null and from_address is not null and value_eth is not null""",
+        "l2_transactions": f"""select *, timestamptz '2026-01-27 00:00:00+00' as loaded_at
+            from ({NORMALIZE_TRANSACTIONS_SQL}) n where datetime is not null""",
+    }
+    return self_contained(COHORT_RETENTION_SQL, inputs)
+
+
+RETENTION_FROM_RAW_SQL = _retention_from_raw_sql()

@@ -225,3 +225,40 @@ def publish_models(views: dict[str, DataFrame], marts: dict[str, DataFrame], tar
                            T.StructField("location", T.StringType()),
                            T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(rows, schema)
+
+
+def _load_sql(decoded_sql: str, contract: dict, columns: list[str]) -> str:
+    """DuckDB: every decoded row stamped with the default load time, or none if any
+    constraint is broken."""
+    key = ", ".join(contract["key"])
+    checks = [f"(select count(*) - count(distinct row({key})) from d)"]
+    checks += [f"(select count(*) from d where {c} is null)" for c in contract["not_null"]]
+    checks += [f"(select count(*) from d where length({c}) > {n})"
+               for c, n in contract["max_length"].items()]
+    cols = ", ".join(f'd."{c}"' for c in columns if c != "loaded_at")
+    return f"""
+with d as ({decoded_sql})
+select {cols}, timestamptz '2026-01-27 00:00:00+00' as loaded_at from d
+where {" + ".join(checks)} = 0
+"""
+
+
+def _load_statements():
+    from bridgescope.operators.decode import DECODE_BRIDGE_LOGS_SQL, NORMALIZE_TRANSACTIONS_SQL
+    deposits = _load_sql(DECODE_BRIDGE_LOGS_SQL, quality.DEPOSIT_CONSTRAINTS,
+                         DEPOSIT_SCHEMA.fieldNames())
+    txs = _load_sql(NORMALIZE_TRANSACTIONS_SQL, quality.TRANSACTION_CONSTRAINTS,
+                    TRANSACTION_SCHEMA.fieldNames())
+    cols = ", ".join(f'"{c}"' for c in TRANSACTION_SCHEMA.fieldNames())
+    merge = f"""
+with u as ({txs}),
+ok as (select count(*) > 0 as loaded from u)
+select {cols} from l2_transactions
+where not (select loaded from ok) or hash not in (select hash from u)
+union all
+select {cols} from u
+"""
+    return deposits, txs, merge
+
+
+LOAD_DEPOSITS_SQL, LOAD_TRANSACTIONS_SQL, MERGE_TRANSACTIONS_SQL = _load_statements()

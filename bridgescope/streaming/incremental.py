@@ -294,3 +294,30 @@ def current_daily_flows(spark: SparkSession, out_dir: str) -> DataFrame:
 def segments_of(cohort_rows: DataFrame) -> DataFrame:
     """Segments for streamed cohorts, for callers that want the segment model too."""
     return cohorts.segment_users(cohort_rows)
+
+
+def _final_state_statements() -> dict[str, str]:
+    """DuckDB statements of what each stream's output equals once every row has landed."""
+    from bridgescope.operators.activity import MONTHLY_ACTIVITY_SQL
+    from bridgescope.operators.cohorts import USER_COHORTS_SQL
+    from bridgescope.operators.decode import DECODE_BRIDGE_LOGS_SQL, NORMALIZE_TRANSACTIONS_SQL
+    from bridgescope.operators.marts import DAILY_BRIDGE_FLOWS_SQL
+    from bridgescope.plans.models import self_contained
+    from bridgescope.sources.explorer import LAND_WALLET_PAGES_SQL
+    return {
+        "decode": DECODE_BRIDGE_LOGS_SQL,
+        "pages": LAND_WALLET_PAGES_SQL,
+        "dedupe": NORMALIZE_TRANSACTIONS_SQL,
+        "cohorts": self_contained(USER_COHORTS_SQL),
+        "monthly": self_contained(MONTHLY_ACTIVITY_SQL),
+        "daily": self_contained(DAILY_BRIDGE_FLOWS_SQL),
+    }
+
+
+_FINAL = _final_state_statements()
+STREAMING_DEPOSIT_DECODE_SQL = _FINAL["decode"]
+INGEST_PAGES_INCREMENTALLY_SQL = _FINAL["pages"]
+STREAMING_TRANSACTION_DEDUPE_SQL = _FINAL["dedupe"]
+STREAMING_USER_COHORTS_SQL = _FINAL["cohorts"]
+STREAMING_MONTHLY_ACTIVITY_SQL = _FINAL["monthly"]
+STREAMING_DAILY_BRIDGE_FLOWS_SQL = _FINAL["daily"]

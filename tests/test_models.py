@@ -7,7 +7,8 @@ import pytest
 from bridgescope.operators import (activity, cohorts, decode, marts, profile, quality, retention,
                                    staging)
 from bridgescope.sources import blocks, explorer, timeline
-from bridgescope.plans import jobs
+from bridgescope.streaming import incremental
+from bridgescope.plans import jobs, pipeline, warehouse
 from bridgescope.plans.models import self_contained
 from compare import assert_same, duck
 
@@ -62,10 +63,24 @@ PLAIN = {
     "block_chunk_counts": explorer.BLOCK_CHUNK_COUNTS_SQL,
     "block_at_date": blocks.BLOCK_AT_DATE_SQL,
     "read_product_timeline": timeline.READ_PRODUCT_TIMELINE_SQL,
+    "normalize_transactions": decode.NORMALIZE_TRANSACTIONS_SQL,
+    "validate_transactions": quality.VALIDATE_TRANSACTIONS_SQL,
+    "transaction_dedupe_summary": decode.TRANSACTION_DEDUPE_SUMMARY_SQL,
+    "log_decode_report": decode.LOG_DECODE_REPORT_SQL,
+    "load_deposits": warehouse.LOAD_DEPOSITS_SQL,
+    "load_transactions": warehouse.LOAD_TRANSACTIONS_SQL,
+    "merge_transactions": warehouse.MERGE_TRANSACTIONS_SQL,
+    "retention_from_raw": pipeline.RETENTION_FROM_RAW_SQL,
+    "streaming_deposit_decode": incremental.STREAMING_DEPOSIT_DECODE_SQL,
+    "ingest_pages_incrementally": incremental.INGEST_PAGES_INCREMENTALLY_SQL,
+    "streaming_transaction_dedupe": incremental.STREAMING_TRANSACTION_DEDUPE_SQL,
+    "streaming_user_cohorts": incremental.STREAMING_USER_COHORTS_SQL,
+    "streaming_monthly_activity": incremental.STREAMING_MONTHLY_ACTIVITY_SQL,
+    "streaming_daily_bridge_flows": incremental.STREAMING_DAILY_BRIDGE_FLOWS_SQL,
 }
 
 ORDERED = {"cohort_retention", "cohort_retention_consecutive", "tier_retention",
-           "activity_buckets", "cohort_value"}
+           "activity_buckets", "cohort_value", "retention_from_raw"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
