@@ -65,3 +65,21 @@ def funding_clusters(staged_txs: DataFrame, cohorts: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("user_address"), F.col("label").alias("cluster_id"), "cluster_size")
+
+
+FUNDING_CLUSTERS_SQL = """
+with recursive nodes as (select user_address as node from user_cohorts),
+edges as (
+  select distinct t.from_address as a, t.to_address as b from staged_transactions t
+  where t.from_address in (select node from nodes) and t.to_address in (select node from nodes)
+    and t.from_address <> t.to_address and t.value_eth > 0
+    and coalesce(t.if_transaction_failed, false) = false),
+sym as (select a as src, b as dst from edges union select b, a from edges),
+walk(node, label) as (
+  select src, src from sym
+  union
+  select s.dst, w.label from walk w join sym s on s.src = w.node),
+comp as (select node, min(label) as cluster_id from walk group by node)
+select node as user_address, cluster_id, count(*) over (partition by cluster_id) as cluster_size
+from comp
+"""

@@ -364,3 +364,33 @@ select v.* from g, lateral (values
 
 
 VALIDATE_TRANSACTIONS_SQL = _validate_transactions_sql()
+
+
+def _model_check_statements() -> tuple[str, str]:
+    from bridgescope.operators.marts import WALLET_TRADING_SESSIONS_SQL
+    from bridgescope.operators.retention import COHORT_RETENTION_SQL
+    models = f"""wts as ({WALLET_TRADING_SESSIONS_SQL}), cr as ({COHORT_RETENTION_SQL})"""
+    accepted = {(m, c): v for m, (c, *_), t, v in COLUMN_TESTS if t == "accepted_values"}
+    source = {"user_segments": "user_segments", "monthly_activity": "monthly_activity",
+              "user_dimension": "user_dimension", "wallet_trading_sessions": "wts",
+              "cohort_retention": "cr", "staged_transactions": "staged_transactions",
+              "user_cohorts": "user_cohorts"}
+    rows = []
+    for model, column in ACCEPTED_VALUE_CHECKS:
+        values = ", ".join("'" + v + "'" for v in accepted[(model, column)])
+        rows.append(f"select '{model}' as model, '{column}' as column_name, "
+                    f"count(*) filter (where {column} is not null and {column} not in ({values}))"
+                    f" as violations from {source[model]}")
+    accepted_sql = f"with {models} " + " union all ".join(rows)
+    rows = []
+    for model, cols in MODEL_KEYS:
+        key = ", ".join(cols)
+        present = " and ".join(f"{c} is not null" for c in cols)
+        rows.append(f"select '{model}' as model, '{','.join(cols)}' as key_columns, "
+                    f"(select count(*) from (select {key} from {source[model]} where {present} "
+                    f"group by all having count(*) > 1)) as violations")
+    keys_sql = f"with {models} " + " union all ".join(rows)
+    return accepted_sql, keys_sql
+
+
+ACCEPTED_VALUES_CHECK_SQL, MODEL_KEY_UNIQUENESS_CHECK_SQL = _model_check_statements()

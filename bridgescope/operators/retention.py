@@ -340,3 +340,15 @@ select g.cohort_month, g.user_segment, g.months_since_bridge, s.cohort_size, g.a
 from g join s using (cohort_month, user_segment)
 order by 1, 2, 3
 """
+
+RETENTION_ACTIVE_WITHIN_COHORT_CHECK_SQL = f"""
+with cr as ({COHORT_RETENTION_SQL})
+select cohort_month, user_segment, months_since_bridge, active_users, cohort_size
+from cr where active_users > cohort_size
+"""
+
+RETENTION_RATE_RANGE_CHECK_SQL = f"""
+with cr as ({COHORT_RETENTION_SQL})
+select cohort_month, user_segment, months_since_bridge, retention_rate
+from cr where retention_rate < 0 or retention_rate > 100
+"""

@@ -166,6 +166,8 @@ def self_contained(sql: str, inputs: dict[str, str] | None = None) -> str:
     body = sql.strip()
     ctes = [f"{name} as ({text.strip()})" for name, text in (inputs or {}).items()]
     ctes += [f"{name} as ({text.strip()})" for name, text in MODEL_SQL]
+    if body[:14].lower() == "with recursive":
+        return "with recursive " + ",\n".join(ctes) + ",\n" + body[14:].lstrip()
     if body[:4].lower() == "with":
         return "with " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "with " + ",\n".join(ctes) + "\n" + body

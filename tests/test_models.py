@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from bridgescope.operators import (activity, cohorts, decode, marts, profile, quality, retention,
-                                   staging)
+from bridgescope.operators import (activity, clusters, cohorts, decode, marts, profile, quality,
+                                   retention, staging)
 from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.streaming import incremental
 from bridgescope.plans import jobs, pipeline, warehouse
@@ -44,6 +44,11 @@ CASES = {
     "retention_month_zero_check": retention.RETENTION_MONTH_ZERO_CHECK_SQL,
     "whale_threshold_check": cohorts.WHALE_THRESHOLD_CHECK_SQL,
     "monthly_bridge_volume": profile.MONTHLY_BRIDGE_VOLUME_SQL,
+    "accepted_values_check": quality.ACCEPTED_VALUES_CHECK_SQL,
+    "model_key_uniqueness_check": quality.MODEL_KEY_UNIQUENESS_CHECK_SQL,
+    "retention_active_within_cohort_check": retention.RETENTION_ACTIVE_WITHIN_COHORT_CHECK_SQL,
+    "retention_rate_range_check": retention.RETENTION_RATE_RANGE_CHECK_SQL,
+    "funding_clusters": clusters.FUNDING_CLUSTERS_SQL,
     "cohort_value": retention.COHORT_VALUE_SQL,
 }
 
