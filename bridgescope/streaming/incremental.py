@@ -75,6 +75,47 @@ def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
     return packed.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+class KeyedVersions:
+    """Rows keyed by ``keys``, written per micro-batch, read as the newest row per key.
+
+    ``versions/batch_id=<n>`` holds what batch ``n`` changed.  Every
+    ``snapshot_every`` batches the current state is also written to
+    ``snapshots/batch_id=<n>``; a reader takes the newest snapshot and only
+    the versions after it (both by partition pruning), so reads stay bounded
+    however many batches have run.  Nothing is ever deleted or rewritten
+    except a replayed batch's own folders.
+    """
+
+    def __init__(self, base: str, keys: list[str], schema: T.StructType,
+                 snapshot_every: int = 20):
+        self.base, self.keys, self.schema = base, keys, schema
+        self.snapshot_every = snapshot_every
+        self.versions = os.path.join(base, "versions")
+        self.snapshots = os.path.join(base, "snapshots")
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.parquet(self.snapshots).agg(F.max("batch_id").alias("m")).first()
+        except Exception:
+            return None
+        return None if row is None else row["m"]
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        snap = self._latest_snapshot(spark)
+        recent = read_versions(spark, self.versions, self.schema)
+        if snap is None:
+            return latest_versions(recent, self.keys)
+        base = spark.read.parquet(self.snapshots).filter(F.col("batch_id") == snap)
+        newer = recent.filter(F.col("batch_id") > snap)
+        return latest_versions(base.unionByName(newer), self.keys)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_version(df, self.versions, batch_id)
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            snapshot = self.current(df.sparkSession).select(*self.schema.fieldNames())
+            write_version(snapshot, self.snapshots, batch_id)
+
+
 # ---- stateless jobs through the file sink ---------------------------------
 
 def decode_logs_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
@@ -127,7 +168,7 @@ def ingested_pages(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFr
 def dedupe_transactions_stream(spark: SparkSession, source: str, schema: T.StructType,
                                out_dir: str, checkpoint: str,
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = True):
+                               available_now: bool = True, snapshot_every: int = 20):
     """Keep one normalized row per hash as raw pages land, across batches and restarts.
 
     The state store holds, per hash, the least copy in order of all raw
@@ -138,26 +179,32 @@ def dedupe_transactions_stream(spark: SparkSession, source: str, schema: T.Struc
     cols = [c for c in schema.fieldNames()]
     best = raw.groupBy("hash").agg(F.min(F.struct(*cols)).alias("_first"))
 
+    table = _dedupe_table(out_dir, snapshot_every)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
-        write_version(decode.normalize_fields(rows), os.path.join(out_dir, "versions"), batch_id)
+        table.write(decode.normalize_fields(rows), batch_id)
 
     writer = (best.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def deduped_transactions(spark: SparkSession, out_dir: str) -> DataFrame:
+def _dedupe_table(out_dir: str, snapshot_every: int = 20) -> KeyedVersions:
     from bridgescope.sources.tables import TRANSACTION_SCHEMA
     schema = T.StructType([f for f in TRANSACTION_SCHEMA.fields if f.name != "loaded_at"])
-    versions = read_versions(spark, os.path.join(out_dir, "versions"), schema)
-    return latest_versions(versions, ["hash"]).select(*decode.NORMALIZED_TX_COLUMNS)
+    return KeyedVersions(out_dir, ["hash"], schema, snapshot_every)
+
+
+def deduped_transactions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _dedupe_table(out_dir).current(spark).select(*decode.NORMALIZED_TX_COLUMNS)
 
 
 def user_cohorts_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
                         checkpoint: str, start: str = staging.WINDOW_START,
                         end: str = staging.WINDOW_END,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        snapshot_every: int = 20):
     """Maintain each depositor's cohort as deposits arrive, in any order.
 
     A streaming aggregation keeps earliest time, count and ETH per wallet in
@@ -176,7 +223,9 @@ def user_cohorts_stream(spark: SparkSession, source: str, schema: T.StructType,
             F.to_date("first_bridge_timestamp").alias("first_bridge_date"),
             month_text("first_bridge_timestamp").alias("cohort_month"),
             "total_bridge_count", "total_bridged_eth")
-        write_version(rows, os.path.join(out_dir, "versions"), batch_id)
+        table.write(rows, batch_id)
+
+    table = KeyedVersions(out_dir, ["user_address"], COHORT_SCHEMA, snapshot_every)
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -194,14 +243,45 @@ COHORT_SCHEMA = T.StructType([
 
 
 def current_cohorts(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = read_versions(spark, os.path.join(out_dir, "versions"), COHORT_SCHEMA)
-    return latest_versions(versions, ["user_address"]).select(*COHORT_SCHEMA.fieldNames())
+    table = KeyedVersions(out_dir, ["user_address"], COHORT_SCHEMA)
+    return table.current(spark).select(*COHORT_SCHEMA.fieldNames())
+
+
+MONTHLY_SCHEMA = T.StructType([
+    T.StructField("user_address", T.StringType()),
+    T.StructField("activity_month", T.StringType()),
+    T.StructField("transaction_count", T.LongType()),
+    T.StructField("active_days", T.LongType()),
+    T.StructField("unique_contracts_interacted", T.LongType()),
+    T.StructField("total_eth_transacted", T.DecimalType(38, 18)),
+    T.StructField("first_tx_of_month", T.TimestampType()),
+    T.StructField("last_tx_of_month", T.TimestampType()),
+    T.StructField("successful_tx_count", T.LongType()),
+    T.StructField("failed_tx_count", T.LongType()),
+    T.StructField("activity_level", T.StringType()),
+])
+
+FLOW_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("deposits", T.LongType()),
+    T.StructField("depositors", T.LongType()),
+    T.StructField("new_depositors", T.LongType()),
+    T.StructField("eth_bridged", T.DecimalType(38, 18)),
+])
+
+FIRST_DAY_SCHEMA = T.StructType([T.StructField("from_address", T.StringType()),
+                                 T.StructField("first_bridge_date", T.DateType())])
+
+
+def _monthly_table(out_dir: str, snapshot_every: int = 20) -> KeyedVersions:
+    return KeyedVersions(out_dir, ["user_address", "activity_month"], MONTHLY_SCHEMA,
+                         snapshot_every)
 
 
 def monthly_activity_stream(spark: SparkSession, source: str, schema: T.StructType,
                             out_dir: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True):
+                            available_now: bool = True, snapshot_every: int = 20):
     """Maintain per-sender monthly activity as transactions arrive, late ones included.
 
     Each micro-batch appends its staged rows to a history table partitioned
@@ -211,6 +291,7 @@ def monthly_activity_stream(spark: SparkSession, source: str, schema: T.StructTy
     """
     txs = read_stream(spark, source, schema, max_files_per_trigger)
     history_dir = os.path.join(out_dir, "history")
+    table = _monthly_table(out_dir, snapshot_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_transactions(batch).withColumn(
@@ -222,25 +303,21 @@ def monthly_activity_stream(spark: SparkSession, source: str, schema: T.StructTy
         relevant = history.join(
             touched.withColumnRenamed("user_address", "from_address"),
             ["from_address", "activity_month"], "left_semi").drop("activity_month")
-        write_version(activity.monthly_activity(relevant), os.path.join(out_dir, "versions"),
-                      batch_id)
+        table.write(activity.monthly_activity(relevant), batch_id)
 
     writer = txs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def current_monthly_activity(spark: SparkSession, out_dir: str) -> DataFrame:
-    cols = ["user_address", "activity_month", "transaction_count", "active_days",
-            "unique_contracts_interacted", "total_eth_transacted", "first_tx_of_month",
-            "last_tx_of_month", "successful_tx_count", "failed_tx_count", "activity_level"]
-    versions = spark.read.parquet(os.path.join(out_dir, "versions"))
-    return latest_versions(versions, ["user_address", "activity_month"]).select(*cols)
+    return _monthly_table(out_dir).current(spark).select(*MONTHLY_SCHEMA.fieldNames())
 
 
 def daily_flows_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
                        checkpoint: str, start: str = staging.WINDOW_START,
                        end: str = staging.WINDOW_END,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       snapshot_every: int = 20):
     """Maintain daily bridge inflow as deposits arrive, late ones included.
 
     Per micro-batch: append staged deposits to a history partitioned by
@@ -251,34 +328,31 @@ def daily_flows_stream(spark: SparkSession, source: str, schema: T.StructType, o
     checkpoint_root(spark)
     deposits = read_stream(spark, source, schema, max_files_per_trigger)
     history_dir = os.path.join(out_dir, "history")
-    firsts_dir = os.path.join(out_dir, "first_days")
-    first_schema = T.StructType([T.StructField("from_address", T.StringType()),
-                                 T.StructField("first_bridge_date", T.DateType())])
+    firsts = KeyedVersions(os.path.join(out_dir, "first_days"), ["from_address"],
+                           FIRST_DAY_SCHEMA, snapshot_every)
+    flows = KeyedVersions(out_dir, ["date"], FLOW_SCHEMA, snapshot_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_deposits(batch, start, end).withColumn(
             "date", F.to_date("block_timestamp"))
         write_version(staged, history_dir, batch_id, partition_by=["date"])
         batch_first = staged.groupBy("from_address").agg(F.min("date").alias("_new"))
-        known = latest_versions(read_versions(spark, firsts_dir, first_schema),
-                                ["from_address"])
         # Materialized before the write below: evaluated later, the lookup of
         # known first days would already see this batch's own update.
-        moved = batch_first.join(known, "from_address", "left").select(
+        moved = batch_first.join(firsts.current(spark), "from_address", "left").select(
             "from_address", F.col("first_bridge_date").alias("_old"),
             F.least(F.col("_new"), F.coalesce("first_bridge_date", F.col("_new")))
             .alias("first_bridge_date")).checkpoint()
-        write_version(moved.select("from_address", "first_bridge_date"), firsts_dir, batch_id)
+        firsts.write(moved.select("from_address", "first_bridge_date"), batch_id)
         affected = (staged.select("date")
                     .unionByName(moved.filter(F.col("_old") > F.col("first_bridge_date"))
                                  .select(F.col("_old").alias("date")))
                     .distinct())
         history = spark.read.parquet(history_dir).drop("batch_id")
         days = history.join(affected, "date", "left_semi").drop("date")
-        firsts = latest_versions(spark.read.parquet(firsts_dir), ["from_address"]).select(
+        first_days = firsts.current(spark).select(
             F.col("from_address").alias("user_address"), "first_bridge_date")
-        write_version(marts.daily_bridge_flows(days, firsts), os.path.join(out_dir, "versions"),
-                      batch_id)
+        flows.write(marts.daily_bridge_flows(days, first_days), batch_id)
 
     writer = deposits.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
@@ -286,9 +360,8 @@ def daily_flows_stream(spark: SparkSession, source: str, schema: T.StructType, o
 
 
 def current_daily_flows(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = spark.read.parquet(os.path.join(out_dir, "versions"))
-    return latest_versions(versions, ["date"]).select(
-        "date", "deposits", "depositors", "new_depositors", "eth_bridged")
+    return KeyedVersions(out_dir, ["date"], FLOW_SCHEMA).current(spark).select(
+        *FLOW_SCHEMA.fieldNames())
 
 
 def segments_of(cohort_rows: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def test_ingest_pages_stream(spark, sf_dir):
 def test_dedupe_stream_keeps_the_ordered_first_copy(spark, sf_dir):
     landing = Landing(os.path.join(sf_dir, "raw_wallet_txns.parquet"), 6, reverse=True)
     _run_in_two_goes(landing, lambda l: incremental.dedupe_transactions_stream(
-        spark, l.landing, RAW_TX_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=2))
+        spark, l.landing, RAW_TX_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1,
+        snapshot_every=2))
     expected = decode.normalize_transactions(read_table(spark, sf_dir, "raw_wallet_txns"))
     assert _rows(incremental.deduped_transactions(spark, landing.out)) == _rows(expected)
 
@@ -83,7 +84,8 @@ def test_dedupe_stream_keeps_the_ordered_first_copy(spark, sf_dir):
 def test_user_cohorts_stream_moves_cohorts_back(spark, sf_dir):
     landing = Landing(os.path.join(sf_dir, "bridge_deposits.parquet"), 5, reverse=True)
     _run_in_two_goes(landing, lambda l: incremental.user_cohorts_stream(
-        spark, l.landing, DEPOSIT_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1))
+        spark, l.landing, DEPOSIT_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1,
+        snapshot_every=2))
     expected = cohorts.user_cohorts(staging.stage_deposits(
         read_table(spark, sf_dir, "bridge_deposits")))
     assert _rows(incremental.current_cohorts(spark, landing.out)) == _rows(expected)
@@ -92,7 +94,8 @@ def test_user_cohorts_stream_moves_cohorts_back(spark, sf_dir):
 def test_monthly_activity_stream_takes_late_rows(spark, sf_dir):
     landing = Landing(os.path.join(sf_dir, "l2_transactions.parquet"), 4, reverse=True)
     _run_in_two_goes(landing, lambda l: incremental.monthly_activity_stream(
-        spark, l.landing, TRANSACTION_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1))
+        spark, l.landing, TRANSACTION_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1,
+        snapshot_every=3))
     expected = activity.monthly_activity(staging.stage_transactions(
         read_table(spark, sf_dir, "l2_transactions")))
     assert _rows(incremental.current_monthly_activity(spark, landing.out)) == _rows(expected)
@@ -101,7 +104,8 @@ def test_monthly_activity_stream_takes_late_rows(spark, sf_dir):
 def test_daily_flows_stream_moves_first_days(spark, sf_dir):
     landing = Landing(os.path.join(sf_dir, "bridge_deposits.parquet"), 4, reverse=True)
     _run_in_two_goes(landing, lambda l: incremental.daily_flows_stream(
-        spark, l.landing, DEPOSIT_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1))
+        spark, l.landing, DEPOSIT_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1,
+        snapshot_every=2))
     staged = staging.stage_deposits(read_table(spark, sf_dir, "bridge_deposits"))
     expected = marts.daily_bridge_flows(staged, cohorts.user_cohorts(staged))
     assert _rows(incremental.current_daily_flows(spark, landing.out)) == _rows(expected)
