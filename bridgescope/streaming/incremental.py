@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgescope.functions.calendar import month_text
-from bridgescope.operators import activity, cohorts, decode, marts, staging
+from bridgescope.operators import activity, decode, marts, staging
 from bridgescope.session import checkpoint_root, prepare_session
 from bridgescope.sources import explorer
 from bridgescope.sources.tables import RAW_TX_FIELDS
@@ -364,11 +364,6 @@ def current_daily_flows(spark: SparkSession, out_dir: str) -> DataFrame:
         *FLOW_SCHEMA.fieldNames())
 
 
-def segments_of(cohort_rows: DataFrame) -> DataFrame:
-    """Segments for streamed cohorts, for callers that want the segment model too."""
-    return cohorts.segment_users(cohort_rows)
-
-
 def _final_state_statements() -> dict[str, str]:
     """DuckDB statements of what each stream's output equals once every row has landed."""
     from bridgescope.operators.activity import MONTHLY_ACTIVITY_SQL
