@@ -132,11 +132,11 @@ with b as (select min(datetime) as f, max(datetime) as l from bridge_deposits),
 d as (select datetime, lower(from_address) as w from bridge_deposits)
 select b.f as first_time, b.l as last_time, count(d.datetime) as total_rows,
        count(distinct d.w) as total_wallets,
-       count(*) filter (where d.datetime between b.f and b.f + interval 360 day) as first_window_rows,
-       count(distinct d.w) filter (where d.datetime between b.f and b.f + interval 360 day)
+       count(*) filter (where d.datetime between b.f and b.f + interval 31104000 second) as first_window_rows,
+       count(distinct d.w) filter (where d.datetime between b.f and b.f + interval 31104000 second)
          as first_window_wallets,
-       count(*) filter (where d.datetime between b.l - interval 360 day and b.l) as last_window_rows,
-       count(distinct d.w) filter (where d.datetime between b.l - interval 360 day and b.l)
+       count(*) filter (where d.datetime between b.l - interval 31104000 second and b.l) as last_window_rows,
+       count(distinct d.w) filter (where d.datetime between b.l - interval 31104000 second and b.l)
          as last_window_wallets
 from b, d group by b.f, b.l
 """
