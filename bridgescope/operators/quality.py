@@ -108,6 +108,55 @@ def passed(report: DataFrame) -> bool:
     return failing.limit(1).count() == 0
 
 
+# ---- single checks, usable on any table ---------------------------------
+
+def _rows_of(df: DataFrame, checks: list[tuple[str, str, str, object]]) -> DataFrame:
+    """One aggregate of ``df`` turned into one report row per check."""
+    agg = df.agg(*[expr.cast("bigint").alias(f"_c{i}") for i, (_, _, _, expr) in enumerate(checks)])
+    return _stack(agg, [(c, col, sev, f"_c{i}") for i, (c, col, sev, _) in enumerate(checks)])
+
+
+def check_not_null(df: DataFrame, columns: list[str], severity: str = "error") -> DataFrame:
+    """NULL count per column; a column missing from ``df`` is reported with -1."""
+    present = [c for c in columns if c in df.columns]
+    checks = [("not_null", c, severity, F.count_if(F.col(c).isNull())) for c in present]
+    checks += [("not_null", c, severity, F.lit(-1)) for c in columns if c not in df.columns]
+    return _rows_of(df, checks)
+
+
+def check_non_negative(df: DataFrame, columns: list[str], severity: str = "error") -> DataFrame:
+    return _rows_of(df, [("non_negative", c, severity, F.count_if(F.col(c) < 0))
+                         for c in columns])
+
+
+def check_block_range(df: DataFrame, lo: int, hi: int, column: str = "block_number",
+                      severity: str = "warning") -> DataFrame:
+    return _rows_of(df, [("block_range", column, severity,
+                          F.count_if(~F.col(column).between(lo, hi)))])
+
+
+def check_unique(df: DataFrame, keys: list[str], severity: str = "error") -> DataFrame:
+    """Surplus rows over distinct keys (NULLs equal), so 0 means the key is unique."""
+    surplus = F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))
+    return _rows_of(df, [("unique_key", ",".join(keys), severity, surplus)])
+
+
+def reconcile_counts(raw: DataFrame, parsed: DataFrame, dedupe_key: str | None = None
+                     ) -> DataFrame:
+    """Raw rows minus parsed rows; with ``dedupe_key`` a gap equal to the raw
+    duplicates of that key is only a warning."""
+    raw_stats = raw.agg(F.count(F.lit(1)).alias("_raw"),
+                        *([F.count_distinct(F.struct(dedupe_key)).alias("_keys")]
+                          if dedupe_key else []))
+    both = _side_by_side(raw_stats, parsed.agg(F.count(F.lit(1)).alias("_parsed")))
+    both = both.withColumn("gap", F.col("_raw") - F.col("_parsed"))
+    if dedupe_key:
+        both = both.withColumn("_sev", F.when(F.col("gap") == F.col("_raw") - F.col("_keys"),
+                                              F.lit("warning")).otherwise(F.lit("error")))
+        return _stack(both, [("row_count", "*", "@_sev", "gap")])
+    return _stack(both, [("row_count", "*", "error", "gap")])
+
+
 # Load constraints: key columns, required columns and maximum lengths.
 DEPOSIT_CONSTRAINTS = {
     "key": ["tx_hash", "log_index"],

@@ -94,3 +94,24 @@ def test_constraints_of_loads(spark):
            for r in quality.constraint_violations(df, quality.DEPOSIT_CONSTRAINTS).collect()}
     assert got[("max_length_66", "tx_hash")] == 1
     assert sum(got.values()) == 1
+
+
+def test_single_checks_on_planted_rows(spark):
+    # Made-up rows with one fault per check.
+    df = spark.createDataFrame([("0x1", 5, 1), ("0x1", -1, None), ("0x2", 200, 3)],
+                               "hash string, block_number long, value long")
+    rep = {}
+    for part in (quality.check_not_null(df, ["value", "absent"]),
+                 quality.check_non_negative(df, ["block_number"]),
+                 quality.check_block_range(df, 0, 100),
+                 quality.check_unique(df, ["hash"])):
+        rep.update(_report(part))
+    assert rep[("not_null", "value")] == ("error", 1)
+    assert rep[("not_null", "absent")] == ("error", -1)
+    assert rep[("non_negative", "block_number")] == ("error", 1)
+    assert rep[("block_range", "block_number")] == ("warning", 2)
+    assert rep[("unique_key", "hash")] == ("error", 1)
+    parsed = df.dropDuplicates(["hash"])
+    assert _report(quality.reconcile_counts(df, parsed, "hash"))[("row_count", "*")] == \
+        ("warning", 1)
+    assert _report(quality.reconcile_counts(df, parsed))[("row_count", "*")] == ("error", 1)
