@@ -167,17 +167,32 @@ def monthly_active_depositors(monthly: DataFrame, users: DataFrame) -> DataFrame
 def time_to_first_activity(cohorts: DataFrame, staged_txs: DataFrame) -> DataFrame:
     """First L2 transaction at or after each depositor's first deposit, and days to it.
 
-    The qualifying time depends on each wallet's own deposit time, so the
-    transactions are equi-joined to the depositors on the wallet, filtered by
-    time and reduced with a partially aggregated ``min``.  A very active
-    wallet is a skewed join key; adaptive execution splits it.
+    Exact without joining a busy wallet's whole history to its deposit:
+
+    * days after the first-deposit day: transactions are first reduced to
+      the earliest time per (sender, day), so the join sees at most one row
+      per sender and day;
+    * the first-deposit day itself: raw transactions are joined on
+      (sender, day), so only that one day of a busy wallet meets its
+      deposit row, and the time condition picks those at or after it.
+
+    A transaction on the deposit day at or after the deposit is always
+    earlier than any on a later day, so it wins when present.
     """
-    c = cohorts.select("user_address", "cohort_month", "first_bridge_timestamp")
-    tx = staged_txs.select(F.col("from_address").alias("user_address"), "block_timestamp")
-    firsts = (tx.join(c.select("user_address", "first_bridge_timestamp"), "user_address")
-              .filter(F.col("block_timestamp") >= F.col("first_bridge_timestamp"))
-              .groupBy("user_address").agg(F.min("block_timestamp").alias("first_l2_tx_at")))
-    out = c.join(firsts, "user_address", "left")
+    c = cohorts.select("user_address", "cohort_month", "first_bridge_timestamp",
+                       F.to_date("first_bridge_timestamp").alias("_first_day"))
+    tx = staged_txs.select(F.col("from_address").alias("user_address"), "block_timestamp",
+                           F.to_date("block_timestamp").alias("_day"))
+    day_first = tx.groupBy("user_address", "_day").agg(F.min("block_timestamp").alias("_m"))
+    later = (day_first.join(c.select("user_address", "_first_day"), "user_address")
+             .filter(F.col("_day") > F.col("_first_day"))
+             .groupBy("user_address").agg(F.min("_m").alias("_later")))
+    same_day = (tx.join(c.select("user_address", F.col("_first_day").alias("_day"),
+                                 "first_bridge_timestamp"), ["user_address", "_day"])
+                .filter(F.col("block_timestamp") >= F.col("first_bridge_timestamp"))
+                .groupBy("user_address").agg(F.min("block_timestamp").alias("_same")))
+    out = (c.join(same_day, "user_address", "left").join(later, "user_address", "left")
+           .withColumn("first_l2_tx_at", F.coalesce("_same", "_later")))
     seconds = F.unix_micros("first_l2_tx_at") - F.unix_micros("first_bridge_timestamp")
     return out.select(
         "user_address", "cohort_month", "first_bridge_timestamp", "first_l2_tx_at",
