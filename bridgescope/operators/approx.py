@@ -55,32 +55,36 @@ def approx_top_contracts(staged_txs: DataFrame, k: int = 20,
         F.col("count").cast("bigint").alias("est_count"))
 
 
-def approx_cohort_retention(matrix: DataFrame, users: DataFrame, months: DataFrame,
-                            lg_k: int = RETENTION_LG_K) -> DataFrame:
+def approx_cohort_retention(users: DataFrame, months: DataFrame,
+                            lg_k: int = RETENTION_LG_K, horizon: int = 12) -> DataFrame:
     """The retention matrix's keys and exact sizes with sketched active-user counts.
 
-    Month-0 users are those active in their cohort month; each of their
-    active offsets feeds an HLL sketch per cohort, segment and offset.
+    Month-0 users are those active in their cohort month.  Their active
+    offsets feed one HLL sketch per cohort, segment and offset; a key exists
+    exactly when its sketch saw a user.  Cohort sizes and month-0 counts are
+    exact counts (wallet-months are distinct, so month-0 rows are users).
     Sketches are mergeable, so coarser roll-ups can union them without
     going back to wallets.
     """
     u = users.select("user_address", "cohort_month", "user_segment")
+    sizes = u.groupBy("cohort_month", "user_segment").agg(
+        F.count(F.lit(1)).alias("cohort_size"))
     rel = (u.join(months.select("user_address", "activity_month"), "user_address")
            .select("user_address", "cohort_month", "user_segment",
                    (month_index("activity_month") - month_index("cohort_month"))
                    .cast("int").alias("months_since_bridge"))
-           .filter(F.col("months_since_bridge").between(0, 12)))
-    base = rel.filter(F.col("months_since_bridge") == 0).select("user_address")
-    est = (rel.join(base, "user_address", "left_semi")
+           .filter(F.col("months_since_bridge").between(0, horizon)))
+    base = rel.filter(F.col("months_since_bridge") == 0)
+    month0 = base.groupBy("cohort_month", "user_segment").agg(
+        F.count(F.lit(1)).alias("month0_active_users"))
+    est = (rel.join(base.select("user_address"), "user_address", "left_semi")
            .groupBy("cohort_month", "user_segment", "months_since_bridge")
            .agg(F.expr(f"hll_sketch_estimate(hll_sketch_agg(user_address, {int(lg_k)}))")
                 .cast("double").alias("est_active_users")))
-    keys = matrix.select("cohort_month", "user_segment", "months_since_bridge", "cohort_size",
-                         "month0_active_users")
-    out = keys.join(est, ["cohort_month", "user_segment", "months_since_bridge"], "left")
+    out = est.join(sizes, ["cohort_month", "user_segment"]).join(
+        month0, ["cohort_month", "user_segment"])
     return out.select(
         "cohort_month", "user_segment", "months_since_bridge", "cohort_size",
-        "month0_active_users",
-        F.coalesce("est_active_users", F.lit(0.0)).alias("est_active_users"),
-        (F.lit(100.0) * F.coalesce("est_active_users", F.lit(0.0)) / F.col("cohort_size"))
+        "month0_active_users", "est_active_users",
+        (F.lit(100.0) * F.col("est_active_users") / F.col("cohort_size"))
         .alias("est_retention_rate"))

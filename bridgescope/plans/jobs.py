@@ -416,8 +416,7 @@ def approx_top_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
-    return approx.approx_cohort_retention(m.cohort_retention(), m.segmented_users,
-                                          m.wallet_months)
+    return approx.approx_cohort_retention(m.segmented_users, m.wallet_months)
 
 
 def funding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
