@@ -89,3 +89,16 @@ def test_loose_numbers_match_python(spark, texts):
            .select(parse_integer_text("x").alias("y")).collect()]
     expected = [brute.parse_number(t) for t in texts]
     assert got == [None if e is None else str(e) for e in expected]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=10 ** 9),
+                          st.integers(min_value=1, max_value=10 ** 9)), min_size=1, max_size=20))
+def test_percent_matches_decimal_rounding(spark, pairs):
+    from decimal import ROUND_HALF_UP
+    rows = [(min(a, b), b) for a, b in pairs]
+    got = [r["p"] for r in spark.createDataFrame(rows, "a long, b long")
+           .select(percent("a", "b").alias("p")).collect()]
+    expected = [(Decimal(100 * a) / Decimal(b)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+                for a, b in rows]
+    assert got == expected
