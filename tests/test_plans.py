@@ -31,3 +31,17 @@ def test_retention_reads_only_needed_columns(spark, sf_dir):
     for line in plan.splitlines():
         if "FileScan parquet" in line and "l2_transactions" in line:
             assert "ReadSchema: struct<datetime:timestamp,from_address:string>" in line
+
+
+def test_retention_scans_each_table_once(spark, sf_dir):
+    plan = _plan(jobs.cohort_retention(spark, sf_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("bridge_deposits" in line for line in scans) == 1
+    assert sum("l2_transactions" in line for line in scans) == 1
+
+
+def test_bucket_mart_joins_preaggregated_rows(spark, sf_dir):
+    plan = _plan(jobs.activity_buckets(spark, sf_dir))
+    join_at = next(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
+    below = "\n".join(plan.splitlines()[join_at:])
+    assert "HashAggregate(keys=[activity_month" in below
