@@ -168,3 +168,25 @@ def test_percent_of_month_sums(spark):
             for r in rows] == [("Swapping", "Unknown", 1, Decimal("33.33")),
                                ("NFT", "Whale", 1, Decimal("33.33")),
                                ("Swapping", "Whale", 1, Decimal("33.33"))]
+
+
+def test_first_activity_after_deposit(spark):
+    # Made-up cohorts and transactions around a 10:00 first deposit.
+    deposit = dt.datetime(2025, 3, 1, 10, tzinfo=UTC)
+    cohorts_df = spark.createDataFrame(
+        [(w, deposit, "2025-03") for w in ("0xa", "0xb", "0xc")],
+        "user_address string, first_bridge_timestamp timestamp, cohort_month string")
+    txs = spark.createDataFrame([
+        ("0xa", dt.datetime(2025, 3, 1, 9, tzinfo=UTC)),
+        ("0xa", dt.datetime(2025, 3, 1, 15, tzinfo=UTC)),
+        ("0xa", dt.datetime(2025, 3, 2, 8, tzinfo=UTC)),
+        ("0xb", dt.datetime(2025, 2, 27, 8, tzinfo=UTC)),
+        ("0xc", dt.datetime(2025, 3, 4, 8, tzinfo=UTC)),
+        ("0xc", dt.datetime(2025, 3, 1, 9, 59, tzinfo=UTC)),
+    ], "from_address string, block_timestamp timestamp")
+    got = {r.user_address: (r.first_l2_tx_at and r.first_l2_tx_at.replace(tzinfo=UTC),
+                            r.days_to_first_activity)
+           for r in activity.time_to_first_activity(cohorts_df, txs).collect()}
+    assert got == {"0xa": (dt.datetime(2025, 3, 1, 15, tzinfo=UTC), 0),
+                   "0xb": (None, None),
+                   "0xc": (dt.datetime(2025, 3, 4, 8, tzinfo=UTC), 2)}
