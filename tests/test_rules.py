@@ -190,3 +190,18 @@ def test_first_activity_after_deposit(spark):
     assert got == {"0xa": (dt.datetime(2025, 3, 1, 15, tzinfo=UTC), 0),
                    "0xb": (None, None),
                    "0xc": (dt.datetime(2025, 3, 4, 8, tzinfo=UTC), 2)}
+
+
+def test_activity_streaks_longest_and_latest(spark):
+    users = spark.createDataFrame(
+        [("0xa", "2025-01", "Retail"), ("0xb", "2025-11", "Retail"), ("0xc", "2025-02", "Whale")],
+        "user_address string, cohort_month string, user_segment string")
+    # Made-up active months: 0xa runs Jan-Mar then May-Jun; 0xb crosses a year end.
+    months = spark.createDataFrame(
+        [("0xa", m) for m in ("2025-01", "2025-02", "2025-03", "2025-05", "2025-06")]
+        + [("0xb", m) for m in ("2025-10", "2025-11", "2025-12", "2026-01")],
+        "user_address string, activity_month string")
+    rel = retention.relative_activity(users, months)
+    got = {r.user_address: (r.longest_streak, r.latest_streak, r.last_month)
+           for r in retention.activity_streaks(users, rel).collect()}
+    assert got == {"0xa": (3, 2, "2025-06"), "0xb": (3, 3, "2026-01"), "0xc": (0, 0, None)}
