@@ -30,107 +30,131 @@ def _models(spark: SparkSession, source_dir: str) -> Models:
 # Staging and intermediate models
 
 def staged_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deposits inside the analysis window under the model's column names."""
     return _models(spark, source_dir).staged_deposits
 
 
 def staged_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """L2 transactions under the model's column names, addresses lower-cased."""
     return _models(spark, source_dir).staged_transactions
 
 
 def classified_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each L2 transaction with its activity bucket, month and day."""
     return _models(spark, source_dir).classified_transactions
 
 
 def user_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each depositor's first deposit time, date and month, count and ETH bridged."""
     return _models(spark, source_dir).user_cohorts
 
 
 def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohorts with segment, volume tier and rank by ETH inside the cohort month."""
     return _models(spark, source_dir).user_segments
 
 
 def monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sender and month: counts, active days, recipients, ETH and level."""
     return _models(spark, source_dir).monthly_activity
 
 
 def user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user mart: segment, lifetime activity, churn flag and engagement."""
     return _models(spark, source_dir).user_dimension
 
 
 # Retention
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention matrix per cohort month, segment and months since bridging."""
     return _models(spark, source_dir).cohort_retention()
 
 
 def cohort_retention_consecutive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention matrix counting users active in every month 0..N."""
     return _models(spark, source_dir).cohort_retention(consecutive=True)
 
 
 def tier_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention matrix split by volume tier."""
     return _models(spark, source_dir).cohort_retention(group="user_tier")
 
 
 def relative_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each depositor's active months as offsets from the cohort month."""
     return _models(spark, source_dir).relative_activity
 
 
 def activation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Depositors active in their cohort month, the bridge contract excluded."""
     m = _models(spark, source_dir)
     return retention.activation_counts(m.segmented_users, m.wallet_months, m.excluded_sender)
 
 
 def activity_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest and latest runs of consecutive active months per depositor."""
     m = _models(spark, source_dir)
     return retention.activity_streaks(m.segmented_users, m.relative_activity)
 
 
 def retention_active_within_cohort_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matrix rows with more active users than the cohort."""
     return retention.active_within_cohort_check(_models(spark, source_dir).cohort_retention())
 
 
 def retention_month_zero_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort and segment pairs with nobody active in month 0."""
     m = _models(spark, source_dir)
     return retention.month_zero_check(m.segmented_users, m.cohort_retention())
 
 
 def retention_rate_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matrix rows whose retention rate is outside 0-100."""
     return retention.rate_range_check(_models(spark, source_dir).cohort_retention())
 
 
 # Cohort and user summaries
 
 def top_wallets_per_cohort(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k wallets that bridged the most ETH in each cohort month."""
     return cohorts.top_wallets_per_cohort(_models(spark, source_dir).user_segments, k)
 
 
 def segment_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wallets, deposits and ETH per segment and tier."""
     return cohorts.segment_tier_summary(_models(spark, source_dir).segmented_users)
 
 
 def whale_threshold_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whales with at most the threshold bridged (should be none)."""
     return cohorts.whale_threshold_check(_models(spark, source_dir).segmented_users)
 
 
 def engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Depositors and churned depositors per cohort, segment and engagement."""
     return activity.engagement_summary(_models(spark, source_dir).user_dimension_unranked)
 
 
 def cohort_churn_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate per cohort month and segment."""
     return activity.cohort_churn_rates(_models(spark, source_dir).user_dimension_unranked)
 
 
 def non_depositor_senders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity span and volume of L2 senders that never deposited."""
     m = _models(spark, source_dir)
     return activity.non_depositor_senders(m.monthly_activity, m.user_cohorts)
 
 
 def monthly_active_depositors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: active senders, depositors, new and returning ones."""
     m = _models(spark, source_dir)
     return activity.monthly_active_depositors(m.wallet_months, m.segmented_users)
 
 
 def time_to_first_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each depositor's first L2 transaction after the first deposit."""
     m = _models(spark, source_dir)
     return activity.time_to_first_activity(m.user_cohorts, m.staged_transactions)
 
@@ -167,43 +191,52 @@ def normalize_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def transaction_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hashes seen on several raw rows, with how the copies differ."""
     return decode.transaction_duplicate_report(read_table(spark, source_dir, "raw_wallet_txns"))
 
 
 # Marts
 
 def activity_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions and users per month, bucket, segment and tier, with shares."""
     m = _models(spark, source_dir)
     return marts.activity_buckets(m.classified_transactions, m.segmented_users)
 
 
 def wallet_trading_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each depositor's deposits by time-of-day session."""
     return marts.wallet_trading_sessions(_models(spark, source_dir).staged_deposits)
 
 
 def session_mix_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Depositors and deposits per segment and dominant session."""
     m = _models(spark, source_dir)
     return marts.session_mix_by_segment(marts.wallet_trading_sessions(m.staged_deposits),
                                         m.segmented_users)
 
 
 def contract_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, senders and failures per month and recipient."""
     return marts.contract_popularity(_models(spark, source_dir).staged_transactions)
 
 
 def failed_transaction_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of failed transactions per month and bucket."""
     return marts.failed_transaction_rates(_models(spark, source_dir).staged_transactions)
 
 
 def fees_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gas fees in ETH per month and bucket."""
     return marts.fees_by_bucket(_models(spark, source_dir).staged_transactions)
 
 
 def unclassified_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signatures no bucket rule matches, with their usage."""
     return marts.unclassified_signatures(_models(spark, source_dir).classified_transactions)
 
 
 def daily_bridge_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deposits, depositors, first-time depositors and ETH per UTC day."""
     m = _models(spark, source_dir)
     return marts.daily_bridge_flows(m.staged_deposits, m.user_cohorts)
 
@@ -211,24 +244,29 @@ def daily_bridge_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 # Profiles of the loaded tables
 
 def deposit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deposit count, total ETH and time span of the loaded table."""
     return profile.deposit_summary(read_table(spark, source_dir, "bridge_deposits"))
 
 
 def deposit_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and wallets overall and in the first and last 360 days."""
     return profile.deposit_window_counts(read_table(spark, source_dir, "bridge_deposits"))
 
 
 def depositor_wallets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct depositing wallets from the start date on."""
     return profile.depositor_wallets(read_table(spark, source_dir, "bridge_deposits"))
 
 
 def wallet_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (wallet, transaction) pair where a depositor sent or received it."""
     deposits = read_table(spark, source_dir, "bridge_deposits")
     txs = read_table(spark, source_dir, "l2_transactions")
     return profile.wallet_transactions(txs, profile.wallet_list(deposits))
 
 
 def wallet_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wallets listed, wallets with transactions, and pairs found."""
     deposits = read_table(spark, source_dir, "bridge_deposits")
     txs = read_table(spark, source_dir, "l2_transactions")
     wallets = profile.wallet_list(deposits)
@@ -238,24 +276,29 @@ def wallet_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 # Quality
 
 def validate_bridge_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconciliation report of decoded bridge logs against the raw rows."""
     raw = read_table(spark, source_dir, "raw_bridge_logs")
     return quality.validate_logs(raw, decode.decode_bridge_logs(raw))
 
 
 def validate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconciliation report of normalized transactions against the raw rows."""
     raw = read_table(spark, source_dir, "raw_wallet_txns")
     return quality.validate_transactions(raw, decode.normalize_transactions(raw))
 
 
 def accepted_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside their accepted lists, per model column."""
     return quality.accepted_values_check(_models(spark, source_dir).checked_models())
 
 
 def model_key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys per model that must be unique."""
     return quality.model_key_uniqueness_check(_models(spark, source_dir).checked_models())
 
 
 def model_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All column tests and invariants over the models, one row per test."""
     m = _models(spark, source_dir)
     return quality.model_test_report(m.all_models(), m.invariants())
 
@@ -267,6 +310,7 @@ def _bridge_event(spark: SparkSession, source_dir: str) -> tuple[str, str]:
 
 
 def scan_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw logs of the bridge contract and event, over all blocks."""
     logs = read_table(spark, source_dir, "raw_bridge_logs")
     address, topic0 = explorer.dominant_event(logs)
     return explorer.scan_event_logs(logs, address, topic0)
@@ -292,15 +336,18 @@ def land_wallet_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def block_chunk_counts(spark: SparkSession, source_dir: str, from_block: int = 17_000_000,
                        to_block: int = 30_000_000, chunk_size: int = 100_000) -> DataFrame:
+    """Raw logs per block chunk with a running total."""
     return explorer.block_chunk_counts(read_table(spark, source_dir, "raw_bridge_logs"),
                                        from_block, to_block, chunk_size)
 
 
 def block_at_date(spark: SparkSession, source_dir: str, closest: str = "before") -> DataFrame:
+    """Per chain and date, the block nearest midnight UTC on the chosen side (before by default)."""
     return blocks.block_at_date(read_table(spark, source_dir, "chain_blocks"), closest)
 
 
 def read_product_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product timeline seed as typed rows."""
     return timeline.read_product_timeline(read_table(spark, source_dir, "product_timeline"))
 
 
@@ -338,11 +385,13 @@ def merge_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staging and intermediate views and write the four marts."""
     m = _models(spark, source_dir)
     return warehouse.publish_models(m.views(), m.marts(), run_folder(spark, "marts"))
 
 
 def retention_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention matrix computed straight from the raw tables."""
     raw_logs = read_table(spark, source_dir, "raw_bridge_logs")
     raw_txs = read_table(spark, source_dir, "raw_wallet_txns")
     address, topic0 = explorer.dominant_event(raw_logs)
@@ -403,28 +452,34 @@ def streaming_daily_bridge_flows(spark: SparkSession, source_dir: str) -> DataFr
 # Approximate, graph and model jobs
 
 def approx_monthly_active_senders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct senders per month (HyperLogLog)."""
     return approx.approx_monthly_active_senders(_models(spark, source_dir).staged_transactions)
 
 
 def approx_deposit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile deposit per month."""
     return approx.approx_deposit_quantiles(_models(spark, source_dir).staged_deposits)
 
 
 def approx_top_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most used recipients per month with estimated counts."""
     return approx.approx_top_contracts(_models(spark, source_dir).staged_transactions)
 
 
 def approx_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention matrix with sketched active-user counts."""
     m = _models(spark, source_dir)
     return approx.approx_cohort_retention(m.segmented_users, m.wallet_months)
 
 
 def funding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Depositors linked by direct ETH transfers, grouped into clusters."""
     m = _models(spark, source_dir)
     return clusters.funding_clusters(m.staged_transactions, m.user_cohorts)
 
 
 def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn probability per depositor from early-month activity."""
     m = _models(spark, source_dir)
     scores, _ = churn.churn_risk_scores(m.user_dimension_unranked, m.monthly_activity,
                                         m.as_of[:7])
@@ -434,18 +489,22 @@ def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # Further reports
 
 def log_decode_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw log field, values that decoding set to NULL."""
     return decode.log_decode_report(read_table(spark, source_dir, "raw_bridge_logs"))
 
 
 def monthly_bridge_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deposits, depositors, ETH and fees per month and segment."""
     m = _models(spark, source_dir)
     return profile.monthly_bridge_volume(m.staged_deposits, m.segmented_users)
 
 
 def transaction_dedupe_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows, distinct hashes and duplicates removed."""
     return decode.duplicate_rows_removed(read_table(spark, source_dir, "raw_wallet_txns"))
 
 
 def cohort_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """L2 ETH moved per cohort and months since bridging, with the running total."""
     m = _models(spark, source_dir)
     return retention.cohort_value(m.segmented_users, m.monthly_activity)
