@@ -72,3 +72,20 @@ def test_distinct_wallets_from_any_export(spark, sf_dir):
     by_hex = {r.wallet for r in profile.distinct_wallets(export, "2025-06-01").collect()}
     expected = {r.wallet for r in profile.depositor_wallets(deposits, "2025-06-01").collect()}
     assert by_datetime == by_hex == expected
+
+
+def test_decoded_csv_reads_nan_and_utc_times(spark):
+    from bridgescope.sources.tables import TRANSACTION_SCHEMA
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    path = os.path.join(folder, "txs.csv")
+    # Made-up decoded rows as a spreadsheet export would write them.
+    header = ",".join(TRANSACTION_SCHEMA.fieldNames())
+    rows = ["2025-03-01 10:00:00+00:00,12,0xh1,0xa,,1.5,NaN,21000,1,False,True,0x,,",
+            "2025-03-01T11:00:00Z,13,0xh2,0xb,0xc,NaN,0.1,,2,True,,0x12345678,\"f(a, b)\","]
+    with open(path, "w") as fh:
+        fh.write(header + "\n" + "\n".join(rows) + "\n")
+    got = csv_files.read_decoded_csv(spark, path, TRANSACTION_SCHEMA).orderBy("hash").collect()
+    assert [r.datetime.hour for r in got] == [10, 11]
+    assert got[0].gas_price_gwei is None and got[1].value_eth is None
+    assert got[0].to_address is None and got[1].function_name == "f(a, b)"
+    assert got[0].is_error is False and got[1].tx_status is None
