@@ -89,3 +89,11 @@ def test_decoded_csv_reads_nan_and_utc_times(spark):
     assert got[0].gas_price_gwei is None and got[1].value_eth is None
     assert got[0].to_address is None and got[1].function_name == "f(a, b)"
     assert got[0].is_error is False and got[1].tx_status is None
+
+
+def test_distinct_wallets_needs_a_sender_column(spark):
+    import pytest
+    from bridgescope.operators import profile
+    df = spark.createDataFrame([("x",)], "other string")
+    with pytest.raises(ValueError):
+        profile.distinct_wallets(df)
