@@ -7,8 +7,8 @@ pieces cut there; the pieces repeat, and most are found in the cache.
 from __future__ import annotations
 
 import base64
+from array import array
 
-import numpy as np
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 # How a text is split before merging, as the tokenizer files' description states it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 CACHED_LENGTH = 40
 
 
@@ -31,16 +31,16 @@ class _Unsplittable(Exception):
 
 
 class WordEncoder(dict):
-    """Ids of texts as little-endian bytes of ``dtype``, with the words met so far kept."""
+    """Ids of texts as bytes of the array type ``code``, with the words met so far kept."""
 
-    def __init__(self, ranks: dict[bytes, int], dtype: str = "<u2"):
+    def __init__(self, ranks: dict[bytes, int], code: str = "H"):
         super().__init__()
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens={})
-        self.dtype = dtype
+        self.code = code
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.dtype).tobytes()
+        return array(self.code, self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -63,12 +63,12 @@ class WordEncoder(dict):
 _encoders: dict[tuple[int, str], WordEncoder] = {}
 
 
-def encoder(ranks: Broadcast, dtype: str = "<u2") -> WordEncoder:
+def encoder(ranks: Broadcast, code: str = "H") -> WordEncoder:
     """This worker's encoder for broadcast ranks, made once."""
-    key = (id(ranks.value), dtype)
+    key = (id(ranks.value), code)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(ranks.value, dtype)
+        _encoders[key] = WordEncoder(ranks.value, code)
     return _encoders[key]
 
 
