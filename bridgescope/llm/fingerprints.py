@@ -1,7 +1,7 @@
 """Fingerprints of documents as invertible Bloom lookup tables of their passages.
 
-A passage, a line or a sentence of it, is a 64-bit key whose lower bits check the rest.  A table has
-blocks of three rows of cells; each key goes to one block and one cell of each row, where keys are
+A passage is a line of the text; it becomes a 64-bit key whose lower bits check the rest.  A table has
+blocks of four rows of cells; each key goes to one block and one cell of each row, where keys are
 counted and XORed.  Tables of two versions subtract cell by cell, so common passages vanish, and
 peeling cells that hold a single key recovers those that differ.  Where cells are left over, larger
 tables are tried.  All of it is made of DataFrame functions.
@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS, WIDTH = 3, 8
-KEYS_PER_BLOCK = 10
+ROWS, WIDTH = 4, 8
+KEYS_PER_BLOCK = 5
 PEELING_ROUNDS = 6
 # Tables of up to 16 times the first size are tried before keys are compared directly, which
 # about one pair in a million needs.
 GROWTH = (1, 2, 4, 16)
 
 CHECK = (1 << 24) - 1
-SAMPLE_PER_CHUNK = 32
+SAMPLE_PER_CHUNK = 16
 
 
 def _let(value: Column, body) -> Column:
@@ -34,27 +34,25 @@ def _check(key: Column) -> Column:
 
 def passage_keys(text: Column) -> Column:
     """The distinct keys of a text's passages; an empty text has none."""
-    parts = F.filter(F.split(text, r"\n|(?<=[.!?]) "), lambda x: x != "")
+    parts = F.filter(F.split(text, "\n"), lambda x: x != "")
     digests = F.transform(parts, lambda x: F.xxhash64(x).bitwiseAND(F.lit(~CHECK)))
     return F.transform(F.array_distinct(digests), lambda x: x.bitwiseOR(_check(x)))
 
 
-def _cell(key: Column, row: int) -> Column:
-    return F.shiftrightunsigned(key, 24 + 3 * row).bitwiseAND(F.lit(WIDTH - 1)).cast("int")
-
-
-def _empty() -> Column:
-    return F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("keys"))
+def _places(key: Column) -> Column:
+    """The cell of each row that a key goes to, counted over all rows of a block."""
+    return F.array(*[(F.shiftrightunsigned(key, 24 + 3 * row).bitwiseAND(F.lit(WIDTH - 1))
+                      + row * WIDTH).cast("int") for row in range(ROWS)])
 
 
 def lookup_table(keys: Column) -> Column:
     """The cells (number of keys, XOR of keys) of one block, row after row."""
-    def rows(row: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(WIDTH - 1)), lambda cell: F.aggregate(
-            F.filter(keys, lambda k: _cell(k, row) == cell), _empty(),
-            lambda all_, k: F.struct((all_["n"] + 1).alias("n"), all_["keys"].bitwiseXOR(k).alias("keys"))))
-
-    return F.concat(*[rows(row) for row in range(ROWS)])
+    placed = F.transform(keys, lambda k: F.struct(k.alias("key"), _places(k).alias("at")))
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("keys"))
+    return _let(placed, lambda placed: F.transform(
+        F.sequence(F.lit(0), F.lit(ROWS * WIDTH - 1)), lambda cell: F.aggregate(
+            F.filter(placed, lambda k: F.array_contains(k["at"], cell)), empty, lambda all_, k: F.struct(
+                (all_["n"] + 1).alias("n"), all_["keys"].bitwiseXOR(k["key"]).alias("keys")))))
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -67,19 +65,18 @@ def peel(cells: Column) -> Column:
     def step(state: Column, _: Column) -> Column:
         pure = F.array_distinct(F.filter(state["cells"], lambda x: (F.abs(x["n"]) == 1)
                                          & (_check(x["keys"]) == x["keys"].bitwiseAND(F.lit(CHECK)))))
+        pure = F.transform(pure, lambda x: F.struct(x["n"].alias("n"), x["keys"].alias("key"),
+                                                    _places(x["keys"]).alias("at")))
 
         def without(pure: Column) -> Column:
             def remove(cell: Column, at: Column) -> Column:
-                row = F.floor(at / WIDTH)
-                place = lambda k: F.when(row == 0, _cell(k, 0)).when(row == 1, _cell(k, 1)).otherwise(_cell(k, 2))
-                return F.aggregate(pure, cell, lambda c, p: F.when(
-                    place(p["keys"]) == at % WIDTH,
-                    F.struct((c["n"] - p["n"]).alias("n"), c["keys"].bitwiseXOR(p["keys"]).alias("keys"))
-                ).otherwise(c))
+                return F.aggregate(
+                    F.filter(pure, lambda p: F.array_contains(p["at"], at)), cell, lambda c, p: F.struct(
+                        (c["n"] - p["n"]).alias("n"), c["keys"].bitwiseXOR(p["key"]).alias("keys")))
 
             return F.when(F.size(pure) == 0, state).otherwise(F.struct(
                 F.transform(state["cells"], remove).alias("cells"),
-                F.concat(state["found"], F.transform(pure, lambda p: p["keys"])).alias("found")))
+                F.concat(state["found"], F.transform(pure, lambda p: p["key"])).alias("found")))
 
         return _let(pure, without)
 
@@ -94,7 +91,7 @@ def difference(a: Column, b: Column) -> Column:
 
         def within(blocks: Column) -> Column:
             def decode(block: Column) -> Column:
-                own = lambda keys: F.filter(keys, lambda k: F.shiftrightunsigned(k, 33) % blocks == block)
+                own = lambda keys: F.filter(keys, lambda k: F.shiftrightunsigned(k, 36) % blocks == block)
                 cells = subtract(_let(own(a), lookup_table), _let(own(b), lookup_table))
                 return _let(peel(cells), lambda x: F.when(
                     F.forall(x["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0)), F.size(x["found"])))
@@ -130,9 +127,10 @@ def with_previous(rows: DataFrame, id_col: str, value: Column, name: str) -> Dat
     """
     spark = rows.sparkSession
     chunks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    drawn = rows.select(id_col).dropna().orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_PER_CHUNK * chunks)
-    cuts = sorted({r[0] for r in drawn.collect()})[SAMPLE_PER_CHUNK - 1::SAMPLE_PER_CHUNK]
-    largest = rows.agg(F.max(id_col)).first()[0]
+    n, largest = rows.agg(F.count(id_col), F.max(id_col)).first()
+    every = max(n // (SAMPLE_PER_CHUNK * chunks), 1)  # so about as many ids are drawn at any size
+    drawn = rows.select(id_col).filter(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).distinct()
+    cuts = sorted(r[0] for r in drawn.collect())[SAMPLE_PER_CHUNK - 1::SAMPLE_PER_CHUNK]
     kind = rows.schema[id_col].dataType
     width = max(int(len(cuts) ** 0.5), 1)
     groups = [cuts[k:k + width] for k in range(0, len(cuts), width)]
