@@ -24,6 +24,9 @@ MIN_EPOCH = -62135596800
 MAX_EPOCH = 253402300799
 
 
+MAX_EXPONENT = 1_000_000_000
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,7 +38,7 @@ def is_hex_text(c) -> Column:
 
 def hex_digits(c) -> Column:
     """The hex digits after the prefix, leading zeros removed."""
-    return F.regexp_replace(F.substring(_col(c), 3, 1 << 20), "^0+", "")
+    return F.regexp_replace(F.substr(_col(c), F.lit(3)), "^0+", "")
 
 
 def _limbs_to_decimal(digits: Column) -> Column:
@@ -94,6 +97,13 @@ def trim_space(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def _bounded_exponent(text: Column) -> Column:
+    """A decimal exponent as an integer, held within a billion so that sums with lengths fit."""
+    far = F.when(text.startswith("-"), F.lit(-MAX_EXPONENT)).otherwise(F.lit(MAX_EXPONENT))
+    value = F.coalesce(text.try_cast("bigint"), far)
+    return F.greatest(F.least(value, F.lit(MAX_EXPONENT)), F.lit(-MAX_EXPONENT)).cast("int")
+
+
 def parse_integer_text(c) -> Column:
     """Loose numeric text to an exact integer string, truncated toward zero.
 
@@ -113,8 +123,7 @@ def parse_integer_text(c) -> Column:
     frac_part = F.regexp_extract(t, r"^[+-]?\d*(?:\.(\d*))?", 1)
     exp_text = F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1)
     exponent = F.when(exp_text == "", F.lit(0)).otherwise(
-        F.coalesce(exp_text.try_cast("int"),
-                   F.when(exp_text.startswith("-"), F.lit(-1000000)).otherwise(F.lit(1000000))))
+        _bounded_exponent(exp_text))
     mantissa = F.concat(int_part, frac_part)
     leading_zeros = F.length(mantissa) - F.length(F.regexp_replace(mantissa, "^0+", ""))
     point = F.length(int_part) + exponent
@@ -172,9 +181,7 @@ def with_integer_text(df: DataFrame, sources: dict[str, str]) -> DataFrame:
     for o in sources:
         exp_text = F.col(tmp(o, "exp"))
         exponent = F.when(exp_text == "", F.lit(0)).otherwise(
-            F.coalesce(exp_text.try_cast("int"),
-                       F.when(exp_text.startswith("-"), F.lit(-1000000))
-                       .otherwise(F.lit(1000000))))
+            _bounded_exponent(exp_text))
         mantissa = F.concat(F.col(tmp(o, "int")), F.col(tmp(o, "frac")))
         more[tmp(o, "m")] = mantissa
         more[tmp(o, "point")] = F.length(F.col(tmp(o, "int"))) + exponent

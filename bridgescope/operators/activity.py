@@ -45,10 +45,12 @@ def monthly_activity(staged_txs: DataFrame) -> DataFrame:
     agg = (staged_txs
            .select("from_address", "to_address", "value_eth", "block_timestamp", failed,
                    month_text("block_timestamp").alias("activity_month"),
-                   F.to_date("block_timestamp").alias("_day"))
+                   F.call_function("shiftleft", F.lit(1), F.dayofmonth("block_timestamp") - 1)
+                   .alias("_day"))
            .groupBy(F.col("from_address").alias("user_address"), "activity_month")
            .agg(F.count(F.lit(1)).alias("transaction_count"),
-                F.count_distinct("_day").alias("active_days"),
+                # One bit for each day of the month, so the days need no distinct count.
+                F.bit_count(F.bit_or("_day")).cast("bigint").alias("active_days"),
                 F.count_distinct("to_address").alias("unique_contracts_interacted"),
                 F.sum("value_eth").alias("total_eth_transacted"),
                 F.min("block_timestamp").alias("first_tx_of_month"),

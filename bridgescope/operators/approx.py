@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from bridgescope.functions.calendar import month_index, month_text
 
-# HLL relative standard deviation for active senders: 0.5%, so a 2% bound is four sigmas.
-SENDER_RSD = 0.005
+# Datasketches HLL size for active senders: about 0.4% error, so a 2% bound is four sigmas.
+SENDER_LG_K = 16
 # Datasketches HLL size for the retention matrix: lg_k = 14 gives about 0.8% error.
 RETENTION_LG_K = 14
 # percentile_approx accuracy: rank error at most n / 10000.
@@ -28,9 +28,9 @@ QUANTILE_ACCURACY = 10000
 TOP_K_TRACKED = 4096
 
 
-def approx_monthly_active_senders(staged_txs: DataFrame, rsd: float = SENDER_RSD) -> DataFrame:
+def approx_monthly_active_senders(staged_txs: DataFrame, lg_k: int = SENDER_LG_K) -> DataFrame:
     return (staged_txs.groupBy(month_text("block_timestamp").alias("activity_month"))
-            .agg(F.approx_count_distinct("from_address", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("from_address", F.lit(lg_k))).cast("double")
                  .alias("est_active_senders")))
 
 

@@ -34,14 +34,14 @@ def transfer_edges(staged_txs: DataFrame, wallets: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for every node on an edge; label = smallest node of its component."""
     checkpoint_root(edges.sparkSession)
     sym = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
     labels = sym.select(F.col("src").alias("node")).distinct().withColumn(
         "label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = sym.join(labels, sym.src == labels.node).select(
             F.col("dst").alias("node"), F.col("label"))
         hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -56,7 +56,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def funding_clusters(staged_txs: DataFrame, cohorts: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ put their output below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import json
 import os
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from bridgescope.operators import (activity, approx, churn, clusters, cohorts, d
                                    profile, quality, retention)
 from bridgescope.plans import pipeline, warehouse
 from bridgescope.plans.models import Models
-from bridgescope.session import run_folder
+from bridgescope.session import checkpoint_root, run_folder
 from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.sources.tables import (DEPOSIT_SCHEMA, EXPLORER_PAGE_SCHEMA, RAW_LOG_SCHEMA,
                                          RAW_TX_SCHEMA, TRANSACTION_SCHEMA, read_table,
@@ -275,16 +277,33 @@ def wallet_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Quality
 
-def validate_bridge_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconciliation report of decoded bridge logs against the raw rows."""
+def _write_report(spark: SparkSession, folder: str | None, values: dict) -> None:
+    """One JSON line about a job, in the given folder or a fresh one of the shared folder."""
+    line = spark.createDataFrame([(json.dumps(values),)], "report string")
+    line.write.text(folder or run_folder(spark, "report"))
+
+
+def _with_verdict(report: DataFrame, report_dir: str | None) -> DataFrame:
+    """Write down whether a validation passed as a whole, and return its rows."""
+    checkpoint_root(report.sparkSession)
+    report = report.checkpoint()
+    _write_report(report.sparkSession, report_dir, {"passed": quality.passed(report)})
+    return report
+
+
+def validate_bridge_logs(spark: SparkSession, source_dir: str,
+                         report_dir: str | None = None) -> DataFrame:
+    """Reconciliation of decoded bridge logs with the raw rows; the verdict goes to a report."""
     raw = read_table(spark, source_dir, "raw_bridge_logs")
-    return quality.validate_logs(raw, decode.decode_bridge_logs(raw))
+    return _with_verdict(quality.validate_logs(raw, decode.decode_bridge_logs(raw)), report_dir)
 
 
-def validate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconciliation report of normalized transactions against the raw rows."""
+def validate_transactions(spark: SparkSession, source_dir: str,
+                          report_dir: str | None = None) -> DataFrame:
+    """Reconciliation of normalized transactions with the raw rows; the verdict goes to a report."""
     raw = read_table(spark, source_dir, "raw_wallet_txns")
-    return quality.validate_transactions(raw, decode.normalize_transactions(raw))
+    report = quality.validate_transactions(raw, decode.normalize_transactions(raw))
+    return _with_verdict(report, report_dir)
 
 
 def accepted_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,20 +324,21 @@ def model_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Sources: landed pages, raw logs, blocks and the timeline seed
 
-def _bridge_event(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    return explorer.dominant_event(read_table(spark, source_dir, "raw_bridge_logs"))
+# The bridge contract and the signature of its deposit event.
+BRIDGE_CONTRACT = "0xf4e60904d7a74188e88ed47ec2cfdce8cb556357"
+DEPOSIT_EVENT = "0x4692eadec4ebd6d58ad6b9163438c0604a69e7be92ec8d87849f9c4ff51fde4e"
 
 
-def scan_event_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+def scan_event_logs(spark: SparkSession, source_dir: str, address: str = BRIDGE_CONTRACT,
+                    topic0: str = DEPOSIT_EVENT) -> DataFrame:
     """Raw logs of the bridge contract and event, over all blocks."""
     logs = read_table(spark, source_dir, "raw_bridge_logs")
-    address, topic0 = explorer.dominant_event(logs)
     return explorer.scan_event_logs(logs, address, topic0)
 
 
-def land_bridge_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+def land_bridge_logs(spark: SparkSession, source_dir: str, address: str = BRIDGE_CONTRACT,
+                     topic0: str = DEPOSIT_EVENT) -> DataFrame:
     """Write the raw log table of the bridge event from landed pages, and the failed pages."""
-    address, topic0 = _bridge_event(spark, source_dir)
     rows, errors = explorer.land_bridge_logs(read_table(spark, source_dir, "explorer_pages"),
                                              address, topic0)
     out = run_folder(spark, "landed_logs")
@@ -353,19 +373,28 @@ def read_product_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Warehouse loads and publishing
 
-def load_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decode the raw logs and load them into a fresh deposit table, all or nothing."""
+def load_deposits(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Decode the raw logs and load them into a fresh deposit table, all or nothing.
+
+    The report holds the number of rows loaded and each violated constraint with its count.
+    """
     target = run_folder(spark, "bridge_deposits")
     decoded = decode.decode_bridge_logs(read_table(spark, source_dir, "raw_bridge_logs"))
     result = warehouse.load_deposits(decoded, target)
+    _write_report(spark, report_dir, asdict(result))
     return warehouse.loaded_rows(spark, result, target)
 
 
-def load_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Normalize the raw transactions and load them into a fresh table, all or nothing."""
+def load_transactions(spark: SparkSession, source_dir: str,
+                      report_dir: str | None = None) -> DataFrame:
+    """Normalize the raw transactions and load them into a fresh table, all or nothing.
+
+    The report is like that of ``load_deposits``.
+    """
     target = run_folder(spark, "l2_transactions")
     normalized = decode.normalize_transactions(read_table(spark, source_dir, "raw_wallet_txns"))
     result = warehouse.load_transactions(normalized, target)
+    _write_report(spark, report_dir, asdict(result))
     return warehouse.loaded_rows(spark, result, target)
 
 
@@ -375,12 +404,17 @@ def warehouse_table_status(spark: SparkSession, source_dir: str,
     return warehouse.table_status(spark, source_dir, list(names))
 
 
-def merge_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the normalized raw transactions into the transaction table by hash."""
+def merge_transactions(spark: SparkSession, source_dir: str,
+                       report_dir: str | None = None) -> DataFrame:
+    """Upsert the normalized raw transactions into the transaction table by hash.
+
+    The report holds the numbers of rows inserted and replaced.
+    """
     target = run_folder(spark, "l2_transactions_merged")
     current = read_table(spark, source_dir, "l2_transactions")
     updates = decode.normalize_transactions(read_table(spark, source_dir, "raw_wallet_txns"))
-    warehouse.merge_transactions(current, updates, target)
+    _write_report(spark, report_dir,
+                  asdict(warehouse.merge_transactions(current, updates, target)))
     return spark.read.parquet(target)
 
 
@@ -390,11 +424,11 @@ def publish_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.publish_models(m.views(), m.marts(), run_folder(spark, "marts"))
 
 
-def retention_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+def retention_from_raw(spark: SparkSession, source_dir: str, address: str = BRIDGE_CONTRACT,
+                       topic0: str = DEPOSIT_EVENT) -> DataFrame:
     """The retention matrix computed straight from the raw tables."""
     raw_logs = read_table(spark, source_dir, "raw_bridge_logs")
     raw_txs = read_table(spark, source_dir, "raw_wallet_txns")
-    address, topic0 = explorer.dominant_event(raw_logs)
     return pipeline.retention_from_raw(raw_logs, raw_txs, run_folder(spark, "from_raw"),
                                        address, topic0)
 
@@ -478,11 +512,13 @@ def funding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return clusters.funding_clusters(m.staged_transactions, m.user_cohorts)
 
 
-def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churn probability per depositor from early-month activity."""
+def churn_risk_model(spark: SparkSession, source_dir: str,
+                     report_dir: str | None = None) -> DataFrame:
+    """Churn probability per depositor from early-month activity; the report holds the held-out AUC."""
     m = _models(spark, source_dir)
-    scores, _ = churn.churn_risk_scores(m.user_dimension_unranked, m.monthly_activity,
-                                        m.as_of[:7])
+    scores, auc = churn.churn_risk_scores(m.user_dimension_unranked, m.monthly_activity,
+                                          m.as_of[:7])
+    _write_report(spark, report_dir, {"auc": auc})
     return scores
 
 

@@ -13,13 +13,12 @@ import datetime as dt
 import os
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgescope.operators import quality
-from bridgescope.sources.tables import DEPOSIT_SCHEMA, TRANSACTION_SCHEMA
+from bridgescope.sources.tables import DEPOSIT_SCHEMA, TRANSACTION_SCHEMA, read_if_present
 
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 27, tzinfo=dt.timezone.utc)
 
@@ -71,10 +70,9 @@ def read_folder_table(spark: SparkSession, path: str, schema: T.StructType | Non
     """The table stored at ``path``, or None when there is none."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     for candidate in (path, path + ".parquet"):
-        try:
-            return reader.parquet(candidate)
-        except AnalysisException:
-            continue
+        found = read_if_present(reader, candidate)
+        if found is not None:
+            return found
     return None
 
 
@@ -104,7 +102,7 @@ def load_table(df: DataFrame, table_name: str, target: str,
     current = read_folder_table(spark, target, schema)
     if not violations and mode == "append" and current is not None:
         clashes = stamped.select(*contract["key"]).join(
-            current.select(*contract["key"]), contract["key"], "left_semi").limit(1).count()
+            current.select(*contract["key"]), contract["key"], "left_semi").count()
         if clashes:
             violations.append(("key_exists_in_target", ",".join(contract["key"]), int(clashes)))
     before = current.count() if current is not None else 0

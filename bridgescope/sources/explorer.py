@@ -32,8 +32,12 @@ MAX_BLOCK = (1 << 63) - 1
 
 
 def _unwrap(pages: DataFrame, action: str, empty_message: str, schema: T.DataType):
+    # Parsed as a field of an object, the body must be one whole array: a lone object or text after
+    # the array makes it unreadable.
+    body = F.concat(F.lit('{"records":'), F.col("result"), F.lit("}"))
+    parsed = F.from_json(body, T.StructType([T.StructField("records", schema)]))
     chosen = pages.filter(F.col("action") == action).withColumn(
-        "_records", F.from_json(F.col("result"), schema))
+        "_records", F.when(F.col("result").rlike(r"(?s)^\s*\[.*\]\s*$"), parsed["records"]))
     ok = (F.col("status") == "1") & F.col("_records").isNotNull()
     empty = (F.col("status") == "0") & (F.col("message") == empty_message)
     records = chosen.filter(ok)
@@ -62,7 +66,7 @@ def land_wallet_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def block_of(c: str = "blockNumber"):
     """Block number of ``0x`` hex text; NULL when missing, bare or bad."""
     s = F.col(c)
-    digits = F.regexp_replace(F.substring(s, 3, 1 << 20), "^0+", "")
+    digits = F.regexp_replace(F.substr(s, F.lit(3)), "^0+", "")
     value = F.when(F.length(digits) == 0, F.lit("0")).when(
         F.length(digits) <= 16, F.conv(digits, 16, 10))
     return F.when(s.rlike(STRICT_HEX), value.try_cast("bigint"))
@@ -89,22 +93,6 @@ def land_bridge_logs(pages: DataFrame, address: str, topic0: str, from_block: in
     return scan_event_logs(rows, address, topic0, from_block, to_block), errors
 
 
-def dominant_event(logs: DataFrame) -> tuple[str, str]:
-    """The (contract, event signature) pair with the most raw logs, lower-cased.
-
-    Used when a caller does not name the bridge contract.  The grouped
-    table has one row per pair seen, and only its top row reaches the
-    driver.
-    """
-    top = (logs.filter(F.get(F.col("topics"), 0).isNotNull())
-           .groupBy(F.lower("address").alias("a"), F.lower(F.get(F.col("topics"), 0)).alias("t"))
-           .agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), "a", "t").first())
-    if top is None:
-        raise ValueError("no event logs to choose a contract from")
-    return top["a"], top["t"]
-
-
 def block_chunk_counts(logs: DataFrame, from_block: int, to_block: int,
                        chunk_size: int = 100_000) -> DataFrame:
     """Raw logs per fixed-size block chunk, empty chunks included, with a running total.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 # Schemas of the warehouse tables, as stored.
@@ -103,6 +104,17 @@ def table_stream_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parque[t]")
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None if there is none; any other error is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        # A folder without data files has no schema to infer.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, read with its declared schema when it has one.
 

@@ -28,7 +28,7 @@ from bridgescope.functions.calendar import month_text
 from bridgescope.operators import activity, decode, marts, staging
 from bridgescope.session import checkpoint_root, prepare_session
 from bridgescope.sources import explorer
-from bridgescope.sources.tables import RAW_TX_FIELDS
+from bridgescope.sources.tables import RAW_TX_FIELDS, read_if_present
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -60,11 +60,11 @@ def write_version(df: DataFrame, folder: str, batch_id: int, partition_by=None)
 
 def read_versions(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All written versions, or an empty table before the first batch."""
-    try:
-        return spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame(
-            [], T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())]))
+    found = read_if_present(spark.read, folder)
+    if found is not None:
+        return found
+    return spark.createDataFrame(
+        [], T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())]))
 
 
 def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,11 +94,8 @@ class KeyedVersions:
         self.snapshots = os.path.join(base, "snapshots")
 
     def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.parquet(self.snapshots).agg(F.max("batch_id").alias("m")).first()
-        except Exception:
-            return None
-        return None if row is None else row["m"]
+        found = read_if_present(spark.read, self.snapshots)
+        return None if found is None else found.agg(F.max("batch_id").alias("m")).first()["m"]
 
     def current(self, spark: SparkSession) -> DataFrame:
         snap = self._latest_snapshot(spark)

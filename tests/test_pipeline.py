@@ -3,9 +3,8 @@
 import os
 import tempfile
 
-from bridgescope.plans import pipeline, warehouse
+from bridgescope.plans import jobs, pipeline, warehouse
 from bridgescope.plans.models import Models
-from bridgescope.sources import explorer
 from bridgescope.sources.tables import read_table
 from compare import _norm
 
@@ -31,7 +30,7 @@ def test_refresh_from_pages_appends_and_rebuilds(spark, sf_dir):
     for name in ("bridge_deposits", "l2_transactions"):
         read_table(spark, sf_dir, name).write.parquet(os.path.join(folder, name))
     pages = read_table(spark, sf_dir, "explorer_pages")
-    address, topic0 = explorer.dominant_event(read_table(spark, sf_dir, "raw_bridge_logs"))
+    address, topic0 = jobs.BRIDGE_CONTRACT, jobs.DEPOSIT_EVENT
     marts_dir = os.path.join(folder, "marts")
     out = {r.name: r for r in pipeline.refresh_from_pages(spark, pages, folder, marts_dir,
                                                           address, topic0).collect()}

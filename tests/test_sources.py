@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from bridgescope.plans import jobs
 from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.sources.tables import EXPLORER_PAGE_SCHEMA, read_table
 
@@ -59,9 +60,30 @@ def test_land_wallet_pages(spark):
     assert sorted(r.page_id for r in errors.collect()) == [5, 8]
 
 
+def test_only_whole_arrays_are_records(spark):
+    # Made-up bodies: a lone object, text after the array, a second array, and a good one.
+    bodies = ['{"hash":"0xh"}', '[{"hash":"0xh"}] trailing', '[{"hash":"0xh"}] [1]',
+              ' [{"hash":"0xh"}] ']
+    pages = spark.createDataFrame([_page(k, "txlist", "1", "OK", body)
+                                   for k, body in enumerate(bodies)], EXPLORER_PAGE_SCHEMA)
+    rows, errors = explorer.land_wallet_pages(pages)
+    assert [r.page_id for r in rows.collect()] == [3]
+    assert sorted(r.page_id for r in errors.collect()) == [0, 1, 2]
+
+
+def test_a_busier_event_does_not_change_the_scan(spark, sf_dir, tmp_path):
+    logs = read_table(spark, sf_dir, "raw_bridge_logs")
+    before = jobs.scan_event_logs(spark, sf_dir).count()
+    # Made-up logs of another contract, more than the bridge has.
+    other = logs.limit(1).selectExpr("* except (address)", "'0xother' as address",
+                                     "explode(sequence(1, 5000)) as n").drop("n")
+    logs.unionByName(other).write.parquet(str(tmp_path / "raw_bridge_logs.parquet"))
+    assert jobs.scan_event_logs(spark, str(tmp_path)).count() == before > 0
+
+
 def test_scan_event_logs_on_table(spark, sf_dir):
     logs = read_table(spark, sf_dir, "raw_bridge_logs")
-    address, topic0 = explorer.dominant_event(logs)
+    address, topic0 = jobs.BRIDGE_CONTRACT, jobs.DEPOSIT_EVENT
     lo, hi = 20_000_000, 23_000_000
     got = explorer.scan_event_logs(logs, address, topic0, lo, hi).count()
     expected = 0
