@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgescope.llm import words as W
+from bridgescope.llm.tables import in_batches
 
 UNDETERMINED = "und"
 DIMENSIONS = 1 << 13
+SLICE_ROWS = 512  # texts counted at once, 64 kB each
 
 RESULT = "lang_pred string, score double, rejected boolean"
 
@@ -66,7 +68,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
         """(language, cosine, rejected) for successive slices of texts."""
-        for _, _, data, offsets in W.slices(texts):
+        for _, _, data, offsets in W.slices(texts, rows=SLICE_ROWS):
             counts, letters = _counts(data, offsets)
             similar = _vectors(counts, self.idf) @ self.centroids.T
             best = similar.argmax(axis=1)
@@ -108,7 +110,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for _, _, data, offsets in W.slices(batch.column(2)):
+            for _, _, data, offsets in W.slices(batch.column(2), rows=SLICE_ROWS):
                 counts, letters = _counts(data, offsets)
                 cells = [x.astype(np.uint32).tobytes() for x in counts]
                 own = [batch.column(k).slice(row, len(cells)) for k in (0, 1)]
@@ -116,7 +118,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                 yield found.filter(pa.array(letters > 0))
                 row += len(cells)
 
-    sample = (rows.join(marks, ["lang", "mark"]).select("lang", "mark", "text")
+    sample = (in_batches(rows.join(marks, ["lang", "mark"]).select("lang", "mark", "text"))
               .mapInArrow(count, "lang string, mark long, counts binary")
               .dropDuplicates(["lang", "mark"]).toPandas().sort_values(["lang", "mark"]))
     if not len(sample):
@@ -152,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 row += len(names)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, {RESULT}")
+    return in_batches(docs.select(id_col, text_col)).mapInArrow(run, f"`{id_col}` {id_type}, {RESULT}")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -165,4 +167,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
             if rejected:
                 yield batch.filter(pa.array(~np.concatenate(rejected)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_batches(docs).mapInArrow(run, docs.schema)

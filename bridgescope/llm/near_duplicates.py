@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bridgescope.llm import words as W
 from bridgescope.llm.components import (connected_components, local_components, run_starts,
                                         whole_runs)
-from bridgescope.llm.tables import keep
+from bridgescope.llm.tables import in_batches, keep
 
 SLOTS = 128
 ROWS = 4  # slots in a band
@@ -91,7 +91,7 @@ def mark_documents(docs: DataFrame, id_col: str, text_col: str, size: int) -> Da
                     ["id", "n_shingles", "digest", "digest2", "codes", "short"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
+    return in_batches(docs.select(id_col, text_col)).mapInArrow(
         run, f"id {id_type}, n_shingles long, digest long, digest2 long, codes array<long>, "
              "short binary")
 
@@ -195,7 +195,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sized = families.join(families.groupBy("family").agg(F.count("*").alias("n")), "family")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    full_sets = texts.join(sized, "id").select("family", "n", "id", "text").mapInArrow(
+    texts = in_batches(texts.join(sized, "id").select("family", "n", "id", "text"))
+    full_sets = texts.mapInArrow(
         sets, f"family {id_type}, n long, id {id_type}, shingles binary")
     links = _in_blocks(full_sets, "family").mapInArrow(_confirmed(percent), f"a {id_type}, b {id_type}")
     groups = connected_components(links).withColumnRenamed("id", "first_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bridgescope.llm import tokens as T
 from bridgescope.llm.components import run_starts, whole_runs
-from bridgescope.llm.tables import keep
+from bridgescope.llm.tables import in_batches, keep
 
 WINDOW = 2048
 END_OF_TEXT = 1
@@ -51,7 +51,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                  pa.array(tails)], ["id", "doc_tokens", "full", "tail"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
+    return in_batches(docs.select(id_col, text_col)).mapInArrow(
         run, f"id {id_type}, doc_tokens long, full array<long>, tail binary")
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bridgescope.llm import words as W
+from bridgescope.llm.tables import in_batches
 
 # Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -147,7 +148,7 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 row += n
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, {schema}")
+    return in_batches(docs.select(id_col, text_col)).mapInArrow(run, f"`{id_col}` {id_type}, {schema}")
 
 
 def keep_clean(docs: DataFrame, text_col: str = "text", max_symbols: float = 0.5,
@@ -166,4 +167,4 @@ def keep_clean(docs: DataFrame, text_col: str = "text", max_symbols: float = 0.5
                 yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(kept))
                 row += n
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_batches(docs).mapInArrow(run, docs.schema)

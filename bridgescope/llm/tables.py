@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from bridgescope.session import checkpoint_root
 from bridgescope.sources.tables import read_table
 
-__all__ = ["keep", "read_table", "tokenizer_folder"]
+__all__ = ["in_batches", "keep", "read_table", "tokenizer_folder"]
+
+BATCH_BYTES = 4 << 20
+
+
+def in_batches(texts: DataFrame) -> DataFrame:
+    """The same table, which Python then gets in Arrow batches of a bounded size, however long its texts are.
+
+    Spark's own bound is 64 MB, of which an executor holds several copies for each task.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return texts
 
 
 def keep(df: DataFrame) -> DataFrame:

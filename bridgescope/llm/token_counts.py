@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bridgescope.llm import tokens as T
+from bridgescope.llm.tables import in_batches
 
 LEAF_WORDS = 32
 _CUT = re.compile(r" (?=\S)")
@@ -126,5 +127,5 @@ def count_edited(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_col, *names])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
+    return in_batches(docs.select(id_col, text_col)).mapInArrow(
         run, f"`{id_col}` {id_type}, " + ", ".join(f"{x} long" for x in names))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1 << 16
 
 # An odd 64-bit base for polynomial hashes, and its inverse modulo 2^64.
@@ -48,7 +48,8 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES,
+           rows: int = SLICE_ROWS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, UTF-8 bytes, offsets of the rows in them); a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -59,7 +60,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int,
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
-        end = min(max(end, row + 1), row + SLICE_ROWS, len(texts))
+        end = min(max(end, row + 1), row + rows, len(texts))
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
