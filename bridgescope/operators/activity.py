@@ -35,29 +35,40 @@ def activity_level(count_col: str = "transaction_count"):
     return expr.otherwise(F.lit(BOTTOM_LEVEL))
 
 
+def recipient_months(staged_txs: DataFrame) -> DataFrame:
+    """Per sender, calendar month and recipient: counts, days as bits, ETH and span."""
+    failed = F.col("if_transaction_failed")
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("block_timestamp") - 1)
+    return staged_txs.groupBy(F.col("from_address").alias("user_address"),
+                              month_text("block_timestamp").alias("activity_month"),
+                              "to_address").agg(
+        F.count(F.lit(1)).alias("transactions"), F.bit_or(day).alias("days"),
+        F.sum("value_eth").cast("decimal(38,18)").alias("eth"),
+        F.min("block_timestamp").alias("first_tx"), F.max("block_timestamp").alias("last_tx"),
+        F.count_if(failed == F.lit(False)).alias("successful"),
+        F.count_if(failed == F.lit(True)).alias("failed"))
+
+
+def monthly_activity_of_recipients(months: DataFrame) -> DataFrame:
+    """Roll (sender, month, recipient) rows up to senders and months."""
+    return months.groupBy("user_address", "activity_month").agg(
+        F.sum("transactions").alias("transaction_count"),
+        F.bit_count(F.bit_or("days")).cast("bigint").alias("active_days"),
+        F.count("to_address").alias("unique_contracts_interacted"),
+        F.sum("eth").alias("total_eth_transacted"),
+        F.min("first_tx").alias("first_tx_of_month"), F.max("last_tx").alias("last_tx_of_month"),
+        F.sum("successful").alias("successful_tx_count"),
+        F.sum("failed").alias("failed_tx_count")).withColumn("activity_level", activity_level())
+
+
 def monthly_activity(staged_txs: DataFrame) -> DataFrame:
     """Per sender and calendar month: counts, distinct days and recipients, ETH, span.
 
-    Failed transactions still count as activity and volume; a NULL failure
-    flag counts as neither success nor failure.
+    Failed transactions still count as activity and volume; a NULL failure flag counts as
+    neither success nor failure.  Transactions are first reduced to a row per recipient, so
+    distinct recipients are a count of rows and no row is multiplied.
     """
-    failed = F.col("if_transaction_failed")
-    agg = (staged_txs
-           .select("from_address", "to_address", "value_eth", "block_timestamp", failed,
-                   month_text("block_timestamp").alias("activity_month"),
-                   F.call_function("shiftleft", F.lit(1), F.dayofmonth("block_timestamp") - 1)
-                   .alias("_day"))
-           .groupBy(F.col("from_address").alias("user_address"), "activity_month")
-           .agg(F.count(F.lit(1)).alias("transaction_count"),
-                # One bit for each day of the month, so the days need no distinct count.
-                F.bit_count(F.bit_or("_day")).cast("bigint").alias("active_days"),
-                F.count_distinct("to_address").alias("unique_contracts_interacted"),
-                F.sum("value_eth").alias("total_eth_transacted"),
-                F.min("block_timestamp").alias("first_tx_of_month"),
-                F.max("block_timestamp").alias("last_tx_of_month"),
-                F.count_if(failed == F.lit(False)).alias("successful_tx_count"),
-                F.count_if(failed == F.lit(True)).alias("failed_tx_count")))
-    return agg.withColumn("activity_level", activity_level())
+    return monthly_activity_of_recipients(recipient_months(staged_txs))
 
 
 def lifetime_activity(monthly: DataFrame) -> DataFrame:

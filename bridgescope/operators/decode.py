@@ -131,13 +131,13 @@ def dedupe_by_key(raw: DataFrame, key: str, order_columns: list[str]) -> DataFra
     return kept.select(*[F.col(f"_first.{c}").alias(c) for c in order_columns])
 
 
-def normalize_fields(raw: DataFrame) -> DataFrame:
-    """Typed transaction columns from raw text, one row per input row."""
+def normalize_fields(raw: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Typed transaction columns from raw text, one row per input row, and the columns ``also`` as they are."""
     numbers = {"_n_block": "blockNumber", "_n_value": "value", "_n_price": "gasPrice",
                "_n_nonce": "nonce", "_n_gas": "gasUsed", "_n_error": "isError",
                "_n_status": "txreceipt_status"}
     parsed = with_integer_text(
-        raw.select("timeStamp", "hash", "from", "to", "methodId", "functionName",
+        raw.select("timeStamp", "hash", "from", "to", "methodId", "functionName", *also,
                    *sorted(set(numbers.values()))), numbers)
     to_lower = F.lower(F.col("to"))
     fn = F.col("functionName")
@@ -157,6 +157,7 @@ def normalize_fields(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("_n_status") != "0", F.lit(True)).alias("tx_status"),
         F.col("methodId").alias("method_id"),
         F.when(fn != "", fn).alias("function_name"),
+        *also,
     )
 
 

@@ -137,22 +137,29 @@ def unclassified_signatures(classified: DataFrame) -> DataFrame:
                  F.max("block_timestamp").alias("last_seen")))
 
 
+def wallet_days(staged_deposits: DataFrame) -> DataFrame:
+    """Per UTC day and wallet: deposits and ETH."""
+    return staged_deposits.groupBy(F.to_date("block_timestamp").alias("date"), "from_address").agg(
+        F.count(F.lit(1)).alias("deposits"), F.sum("value_eth").cast("decimal(38,18)").alias("eth"))
+
+
+def flows_of_wallet_days(days: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Roll (day, wallet) rows up to days, given the first day of each wallet."""
+    first = first_days.select(F.col("user_address").alias("from_address"), "first_bridge_date")
+    return days.join(first, "from_address", "left").groupBy("date").agg(
+        F.sum("deposits").alias("deposits"),
+        F.count(F.lit(1)).alias("depositors"),
+        F.count_if(F.col("first_bridge_date") == F.col("date")).alias("new_depositors"),
+        F.sum("eth").alias("eth_bridged"))
+
+
 def daily_bridge_flows(staged_deposits: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Per UTC day of the window: deposits, depositors, first-time depositors, ETH.
 
     Deposits are reduced to one row per (day, wallet) before the join with
     the cohorts, so distinct depositors become a count of rows.
     """
-    per_wallet_day = staged_deposits.groupBy(
-        F.to_date("block_timestamp").alias("date"), "from_address").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("value_eth").alias("_eth"))
-    first = cohorts.select(F.col("user_address").alias("from_address"), "first_bridge_date")
-    joined = per_wallet_day.join(first, "from_address", "left")
-    return joined.groupBy("date").agg(
-        F.sum("_n").alias("deposits"),
-        F.count(F.lit(1)).alias("depositors"),
-        F.count_if(F.col("first_bridge_date") == F.col("date")).alias("new_depositors"),
-        F.sum("_eth").alias("eth_bridged"))
+    return flows_of_wallet_days(wallet_days(staged_deposits), cohorts)
 
 
 ACTIVITY_BUCKETS_SQL = f"""

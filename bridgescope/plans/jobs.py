@@ -455,10 +455,13 @@ def ingest_pages_incrementally(spark: SparkSession, source_dir: str) -> DataFram
     return rows
 
 
-def streaming_transaction_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_transaction_dedupe(spark: SparkSession, source_dir: str,
+                                 report_dir: str | None = None) -> DataFrame:
+    """One normalized row per hash; the report holds the number of duplicates removed."""
     out, ckpt = _stream_dirs(spark, "stream_dedupe")
     incremental.dedupe_transactions_stream(
         spark, table_stream_path(source_dir, "raw_wallet_txns"), RAW_TX_SCHEMA, out, ckpt)
+    _write_report(spark, report_dir, incremental.removed_duplicates(spark, out).first().asDict())
     return incremental.deduped_transactions(spark, out)
 
 

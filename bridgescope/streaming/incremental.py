@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from bridgescope.functions.calendar import month_text
 from bridgescope.operators import activity, decode, marts, staging
-from bridgescope.session import checkpoint_root, prepare_session
+from bridgescope.session import prepare_session
 from bridgescope.sources import explorer
 from bridgescope.sources.tables import RAW_TX_FIELDS, read_if_present
 
@@ -50,12 +50,9 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def write_version(df: DataFrame, folder: str, batch_id: int, partition_by=None) -> None:
+def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows into ``folder/batch_id=<n>``, replacing a replay."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(folder, f"batch_id={int(batch_id)}"))
+    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={int(batch_id)}"))
 
 
 def read_versions(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -93,13 +90,17 @@ class KeyedVersions:
         self.versions = os.path.join(base, "versions")
         self.snapshots = os.path.join(base, "snapshots")
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+    def _latest_snapshot(self, spark: SparkSession, versions: DataFrame) -> int | None:
+        """The newest snapshot older than the newest version: that batch ended, so it is whole."""
         found = read_if_present(spark.read, self.snapshots)
-        return None if found is None else found.agg(F.max("batch_id").alias("m")).first()["m"]
+        newest = versions.agg(F.max("batch_id").alias("m")).first()["m"]
+        if found is None or newest is None:
+            return None
+        return found.filter(F.col("batch_id") < newest).agg(F.max("batch_id").alias("m")).first()["m"]
 
     def current(self, spark: SparkSession) -> DataFrame:
-        snap = self._latest_snapshot(spark)
         recent = read_versions(spark, self.versions, self.schema)
+        snap = self._latest_snapshot(spark, recent)
         if snap is None:
             return latest_versions(recent, self.keys)
         base = spark.read.parquet(self.snapshots).filter(F.col("batch_id") == snap)
@@ -132,11 +133,13 @@ def ingest_wallet_pages_stream(spark: SparkSession, source: str, schema: T.Struc
                                available_now: bool = True):
     """Unwrap landed transaction pages into raw rows and failed-page reports.
 
-    Each micro-batch writes ``raw/batch_id=<n>`` and ``errors/batch_id=<n>``;
-    a page id is read once per batch it lands in, and a replayed batch
-    overwrites its own folders.
+    Each micro-batch writes ``raw/batch_id=<n>`` and ``errors/batch_id=<n>``, and a
+    replayed batch overwrites its own folders.  The checkpoint keeps the page ids seen, so
+    a page landed again adds nothing; pages without an id are told apart by their content.
     """
     pages = read_stream(spark, source, schema, max_files_per_trigger)
+    content = F.when(F.col("page_id").isNull(), F.xxhash64(*schema.fieldNames()))
+    pages = pages.withColumn("_content", content).dropDuplicates(["page_id", "_content"]).drop("_content")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows, errors = explorer.land_wallet_pages(batch)
@@ -174,13 +177,14 @@ def dedupe_transactions_stream(spark: SparkSession, source: str, schema: T.Struc
     """
     raw = read_stream(spark, source, schema, max_files_per_trigger)
     cols = [c for c in schema.fieldNames()]
-    best = raw.groupBy("hash").agg(F.min(F.struct(*cols)).alias("_first"))
+    best = raw.groupBy("hash").agg(F.min(F.struct(*cols)).alias("_first"),
+                                   F.count(F.lit(1)).alias("copies"))
 
     table = _dedupe_table(out_dir, snapshot_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
-        table.write(decode.normalize_fields(rows), batch_id)
+        rows = batch.select(*[F.col(f"_first.{c}").alias(c) for c in cols], "copies")
+        table.write(decode.normalize_fields(rows, also=("copies",)), batch_id)
 
     writer = (best.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -189,7 +193,8 @@ def dedupe_transactions_stream(spark: SparkSession, source: str, schema: T.Struc
 
 def _dedupe_table(out_dir: str, snapshot_every: int = 20) -> KeyedVersions:
     from bridgescope.sources.tables import TRANSACTION_SCHEMA
-    schema = T.StructType([f for f in TRANSACTION_SCHEMA.fields if f.name != "loaded_at"])
+    schema = T.StructType([f for f in TRANSACTION_SCHEMA.fields if f.name != "loaded_at"]
+                          + [T.StructField("copies", T.LongType())])
     return KeyedVersions(out_dir, ["hash"], schema, snapshot_every)
 
 
@@ -197,6 +202,14 @@ def deduped_transactions(spark: SparkSession, out_dir: str) -> DataFrame:
     return _dedupe_table(out_dir).current(spark).select(*decode.NORMALIZED_TX_COLUMNS)
 
 
+def removed_duplicates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row: the raw rows read so far, their distinct hashes and the duplicates removed."""
+    total = F.coalesce(F.sum("copies"), F.lit(0))
+    return _dedupe_table(out_dir).current(spark).agg(
+        total.alias("raw_rows"), F.count(F.lit(1)).alias("distinct_hashes"),
+        (total - F.count(F.lit(1))).alias("duplicates_removed"))
+
+
 def user_cohorts_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
                         checkpoint: str, start: str = staging.WINDOW_START,
                         end: str = staging.WINDOW_END,
@@ -244,70 +257,55 @@ def current_cohorts(spark: SparkSession, out_dir: str) -> DataFrame:
     return table.current(spark).select(*COHORT_SCHEMA.fieldNames())
 
 
-MONTHLY_SCHEMA = T.StructType([
+RECIPIENT_MONTH_SCHEMA = T.StructType([
     T.StructField("user_address", T.StringType()),
     T.StructField("activity_month", T.StringType()),
-    T.StructField("transaction_count", T.LongType()),
-    T.StructField("active_days", T.LongType()),
-    T.StructField("unique_contracts_interacted", T.LongType()),
-    T.StructField("total_eth_transacted", T.DecimalType(38, 18)),
-    T.StructField("first_tx_of_month", T.TimestampType()),
-    T.StructField("last_tx_of_month", T.TimestampType()),
-    T.StructField("successful_tx_count", T.LongType()),
-    T.StructField("failed_tx_count", T.LongType()),
-    T.StructField("activity_level", T.StringType()),
+    T.StructField("to_address", T.StringType()),
+    T.StructField("transactions", T.LongType()),
+    T.StructField("days", T.IntegerType()),
+    T.StructField("eth", T.DecimalType(38, 18)),
+    T.StructField("first_tx", T.TimestampType()),
+    T.StructField("last_tx", T.TimestampType()),
+    T.StructField("successful", T.LongType()),
+    T.StructField("failed", T.LongType()),
 ])
 
-FLOW_SCHEMA = T.StructType([
+WALLET_DAY_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
+    T.StructField("from_address", T.StringType()),
     T.StructField("deposits", T.LongType()),
-    T.StructField("depositors", T.LongType()),
-    T.StructField("new_depositors", T.LongType()),
-    T.StructField("eth_bridged", T.DecimalType(38, 18)),
+    T.StructField("eth", T.DecimalType(38, 18)),
 ])
 
-FIRST_DAY_SCHEMA = T.StructType([T.StructField("from_address", T.StringType()),
-                                 T.StructField("first_bridge_date", T.DateType())])
-
 
-def _monthly_table(out_dir: str, snapshot_every: int = 20) -> KeyedVersions:
-    return KeyedVersions(out_dir, ["user_address", "activity_month"], MONTHLY_SCHEMA,
-                         snapshot_every)
+def _recipient_months(out_dir: str, snapshot_every: int = 20) -> KeyedVersions:
+    return KeyedVersions(out_dir, ["user_address", "activity_month", "to_address"],
+                         RECIPIENT_MONTH_SCHEMA, snapshot_every)
 
 
 def monthly_activity_stream(spark: SparkSession, source: str, schema: T.StructType,
                             out_dir: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True, snapshot_every: int = 20):
-    """Maintain per-sender monthly activity as transactions arrive, late ones included.
+    """Maintain monthly activity as transactions arrive, late ones included.
 
-    Each micro-batch appends its staged rows to a history table partitioned
-    by month, then recomputes exactly the (sender, month) pairs it touched
-    from that history.  The semi-join on the touched pairs lets Spark prune
-    the history to the touched months, and distinct counts stay exact.
+    The state store keeps one row per (sender, month, recipient), so distinct recipients are
+    a count of rows when :func:`current_monthly_activity` rolls them up.
     """
-    txs = read_stream(spark, source, schema, max_files_per_trigger)
-    history_dir = os.path.join(out_dir, "history")
-    table = _monthly_table(out_dir, snapshot_every)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_transactions(batch).withColumn(
-            "activity_month", month_text("block_timestamp"))
-        write_version(staged, history_dir, batch_id, partition_by=["activity_month"])
-        touched = staged.select(F.col("from_address").alias("user_address"),
-                                "activity_month").distinct()
-        history = spark.read.parquet(history_dir).drop("batch_id")
-        relevant = history.join(
-            touched.withColumnRenamed("user_address", "from_address"),
-            ["from_address", "activity_month"], "left_semi").drop("activity_month")
-        table.write(activity.monthly_activity(relevant), batch_id)
-
-    writer = txs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    txs = staging.stage_transactions(read_stream(spark, source, schema, max_files_per_trigger))
+    state = activity.recipient_months(txs)
+    table = _recipient_months(out_dir, snapshot_every)
+    writer = (state.writeStream.outputMode("update").foreachBatch(table.write)
+              .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def current_monthly_activity(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _monthly_table(out_dir).current(spark).select(*MONTHLY_SCHEMA.fieldNames())
+    return activity.monthly_activity_of_recipients(_recipient_months(out_dir).current(spark))
+
+
+def _wallet_days(out_dir: str, snapshot_every: int = 20) -> KeyedVersions:
+    return KeyedVersions(out_dir, ["date", "from_address"], WALLET_DAY_SCHEMA, snapshot_every)
 
 
 def daily_flows_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
@@ -317,48 +315,22 @@ def daily_flows_stream(spark: SparkSession, source: str, schema: T.StructType, o
                        snapshot_every: int = 20):
     """Maintain daily bridge inflow as deposits arrive, late ones included.
 
-    Per micro-batch: append staged deposits to a history partitioned by
-    day; move each touched wallet's first day to the earlier of its old
-    first day and its first day in the batch; then recompute the days the
-    batch touched, plus the old first days that lost a new depositor.
+    The state store keeps one row per (day, wallet).  First days follow from these rows when
+    :func:`current_daily_flows` reads them, so no batch depends on what an earlier one wrote.
     """
-    checkpoint_root(spark)
-    deposits = read_stream(spark, source, schema, max_files_per_trigger)
-    history_dir = os.path.join(out_dir, "history")
-    firsts = KeyedVersions(os.path.join(out_dir, "first_days"), ["from_address"],
-                           FIRST_DAY_SCHEMA, snapshot_every)
-    flows = KeyedVersions(out_dir, ["date"], FLOW_SCHEMA, snapshot_every)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_deposits(batch, start, end).withColumn(
-            "date", F.to_date("block_timestamp"))
-        write_version(staged, history_dir, batch_id, partition_by=["date"])
-        batch_first = staged.groupBy("from_address").agg(F.min("date").alias("_new"))
-        # Materialized before the write below: evaluated later, the lookup of
-        # known first days would already see this batch's own update.
-        moved = batch_first.join(firsts.current(spark), "from_address", "left").select(
-            "from_address", F.col("first_bridge_date").alias("_old"),
-            F.least(F.col("_new"), F.coalesce("first_bridge_date", F.col("_new")))
-            .alias("first_bridge_date")).checkpoint()
-        firsts.write(moved.select("from_address", "first_bridge_date"), batch_id)
-        affected = (staged.select("date")
-                    .unionByName(moved.filter(F.col("_old") > F.col("first_bridge_date"))
-                                 .select(F.col("_old").alias("date")))
-                    .distinct())
-        history = spark.read.parquet(history_dir).drop("batch_id")
-        days = history.join(affected, "date", "left_semi").drop("date")
-        first_days = firsts.current(spark).select(
-            F.col("from_address").alias("user_address"), "first_bridge_date")
-        flows.write(marts.daily_bridge_flows(days, first_days), batch_id)
-
-    writer = deposits.writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint)
+    deposits = staging.stage_deposits(
+        read_stream(spark, source, schema, max_files_per_trigger), start, end)
+    table = _wallet_days(out_dir, snapshot_every)
+    writer = (marts.wallet_days(deposits).writeStream.outputMode("update").foreachBatch(table.write)
+              .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def current_daily_flows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return KeyedVersions(out_dir, ["date"], FLOW_SCHEMA).current(spark).select(
-        *FLOW_SCHEMA.fieldNames())
+    days = _wallet_days(out_dir).current(spark)
+    first = days.groupBy(F.col("from_address").alias("user_address")).agg(
+        F.min("date").alias("first_bridge_date"))
+    return marts.flows_of_wallet_days(days, first)
 
 
 def _final_state_statements() -> dict[str, str]:

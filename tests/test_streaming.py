@@ -72,6 +72,54 @@ def test_ingest_pages_stream(spark, sf_dir):
     assert _rows(errors) == _rows(exp_errors)
 
 
+def test_a_page_landed_again_adds_nothing(spark, sf_dir):
+    landing = Landing(os.path.join(sf_dir, "explorer_pages.parquet"), 3)
+    landing.parts.append(landing.parts[0])
+    _run_in_two_goes(landing, lambda l: incremental.ingest_wallet_pages_stream(
+        spark, l.landing, EXPLORER_PAGE_SCHEMA, l.out, l.checkpoint, max_files_per_trigger=1))
+    rows, _ = incremental.ingested_pages(spark, landing.out)
+    expected, _ = explorer.land_wallet_pages(read_table(spark, sf_dir, "explorer_pages"))
+    assert _rows(rows) == _rows(expected)
+
+
+STOPPED = {
+    "daily flows": ("bridge_deposits", DEPOSIT_SCHEMA, incremental.daily_flows_stream,
+                    incremental.current_daily_flows,
+                    lambda t: marts.daily_bridge_flows(
+                        staging.stage_deposits(t), cohorts.user_cohorts(staging.stage_deposits(t)))),
+    "monthly activity": ("l2_transactions", TRANSACTION_SCHEMA, incremental.monthly_activity_stream,
+                         incremental.current_monthly_activity,
+                         lambda t: activity.monthly_activity(staging.stage_transactions(t))),
+    "dedupe": ("raw_wallet_txns", RAW_TX_SCHEMA, incremental.dedupe_transactions_stream,
+               incremental.deduped_transactions, decode.normalize_transactions),
+}
+
+
+@pytest.mark.parametrize("name", STOPPED)
+def test_streams_survive_a_stop_after_any_write(spark, sf_dir, monkeypatch, name):
+    table, schema, start, read, batch_job = STOPPED[name]
+    landing = Landing(os.path.join(sf_dir, f"{table}.parquet"), 3, reverse=True)
+    landing.land(3)
+    write, written = incremental.write_version, set()
+
+    def write_then_stop(df, folder, batch_id):
+        write(df, folder, batch_id)
+        if (folder, batch_id) not in written:
+            written.add((folder, batch_id))
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, "write_version", write_then_stop)
+    for stops in range(30):
+        try:
+            start(spark, landing.landing, schema, landing.out, landing.checkpoint,
+                  max_files_per_trigger=1, snapshot_every=2)
+            break
+        except Exception as error:
+            assert "stopped" in str(error)
+    assert stops == len(written) >= 4
+    assert _rows(read(spark, landing.out)) == _rows(batch_job(read_table(spark, sf_dir, table)))
+
+
 def test_dedupe_stream_keeps_the_ordered_first_copy(spark, sf_dir):
     landing = Landing(os.path.join(sf_dir, "raw_wallet_txns.parquet"), 6, reverse=True)
     _run_in_two_goes(landing, lambda l: incremental.dedupe_transactions_stream(
@@ -79,6 +127,9 @@ def test_dedupe_stream_keeps_the_ordered_first_copy(spark, sf_dir):
         snapshot_every=2))
     expected = decode.normalize_transactions(read_table(spark, sf_dir, "raw_wallet_txns"))
     assert _rows(incremental.deduped_transactions(spark, landing.out)) == _rows(expected)
+    removed = incremental.removed_duplicates(spark, landing.out)
+    assert removed.first()["raw_rows"] == landing.table.num_rows
+    assert removed.first()["distinct_hashes"] == expected.count()
 
 
 def test_user_cohorts_stream_moves_cohorts_back(spark, sf_dir):
