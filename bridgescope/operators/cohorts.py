@@ -120,9 +120,15 @@ def user_segments(cohorts: DataFrame, whale_threshold=WHALE_THRESHOLD) -> DataFr
                          "user_tier", "volume_rank_in_cohort")
 
 
-def top_wallets_per_cohort(segments: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest-volume wallets of each cohort month."""
-    return segments.filter(F.col("volume_rank_in_cohort") <= k).select(
+def top_wallets_per_cohort(segmented: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest-volume wallets of each cohort month; ties go to the lower address.
+
+    Spark keeps ``k`` wallets of each cohort in a task before it shuffles, so no rank of all is needed.
+    """
+    order = Window.partitionBy("cohort_month").orderBy(
+        F.col("total_bridged_eth").desc_nulls_last(), "user_address")
+    ranked = segmented.withColumn("volume_rank_in_cohort", F.row_number().over(order))
+    return ranked.filter(F.col("volume_rank_in_cohort") <= k).select(
         "cohort_month", "volume_rank_in_cohort", "user_address", "total_bridged_eth",
         "user_segment")
 

@@ -120,7 +120,7 @@ def retention_rate_range_check(spark: SparkSession, source_dir: str) -> DataFram
 
 def top_wallets_per_cohort(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k wallets that bridged the most ETH in each cohort month."""
-    return cohorts.top_wallets_per_cohort(_models(spark, source_dir).user_segments, k)
+    return cohorts.top_wallets_per_cohort(_models(spark, source_dir).segmented_users, k)
 
 
 def segment_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
