@@ -1,8 +1,8 @@
 """Fingerprints of documents as invertible Bloom lookup tables of their passages.
 
-A passage is a line of the text; it becomes a 64-bit key whose lower bits check the rest.  A table has
-blocks of four rows of cells; each key goes to one block and one cell of each row, where keys are
-counted and XORed.  Tables of two versions subtract cell by cell, so common passages vanish, and
+A passage is a line of the text, or a part of a long line; it becomes a 64-bit key whose lower bits
+check the rest.  A table has blocks of four rows of cells; each key goes to one block and one cell of
+each row, where keys are counted and XORed.  Tables of two versions subtract cell by cell, so common passages vanish, and
 peeling cells that hold a single key recovers those that differ.  Where cells are left over, larger
 tables are tried.  All of it is made of DataFrame functions.
 """
@@ -19,6 +19,10 @@ PEELING_ROUNDS = 6
 # about one pair in a million needs.
 GROWTH = (1, 2, 4, 16)
 
+# A line is cut after the first sentence that ends beyond so many characters, so a text that is a
+# single long line still shares passages with its edited version.
+PASSAGE = r"[^\n]{100}[^\n.!?]*+[.!?]*+|[^\n]++"
+
 CHECK = (1 << 24) - 1
 SAMPLE_PER_CHUNK = 16
 
@@ -34,7 +38,7 @@ def _check(key: Column) -> Column:
 
 def passage_keys(text: Column) -> Column:
     """The distinct keys of a text's passages; an empty text has none."""
-    parts = F.filter(F.split(text, "\n"), lambda x: x != "")
+    parts = F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0))
     digests = F.transform(parts, lambda x: F.xxhash64(x).bitwiseAND(F.lit(~CHECK)))
     return F.transform(F.array_distinct(digests), lambda x: x.bitwiseOR(_check(x)))
 
