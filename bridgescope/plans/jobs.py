@@ -14,11 +14,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, marts,
-                                   profile, quality, retention)
+                                   journeys, profile, quality, retention)
 from bridgescope.plans import pipeline, warehouse
 from bridgescope.plans.models import Models
 from bridgescope.session import checkpoint_root, run_folder
-from bridgescope.sources import blocks, explorer, timeline
+from bridgescope.sources import blocks, csv_files, explorer, timeline
 from bridgescope.sources.tables import (DEPOSIT_SCHEMA, EXPLORER_PAGE_SCHEMA, RAW_LOG_SCHEMA,
                                          RAW_TX_SCHEMA, TRANSACTION_SCHEMA, read_table,
                                          table_stream_path)
@@ -547,3 +547,33 @@ def cohort_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """L2 ETH moved per cohort and months since bridging, with the running total."""
     m = _models(spark, source_dir)
     return retention.cohort_value(m.segmented_users, m.monthly_activity)
+
+
+def bridge_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Depositors who bridged back to L1, how soon, and the ETH they took back."""
+    m = _models(spark, source_dir)
+    return journeys.bridge_round_trips(m.user_cohorts, m.staged_transactions)
+
+
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Depositors per cohort by volume tier in their first and latest deposit month."""
+    return journeys.segment_migration(_models(spark, source_dir).staged_deposits)
+
+
+# Exchange by CSV files
+
+def decode_logs_through_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode raw logs that arrive as CSV files, and hand on the decoded rows as CSV files."""
+    out = run_folder(spark, "csv_logs")
+    raw_dir, decoded_dir = os.path.join(out, "raw"), os.path.join(out, "decoded")
+    csv_files.write_csv(read_table(spark, source_dir, "raw_bridge_logs"), raw_dir)
+    decoded = decode.decode_bridge_logs(csv_files.read_raw_log_csv(spark, raw_dir))
+    csv_files.write_csv(decoded, decoded_dir)
+    return csv_files.read_decoded_csv(spark, decoded_dir, decoded.schema)
+
+
+def transactions_csv_exchange(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the transaction table as CSV files and load them back with the table's types."""
+    out = run_folder(spark, "csv_transactions")
+    csv_files.write_csv(read_table(spark, source_dir, "l2_transactions"), out)
+    return csv_files.read_decoded_csv(spark, out, TRANSACTION_SCHEMA)

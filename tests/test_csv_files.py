@@ -1,13 +1,18 @@
 """CSV exports round-trip exactly, quotes and list literals included."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from bridgescope.operators import decode
+from bridgescope.plans import jobs
 from bridgescope.sources import csv_files
-from bridgescope.sources.tables import DEPOSIT_SCHEMA, RAW_TX_FIELDS, read_table
+from bridgescope.sources.tables import DEPOSIT_SCHEMA, RAW_TX_FIELDS, TRANSACTION_SCHEMA, read_table
 from compare import _norm
 
 
@@ -75,7 +80,6 @@ def test_distinct_wallets_from_any_export(spark, sf_dir):
 
 
 def test_decoded_csv_reads_nan_and_utc_times(spark):
-    from bridgescope.sources.tables import TRANSACTION_SCHEMA
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     path = os.path.join(folder, "txs.csv")
     # Made-up decoded rows as a spreadsheet export would write them.
@@ -92,8 +96,37 @@ def test_decoded_csv_reads_nan_and_utc_times(spark):
 
 
 def test_distinct_wallets_needs_a_sender_column(spark):
-    import pytest
     from bridgescope.operators import profile
     df = spark.createDataFrame([("x",)], "other string")
     with pytest.raises(ValueError):
         profile.distinct_wallets(df)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoding_through_csv_changes_only_empty_text(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    raw = read_table(spark, path, "raw_bridge_logs")
+    expected = decode.decode_bridge_logs(raw.replace("", None)).replace("", None)
+    assert _rows(jobs.decode_logs_through_csv(spark, path)) == _rows(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exchanged_transactions_are_equal(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    expected = read_table(spark, path, "l2_transactions").replace("", None)
+    assert _rows(jobs.transactions_csv_exchange(spark, path)) == _rows(expected)
+
+
+def test_awkward_text_survives_csv(spark, tmp_path):
+    # Made-up names with everything that CSV files tend to change.
+    names = ["NaN", "NULL", "null", "a,b", 'say "hi"', '"', "\\", 'end\\"', "two\nlines", "cr\r\nlf", "\r",
+             " padded\t", "#note", "éß漢😀", None]
+    when = dt.datetime(2025, 3, 1, 10, 0, 0, 123456, tzinfo=dt.timezone.utc)
+    rows = [(when, 1, str(k), "0xa", None, Decimal("0.000000000000000001"), None, None, None, None, True,
+             None, name, when) for k, name in enumerate(names)]
+    table = spark.createDataFrame(rows, TRANSACTION_SCHEMA)
+    for run in ("first", "second"):
+        csv_files.write_csv(table, str(tmp_path / run))
+        back = csv_files.read_decoded_csv(spark, str(tmp_path / run), TRANSACTION_SCHEMA)
+        assert _rows(back) == _rows(table)
+        table = back

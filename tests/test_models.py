@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from bridgescope.operators import (activity, clusters, cohorts, decode, marts, profile, quality,
-                                   retention, staging)
+from bridgescope.operators import (activity, clusters, cohorts, decode, journeys, marts, profile,
+                                   quality, retention, staging)
 from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.streaming import incremental
 from bridgescope.plans import jobs, pipeline, warehouse
@@ -50,6 +50,8 @@ CASES = {
     "retention_rate_range_check": retention.RETENTION_RATE_RANGE_CHECK_SQL,
     "funding_clusters": clusters.FUNDING_CLUSTERS_SQL,
     "cohort_value": retention.COHORT_VALUE_SQL,
+    "bridge_round_trips": journeys.BRIDGE_ROUND_TRIPS_SQL,
+    "segment_migration": journeys.SEGMENT_MIGRATION_SQL,
 }
 
 PLAIN = {
