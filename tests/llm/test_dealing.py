@@ -26,3 +26,18 @@ def test_longest_rule_wins_and_templates_judge_the_rest(spark):
     assert (found[0].host, found[0].path) == ("example.com", "/en/1")
     assert (found[6].host, found[6].path) == ("", "")
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_only_evidence_of_its_own_blocks_a_template(spark):
+    rules = [("block", "net/es/"), ("block", "shop.org/item/1"), ("block", "few.org/item/1")]
+    # Made-up addresses: blocked and unlisted branches, a host without labels, and numbered items.
+    urls = [f"http://a.net/{lang}/{k}" for lang in ("es", "en", "de") for k in range(40)]
+    urls += [f"http://b.org/en/{k}" for k in range(40)]
+    urls += [f"http://shop.org/item/{k}" for k in range(10, 30)]
+    urls += [f"http://few.org/item/{k}" for k in range(17, 30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, rules).collect()
+    assert len(found) == len(urls)
+    blocked = {(r.host, r.path.split("/")[1]) for r in found if r.verdict == "block" and not r.rule}
+    assert blocked == {("shop.org", "item")}
+    assert not {r.template for r in found if "/es/" in r.path} & {r.template for r in found if "/en/" in r.path}
