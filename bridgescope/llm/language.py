@@ -1,7 +1,9 @@
 """Language identification by nearest centroid over TF-IDF vectors of letter trigrams.
 
 Each language has several centroids, found by clustering the vectors of its labelled texts.  A text
-takes the language of the centroid nearest by cosine, and is rejected when even that is too far.
+takes the language of the centroid nearest by cosine, and is rejected when it lies farther from it
+than nearly all texts of that language do.  As a text with few trigrams is far from any centroid, its
+cosine is first divided by what one of its size can reach.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ UNDETERMINED = "und"
 DIMENSIONS = 1 << 13
 SLICE_ROWS = 512  # texts counted at once, 64 kB each
 
+HALF_KNOWN = 100  # distinct trigrams at which a text reaches a cosine of about the root of 1/2
+LOW = 0.01  # quantile of a centroid's own texts from which its limit is taken
+MIN_TEXTS = 20  # of a centroid with a limit of its own; the others take that of their language
+
 RESULT = "lang_pred string, score double, rejected boolean"
 
 
@@ -57,14 +63,37 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _reach(counts: np.ndarray) -> np.ndarray:
+    """The cosine with its own language that a text with so many distinct trigrams can reach."""
+    distinct = np.count_nonzero(counts, axis=1)
+    return np.sqrt(np.maximum(distinct, 1) / (np.maximum(distinct, 1) + HALF_KNOWN))
+
+
+def _least(counts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The cosine below which texts are rejected: their limit, less the standard error of a cosine."""
+    return limits * _reach(counts) - 1 / np.sqrt(np.maximum(np.count_nonzero(counts, axis=1), 1))
+
+
+def _limit(vectors: np.ndarray, reach: np.ndarray) -> float:
+    """The least cosine, as a share of reach, with the centre of these vectors; 0 if there is but one.
+
+    Each vector is compared with the centre of the others, as a new text would be.
+    """
+    if len(vectors) < 2:
+        return 0.0
+    others = vectors.sum(axis=0) - vectors
+    similar = (vectors * others).sum(axis=1) / np.maximum(np.linalg.norm(others, axis=1), 1e-9)
+    return float(np.quantile(similar / reach, LOW))
+
+
 @dataclass
 class LanguageModel:
-    """Unit centroids with the language of each, and the inverse document frequencies."""
+    """Unit centroids with the language and limit of each, and the inverse document frequencies."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    min_similarity: float
+    limits: np.ndarray
 
     def predict(self, texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
         """(language, cosine, rejected) for successive slices of texts."""
@@ -74,7 +103,7 @@ class LanguageModel:
             best = similar.argmax(axis=1)
             score = np.where(letters > 0, np.clip(similar.max(axis=1), 0, 1), 0).astype(float)
             names = [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters)]
-            yield names, score, (letters == 0) | (score < self.min_similarity)
+            yield names, score, (letters == 0) | (score < _least(counts, self.limits[best]))
 
 
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
@@ -92,12 +121,11 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  per_language: int = 300, clusters: int = 3,
-                  min_similarity: float = 0.05) -> LanguageModel:
+                  per_language: int = 300, clusters: int = 3) -> LanguageModel:
     """Fit centroids on at most ``per_language`` texts of each language.
 
     The sample is the texts with the smallest hashes, so it does not depend on ids or order.  Rows
-    with a null language or text are ignored.  ``min_similarity`` is the cosine below which a text
+    with a null language or text are ignored.  The sample also sets how far from each centroid a text
     is rejected.  Without any labelled text every prediction is undetermined.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
@@ -123,15 +151,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
               .dropDuplicates(["lang", "mark"]).toPandas().sort_values(["lang", "mark"]))
     if not len(sample):
         return LanguageModel([UNDETERMINED], np.zeros((1, DIMENSIONS), np.float32),
-                             np.ones(DIMENSIONS, np.float32), min_similarity)
+                             np.ones(DIMENSIONS, np.float32), np.ones(1))
     counts = np.stack([np.frombuffer(x, np.uint32) for x in sample["counts"]])
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors, names, centroids = _vectors(counts, idf), [], []
+    vectors, reach, names, centroids, limits = _vectors(counts, idf), _reach(counts), [], [], []
     for lang in sample["lang"].unique():
-        own = _cluster(vectors[(sample["lang"] == lang).to_numpy()], clusters)
+        of_lang = (sample["lang"] == lang).to_numpy()
+        texts, reached = vectors[of_lang], reach[of_lang]
+        own = _cluster(texts, clusters)
         names += [lang] * len(own)
         centroids.append(own)
-    return LanguageModel(names, np.vstack(centroids), idf, min_similarity)
+        nearest = (texts @ own.T).argmax(axis=1)
+        for c in range(len(own)):
+            members = nearest == c if (nearest == c).sum() >= MIN_TEXTS else slice(None)
+            limits.append(_limit(texts[members], reached[members]))
+    return LanguageModel(names, np.vstack(centroids), idf, np.array(limits))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
