@@ -21,6 +21,7 @@ from bridgescope.llm.tables import in_batches, keep
 
 WINDOW = 2048
 END_OF_TEXT = 1
+END = np.array([END_OF_TEXT], "<u2").tobytes()
 SHARD_DOCUMENTS = 1024
 VOCABULARY = 1 << 16  # ids are kept in two bytes
 
@@ -32,57 +33,52 @@ def _crc(ids: np.ndarray) -> int:
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
-                     text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Per document: token count, checksums of its leading full windows, and the ids after them."""
+                     text_col: str = "text") -> DataFrame:
+    """Per document all its ids, two bytes each, with ``END_OF_TEXT`` after them."""
     ranks = T.share_ranks(docs.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = T.encoder(ranks).encode
         for batch in batches:
-            sizes, full, tails = [], [], []
-            for text in batch.column(1):
-                ids = np.append(np.frombuffer(encode(text.as_py() or ""), "<u2"), np.uint16(END_OF_TEXT))
-                cut = len(ids) // window * window
-                sizes.append(len(ids))
-                full.append([_crc(ids[k:k + window]) for k in range(0, cut, window)])
-                tails.append(ids[cut:].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(full, pa.list_(pa.int64())),
-                 pa.array(tails)], ["id", "doc_tokens", "full", "tail"])
+            ids = [encode(text.as_py() or "") + END for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return in_batches(docs.select(id_col, text_col)).mapInArrow(
-        run, f"id {id_type}, doc_tokens long, full array<long>, tail binary")
+    return in_batches(docs.select(id_col, text_col)).mapInArrow(run, f"id {id_type}, ids binary")
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of the tails hold each id; at VOCABULARY and after it their number and length."""
+    """How many documents hold each id; at VOCABULARY and after it their number and length."""
     found = np.zeros(VOCABULARY + 2, np.int64)
     for batch in batches:
-        for tail in batch.column(0).to_pylist():
-            ids = np.frombuffer(tail, "<u2")
+        for document in batch.column(0).to_pylist():
+            ids = np.frombuffer(document, "<u2")
             found[np.unique(ids)] += 1
             found[VOCABULARY:] += (1, len(ids))
     terms = np.flatnonzero(found)
     yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], ["term", "n"])
 
 
+def _terms(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, id, how often) for every distinct id of each document, in this order."""
+    keys = np.repeat(np.arange(len(documents)), [len(x) for x in documents]) * VOCABULARY
+    keys, often = np.unique(keys + np.concatenate([*documents, np.zeros(0, np.uint16)]), return_counts=True)
+    return *np.divmod(keys, VOCABULARY), often
+
+
 class Index:
     """BM25 postings of one shard's documents."""
 
-    def __init__(self, tails: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        lengths = np.array([len(x) for x in tails])
-        keys = np.repeat(np.arange(len(tails)), lengths) * VOCABULARY
-        keys, often = np.unique(keys + np.concatenate([*tails, np.zeros(0, np.uint16)]),
-                                return_counts=True)
-        doc, term = np.divmod(keys, VOCABULARY)
+    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
+        lengths = np.array([len(x) for x in documents])
+        doc, term, often = _terms(documents)
         weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[doc] / mean_length))
         doc, term, weight = doc[weight > 0], term[weight > 0], weight[weight > 0]
-        self.terms = np.split(term, np.searchsorted(doc, np.arange(1, len(tails))))
+        self.terms = np.split(term, np.searchsorted(doc, np.arange(1, len(documents))))
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(VOCABULARY + 1))
-        self.n = len(tails)
+        self.n = len(documents)
 
     def scores(self, doc: int) -> np.ndarray:
         """The score of every document for the terms of one."""
@@ -125,8 +121,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     but the last of each shard.  Repeated ids are packed as separate documents, null ids too.  Other
     columns are ignored.
     """
-    encoded = keep(encode_documents(docs, ranks_path, id_col, text_col, window))
-    counts = encoded.select("tail").mapInArrow(_frequencies, "term long, n long")
+    encoded = keep(encode_documents(docs, ranks_path, id_col, text_col))
+    counts = encoded.select("ids").mapInArrow(_frequencies, "term long, n long")
     counts = {r.term: r.n for r in counts.groupBy("term").agg(F.sum("n").alias("n")).collect()}
     total = max(counts.pop(VOCABULARY, 0), 1)
     mean_length = max(counts.pop(VOCABULARY + 1, 0) / total, 1)
@@ -141,15 +137,17 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
             starts = run_starts(table, ["shard"])
             for first, end in zip(starts[:-1], starts[1:]):
                 own = table.slice(first, end - first)
-                sizes, full = own.column("doc_tokens").to_numpy(), own.column("full").to_pylist()
-                tails = [np.frombuffer(x, "<u2") for x in own.column("tail").to_pylist()]
-                rows = [(doc, k * window, window, crc, 0) for doc, crcs in enumerate(full)
-                        for k, crc in enumerate(crcs)]
+                documents = [np.frombuffer(x, "<u2") for x in own.column("ids").to_pylist()]
+                sizes = np.array([len(x) for x in documents])
+                cuts = sizes // window * window
+                tails = [x[cut:] for x, cut in zip(documents, cuts)]
+                rows = [(doc, k, window, _crc(documents[doc][k:k + window]), 0)
+                        for doc, cut in enumerate(cuts) for k in range(0, cut, window)]
                 n_full, sequences = len(rows), list(range(len(rows)))
-                index = Index(tails, shared.value, mean_length)
+                index = Index(documents, shared.value, mean_length)
                 for number, offset, doc, start, length in fill_windows(tails, index, window):
                     crc = _crc(tails[doc][start:start + length])
-                    rows.append((doc, len(full[doc]) * window + start, length, crc, offset))
+                    rows.append((doc, cuts[doc] + start, length, crc, offset))
                     sequences.append(n_full + number)
                 doc, start, length, crc, offset = np.array(rows, np.int64).T
                 sequence = np.array(sequences, np.int64) + (own.column("shard")[0].as_py() << 32)
@@ -159,7 +157,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
                     [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     shards = -(-total // SHARD_DOCUMENTS)
-    shard = F.pmod(F.xxhash64("id", "doc_tokens", F.crc32("tail")), F.lit(shards))
+    shard = F.pmod(F.xxhash64("id", "ids"), F.lit(shards))
     dealt = encoded.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "id")
     id_type = docs.schema[id_col].dataType.simpleString()
     return dealt.mapInArrow(run, f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, "
