@@ -1,7 +1,8 @@
 """Pack documents into training sequences by lexical retrieval.
 
-Documents are dealt over shards, each with an inverted index of its own and BM25 weights from the
-whole corpus.  A seed document asks the index for the unused documents most like it, and these fill
+Documents are dealt over shards by their content: each goes with the most similar of some documents
+drawn as leaders, and leaders like each other share a shard.  Each shard has an inverted index of its
+own and BM25 weights from the whole corpus.  A seed document asks the index for the unused documents most like it, and these fill
 its window; the last one is cut where the window ends, and its rest is the next seed.
 """
 
@@ -25,6 +26,10 @@ END = np.array([END_OF_TEXT], "<u2").tobytes()
 SHARD_DOCUMENTS = 1024
 VOCABULARY = 1 << 16  # ids are kept in two bytes
 
+SKETCH = 256  # numbers that stand for a document while it is dealt to a shard
+UNIT = 127  # length of a sketch; products of whole numbers this small are exact in any order
+LEVELS = 64  # of likeness to a leader
+
 K1, B = 1.2, 0.75
 
 
@@ -88,6 +93,76 @@ class Index:
         return np.bincount(self.doc[at], self.weight[at], self.n).astype(float)
 
 
+def _sketches(documents: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """Vectors of whole numbers whose products follow the likeness of the documents."""
+    doc, term, often = _terms(documents)
+    random = np.random.default_rng(0)
+    place, sign = random.integers(0, SKETCH, VOCABULARY), random.choice([-1, 1], VOCABULARY)
+    weight = sign[term] * idf[term] * often / (often + K1)
+    found = np.bincount(doc * SKETCH + place[term], weight, len(documents) * SKETCH).reshape(-1, SKETCH)
+    return np.rint(UNIT * found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def _line_up(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in an order that keeps similar ones close, by halving them again and again."""
+    if len(vectors) < 3:
+        return vectors
+    far = vectors[(vectors @ vectors[0]).argmin()]
+    vectors = vectors[np.argsort(vectors @ (far - vectors[0]), kind="stable")]
+    half = len(vectors) // 2
+    return np.concatenate([_line_up(vectors[:half]), _line_up(vectors[half:])])
+
+
+def deal_documents(encoded: DataFrame, idf: np.ndarray, total: int) -> DataFrame:
+    """Add the ``shard`` of each document: about SHARD_DOCUMENTS that are like each other.
+
+    Documents are lined up by leader and by likeness to it, and the line is cut into shards.  Only a
+    place in the line with more documents than a shard holds, such as copies, is divided by hash.
+    """
+    if total <= SHARD_DOCUMENTS:
+        return encoded.withColumn("shard", F.lit(0).cast("long"))
+    context = encoded.sparkSession.sparkContext
+    weights = context.broadcast(idf)
+    read = lambda column: [np.frombuffer(x, "<u2") for x in column.to_pylist()]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _sketches(read(batch.column(0)), weights.value)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary())], ["sketch"])
+
+    drawn = F.pmod(F.xxhash64("ids"), F.lit(total)) < 16 + 2 * total // SHARD_DOCUMENTS
+    leaders = encoded.filter(drawn).select("ids").mapInArrow(sketch, "sketch binary").distinct().collect()
+    leaders = sorted(bytes(r.sketch) for r in leaders) or [bytes(4 * SKETCH)]
+    leaders = context.broadcast(_line_up(np.stack([np.frombuffer(x, np.float32) for x in leaders])))
+
+    def places(column: pa.Array) -> np.ndarray:
+        likeness = _sketches(read(column), weights.value) @ leaders.value.T
+        level = np.clip(likeness.max(axis=1) * LEVELS // UNIT ** 2, 0, LEVELS - 1).astype(np.int64)
+        return likeness.argmax(axis=1) * LEVELS + LEVELS - 1 - level
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, n = np.unique(places(batch.column(0)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n)], ["place", "n"])
+
+    sizes = encoded.select("ids").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    sizes = sizes.toPandas().sort_values("place")
+    place, n = sizes["place"].to_numpy(), sizes["n"].to_numpy()
+    line = context.broadcast((place, n, np.cumsum(n) - n))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, n, first = line.value
+        for batch in batches:
+            at = np.searchsorted(place, places(batch.column(1)))
+            within = np.where(n[at] > SHARD_DOCUMENTS, batch.column(2).to_numpy() % n[at], 0)
+            shard = (first[at] + within) // SHARD_DOCUMENTS
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shard)], ["id", "ids", "shard"])
+
+    id_type = encoded.schema["id"].dataType.simpleString()
+    marked = encoded.select("id", "ids", F.xxhash64("id", "ids").alias("mark"))
+    return marked.mapInArrow(deal, f"id {id_type}, ids binary, shard long")
+
+
 def fill_windows(tails: list[np.ndarray], index: Index, window: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(window, offset, document, start in its tail, length) until every tail is used."""
     taken = np.zeros(len(tails), np.int64)
@@ -156,9 +231,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
                     [ids, *map(pa.array, (start, length, crc, sizes[doc], sequence, offset))],
                     [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    shards = -(-total // SHARD_DOCUMENTS)
-    shard = F.pmod(F.xxhash64("id", "ids"), F.lit(shards))
-    dealt = encoded.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "id")
+    dealt = deal_documents(encoded, idf, total).repartition("shard").sortWithinPartitions("shard", "id")
     id_type = docs.schema[id_col].dataType.simpleString()
     return dealt.mapInArrow(run, f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, "
                                  "doc_tokens long, sequence_id long, offset long")
