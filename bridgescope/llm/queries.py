@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgescope.llm import (byte_bpe, fingerprints, language, likelihood, near_duplicates, packing,
+from bridgescope.llm import (byte_bpe, fingerprints, language, likelihood, manifest, near_duplicates, packing,
                              quality, sharding, token_counts, url_filter)
 from bridgescope.llm.tables import read_table, tokenizer_folder
 
@@ -84,3 +84,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The pseudo-likelihood of every document under a network trained on all of them."""
     return likelihood.score_documents(_documents(spark, folder))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in a Merkle manifest; a third of them is checked with its text altered."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    copy = F.when(altered, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    return manifest.prove_documents(_documents(spark, folder), copy)

@@ -79,8 +79,13 @@ class Spans:
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> Spans:
+    return runs(data, offsets, SPACE)
+
+
+def runs(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Spans:
+    """The runs of bytes that are not in the table ``breaks``; none crosses texts."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~breaks[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
