@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgescope.llm import (byte_bpe, fingerprints, language, likelihood, manifest, near_duplicates, packing,
-                             quality, sharding, token_counts, url_filter)
+                             quality, sharding, token_counts, toxicity, url_filter)
 from bridgescope.llm.tables import read_table, tokenizer_folder
 
 SHARDS = 8
@@ -92,3 +92,14 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
     copy = F.when(altered, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
     return manifest.prove_documents(_documents(spark, folder), copy)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is; a quarter by id is held out from fitting to measure accuracy."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.filter(~held_out).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
