@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgescope.llm import (byte_bpe, fingerprints, language, likelihood, manifest, near_duplicates, packing,
-                             quality, sharding, token_counts, toxicity, url_filter)
+from bridgescope.llm import (byte_bpe, collocations, fingerprints, language, likelihood, manifest,
+                             near_duplicates, packing, quality, sharding, token_counts, toxicity,
+                             url_filter)
 from bridgescope.llm.tables import read_table, tokenizer_folder
 
 SHARDS = 8
@@ -103,3 +104,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language of the corpus."""
+    return collocations.mine_collocations(_documents(spark, folder))
