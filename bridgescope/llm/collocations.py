@@ -25,7 +25,7 @@ from bridgescope.llm import words as W
 from bridgescope.llm.tables import in_batches, keep
 from bridgescope.session import run_folder
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18  # an index takes some 60 bytes a word
 LONGEST = 4
 SCALE = 2_000_000
 
@@ -67,7 +67,8 @@ class _Shard:
             return
         piece = np.cumsum(ENDS[data])[found.starts]
         opens = np.append(True, (np.diff(piece) != 0) | (np.diff(found.text) != 0))
-        self.parts.append((data, found.starts + self.size, found.ends + self.size, found.hashes, opens))
+        starts, ends = ((x + self.size).astype(np.int32) for x in (found.starts, found.ends))
+        self.parts.append((data, starts, ends, found.hashes, opens))
         self.size += len(data)
         self.n_words += len(found.starts)
 
@@ -126,7 +127,7 @@ class PhraseIndex:
         self.sort(depth)
         counts = np.bincount(codes, minlength=len(keys) + 1)[1:]
         kept = self.frequent(keys)
-        numbers = np.append(-1, np.where(kept, np.cumsum(kept) - 1, -1))
+        numbers = np.append(-1, np.where(kept, np.cumsum(kept) - 1, -1)).astype(np.int32)
         self.keys[1], self.counts[1] = keys[kept], counts[kept]
         self.interval = numbers[codes[self.order]]  # of each row, or -1
         for length in range(2, depth + 1):
@@ -144,12 +145,12 @@ class PhraseIndex:
         self.order = np.argsort(rank) if depth == 1 else None
         while size < depth:
             both = (rank << 32) | np.append(rank[size:], np.zeros(min(size, len(rank)), np.int64))
-            self.order = np.argsort(both)
+            self.order = np.argsort(both).astype(np.int32)
             both = both[self.order]
             rank[self.order] = np.append(0, np.cumsum(both[1:] != both[:-1]))
             size *= 2
-        row = np.empty(len(rank), np.int64)
-        row[self.order] = np.arange(len(rank))
+        row = np.empty(len(rank), np.int32)
+        row[self.order] = np.arange(len(rank), dtype=np.int32)
         self.next = row[np.minimum(self.order + 1, len(rank) - 1)]  # the row one word on
 
     def extend(self, length: int) -> None:
@@ -164,8 +165,8 @@ class PhraseIndex:
         self.keys[length], self.counts[length] = keys, counts
         self.left[length], self.right[length] = left[opens], right[opens]
         self.places[length] = self.order[rows[opens]]
-        numbers = np.where(self.frequent(keys) | (self.allowed is None), np.arange(len(keys)), -1)
-        self.interval = np.full(len(self.order), -1)
+        numbers = np.where(self.frequent(keys), np.arange(len(keys), dtype=np.int32), np.int32(-1))
+        self.interval = np.full(len(self.order), -1, np.int32)
         self.interval[rows] = np.repeat(numbers, counts)
 
     def parts(self, length: int, chosen: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
@@ -203,9 +204,8 @@ def _frequent(found: DataFrame, least: int) -> DataFrame:
     ``own`` marks one of the shards.  The rows of a phrase are as many as shards, not as its occurrences.
     """
     phrase = Window.partitionBy("key")
-    mark = F.xxhash64("shard", "key")
     return found.select("shard", "key", F.sum("count").over(phrase).alias("total"),
-                        (F.min(mark).over(phrase) == mark).alias("own")).filter(F.col("total") >= least)
+                        (F.min("shard").over(phrase) == F.col("shard")).alias("own")).filter(F.col("total") >= least)
 
 
 def _spell(shards: DataFrame) -> DataFrame:
