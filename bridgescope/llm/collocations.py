@@ -25,7 +25,8 @@ from bridgescope.llm import words as W
 from bridgescope.llm.tables import in_batches, keep
 from bridgescope.session import run_folder
 
-SHARD_WORDS = 1 << 18  # an index takes some 60 bytes a word
+SHARD_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 17  # held with their bytes before they are numbered
 LONGEST = 4
 SCALE = 2_000_000
 
@@ -50,15 +51,19 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(_codec.decompress(data[8:], n * size, asbytes=True), kind)
 
 
+def _chosen_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    offsets = np.append(0, np.cumsum(ends - starts))
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], np.diff(offsets))
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32).tobytes()),
+                                       pa.py_buffer(data[places].tobytes()))
+
+
 class _Shard:
-    """The words of one language met so far, and the bytes they lie in."""
+    """The words of one language met so far: numbered blocks, and the bytes of the last block."""
 
     def __init__(self, lang: str):
         self.lang, self.seed = lang, np.uint64(int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()))
-        self.clear()
-
-    def clear(self) -> None:
-        self.parts, self.size, self.n_words = [], 0, 0
+        self.blocks, self.parts, self.size, self.open_words, self.n_words = [], [], 0, 0, 0
 
     def add(self, data: np.ndarray, offsets: np.ndarray) -> None:
         data = W.LOWER[data]
@@ -67,23 +72,34 @@ class _Shard:
             return
         piece = np.cumsum(ENDS[data])[found.starts]
         opens = np.append(True, (np.diff(piece) != 0) | (np.diff(found.text) != 0))
-        starts, ends = ((x + self.size).astype(np.int32) for x in (found.starts, found.ends))
-        self.parts.append((data, starts, ends, found.hashes, opens))
+        self.parts.append((data, found.starts + self.size, found.ends + self.size, found.hashes, opens))
         self.size += len(data)
+        self.open_words += len(found.starts)
         self.n_words += len(found.starts)
+        if self.open_words >= BLOCK_WORDS:
+            self.close_block()
+
+    def close_block(self) -> None:
+        """Number the distinct words of the block, and put a 0 before every piece."""
+        if self.parts:
+            data, starts, ends, hashes, opens = (np.concatenate(x) for x in zip(*self.parts))
+            distinct, first, codes = np.unique(hashes, return_index=True, return_inverse=True)
+            codes = np.insert(codes.astype(np.int32) + 1, np.flatnonzero(opens), 0).astype(np.int32)
+            self.blocks.append((distinct, codes, _chosen_texts(data, starts[first], ends[first])))
+            self.parts, self.size, self.open_words = [], 0, 0
 
     def row(self, number: int) -> pa.RecordBatch:
-        """The shard: each word as the number of its text, with a 0 before every piece and at the end."""
-        data, starts, ends, hashes, opens = (np.concatenate(x) for x in zip(*self.parts))
-        distinct, first, codes = np.unique(hashes, return_index=True, return_inverse=True)
-        codes = np.append(np.insert(codes.astype(np.int32) + 1, np.flatnonzero(opens), 0), np.int32(0))
-        offsets = np.append(0, np.cumsum(ends[first] - starts[first]))
-        places = np.arange(offsets[-1]) + np.repeat(starts[first] - offsets[:-1], np.diff(offsets))
-        texts = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32).tobytes()),
-                                            pa.py_buffer(data[places].tobytes()))
-        row = [number, self.lang, self.n_words, _packed(codes.astype(np.int32)), _packed(W.mix(distinct + self.seed))]
+        """The shard, with its blocks under common numbers and a 0 at the end; begin a new one."""
+        self.close_block()
+        hashes, blocks, texts = zip(*self.blocks)
+        distinct, first, common = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        common = np.split(common.astype(np.int32) + 1, np.cumsum([len(x) for x in hashes])[:-1])
+        codes = [np.append(np.int32(0), numbers)[block] for numbers, block in zip(common, blocks)]
+        texts = pa.concat_arrays(texts).take(pa.array(first))
+        row = [number, self.lang, self.n_words, _packed(np.append(np.concatenate(codes), np.int32(0))),
+               _packed(W.mix(distinct + self.seed))]
         columns = [pa.array([x]) for x in row] + [pa.ListArray.from_arrays([0, len(texts)], texts)]
-        self.clear()
+        self.blocks, self.n_words = [], 0
         return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "n_words", "codes", "keys", "texts"])
 
 
@@ -124,12 +140,13 @@ class PhraseIndex:
     def __init__(self, codes: np.ndarray, keys: np.ndarray, depth: int, allowed: np.ndarray | None):
         self.codes, self.allowed = codes, None if allowed is None else np.sort(allowed.view(np.uint64))
         self.keys, self.counts, self.left, self.right, self.places = ({} for _ in range(5))
-        self.sort(depth)
         counts = np.bincount(codes, minlength=len(keys) + 1)[1:]
         kept = self.frequent(keys)
         numbers = np.append(-1, np.where(kept, np.cumsum(kept) - 1, -1)).astype(np.int32)
         self.keys[1], self.counts[1] = keys[kept], counts[kept]
-        self.interval = numbers[codes[self.order]]  # of each row, or -1
+        if depth > 1:
+            self.sort(depth)
+            self.interval = numbers[codes[self.order]]  # of each row, or -1
         for length in range(2, depth + 1):
             self.extend(length)
 
@@ -142,7 +159,6 @@ class PhraseIndex:
     def sort(self, depth: int) -> None:
         """Sort the places by one word, then by twice as many until there are enough."""
         rank, size = self.codes.astype(np.int64), 1
-        self.order = np.argsort(rank) if depth == 1 else None
         while size < depth:
             both = (rank << 32) | np.append(rank[size:], np.zeros(min(size, len(rank)), np.int64))
             self.order = np.argsort(both).astype(np.int32)
