@@ -11,7 +11,6 @@ are extended.  No longer phrase is frequent without them, so nothing is lost.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -124,29 +123,32 @@ def shard_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
                 yield shard.row(number)
                 number += 1
 
-    path = os.path.join(run_folder(docs.sparkSession, "collocations"), "shards")
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    in_batches(rows).mapInArrow(run, SHARD).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return _written(in_batches(rows).mapInArrow(run, SHARD))
+
+
+def _written(shards: DataFrame) -> DataFrame:
+    """The table read back from the shared folder, column by column."""
+    path = run_folder(shards.sparkSession, "collocations")
+    shards.write.parquet(path)
+    return shards.sparkSession.read.parquet(path)
 
 
 class PhraseIndex:
     """The places of a shard sorted by the next ``depth`` words, and the intervals of phrases of each length.
 
     ``keys[n]``, ``counts[n]``, ``left[n]`` and ``right[n]`` describe the phrases of n words: a hash of the
-    phrase, how often it occurs, and the phrases of n - 1 words without its last and its first word.
+    phrase, how often it occurs, and the phrases of n - 1 words without its last and its first word.  Only
+    phrases in ``allowed`` are extended, or all of them if it is None.
     """
 
     def __init__(self, codes: np.ndarray, keys: np.ndarray, depth: int, allowed: np.ndarray | None):
         self.codes, self.allowed = codes, None if allowed is None else np.sort(allowed.view(np.uint64))
         self.keys, self.counts, self.left, self.right, self.places = ({} for _ in range(5))
-        counts = np.bincount(codes, minlength=len(keys) + 1)[1:]
-        kept = self.frequent(keys)
-        numbers = np.append(-1, np.where(kept, np.cumsum(kept) - 1, -1)).astype(np.int32)
-        self.keys[1], self.counts[1] = keys[kept], counts[kept]
+        self.keys[1], self.counts[1] = keys, np.bincount(codes, minlength=len(keys) + 1)[1:]
         if depth > 1:
             self.sort(depth)
-            self.interval = numbers[codes[self.order]]  # of each row, or -1
+            self.interval = codes[self.order] - np.int32(1)  # of each row, or -1
         for length in range(2, depth + 1):
             self.extend(length)
 
@@ -170,7 +172,7 @@ class PhraseIndex:
         self.next = row[np.minimum(self.order + 1, len(rank) - 1)]  # the row one word on
 
     def extend(self, length: int) -> None:
-        """Extend all intervals by a word.  The last length is not reduced to frequent phrases."""
+        """Extend all intervals by a word."""
         left, right = self.interval, self.interval[self.next]
         rows = np.flatnonzero((left >= 0) & (right >= 0))
         left, right = left[rows], right[rows]
@@ -195,8 +197,30 @@ class PhraseIndex:
         return found
 
 
+def _only_frequent(shards: DataFrame) -> DataFrame:
+    """The shards with a 0 for each run of words that are not in the column ``allowed``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                one = batch.slice(row, 1)
+                codes, keys = (_unpacked(one.column(k)[0].as_py(), kind) for k, kind in ((3, np.int32), (4, np.uint64)))
+                kept = np.isin(keys, one.column(6)[0].values.to_numpy().view(np.uint64))
+                codes = np.append(0, np.where(kept, np.cumsum(kept), 0)).astype(np.int32)[codes]
+                codes = codes[(codes > 0) | (np.append(np.int32(0), codes[:-1]) > 0)]
+                texts = one.column(5)[0].values.filter(pa.array(kept))
+                yield pa.RecordBatch.from_arrays(
+                    [*one.columns[:3], pa.array([_packed(codes)]), pa.array([_packed(keys[kept])]),
+                     pa.ListArray.from_arrays([0, len(texts)], texts)], one.schema.names[:6])
+
+    columns = ["shard", "lang", "n_words", "codes", "keys", "texts", "allowed"]
+    return in_batches(shards.select(*columns)).mapInArrow(run, SHARD)
+
+
 def _count(shards: DataFrame, length: int) -> DataFrame:
-    """(shard, key, count) of the phrases of ``length`` words whose parts are in the column ``allowed``."""
+    """(shard, key, count) of the phrases of ``length`` words.
+
+    From the third word on, only phrases in the column ``allowed`` are extended.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -210,7 +234,7 @@ def _count(shards: DataFrame, length: int) -> DataFrame:
                         [pa.array(np.full(len(part), shard.as_py())), pa.array(part),
                          pa.array(index.counts[length][a:a + (1 << 16)].astype(np.int32))], ["shard", "key", "count"])
 
-    columns = ["shard", "codes", "keys"] + (["allowed"] if length > 1 else [])
+    columns = ["shard", "codes", "keys"] + (["allowed"] if length > 2 else [])
     return in_batches(shards.select(*columns)).mapInArrow(run, FOUND)
 
 
@@ -266,9 +290,12 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     shards = shard_words(docs, text_col, lang_col)
     levels = [keep(_frequent(_count(shards, 1), least))]
-    for length in range(2, LONGEST + 1):
-        levels.append(keep(_frequent(_count(shards.join(_per_shard(levels), "shard"), length), least)))
-    spelled = keep(_spell(shards.join(_per_shard(levels).filter(F.size("asked") > 0), "shard")).dropDuplicates(["key"]))
+    indexed = _written(_only_frequent(shards.join(_per_shard(levels), "shard")))
+    levels.append(keep(_frequent(_count(indexed, 2), least)))
+    for length in range(3, LONGEST + 1):
+        levels.append(keep(_frequent(_count(indexed.join(_per_shard(levels[1:]), "shard"), length), least)))
+    asked = _per_shard(levels[1:]).filter(F.size("asked") > 0)
+    spelled = keep(_spell(indexed.join(asked, "shard")).dropDuplicates(["key"]))
 
     totals = _union(levels).filter("own").select("key", "total").dropDuplicates(["key"])
     phrases = spelled.join(totals.withColumnRenamed("total", "a"), "key")
@@ -296,7 +323,6 @@ def _union(levels: list[DataFrame]) -> DataFrame:
 
 
 def _per_shard(levels: list[DataFrame]) -> DataFrame:
-    """Per shard the frequent phrases that it has, and those of two words or more that it is asked to spell."""
-    words, phrases = levels[0].withColumn("own", F.lit(False)), levels[1:]
-    return _union([words, *phrases]).groupBy("shard").agg(
+    """Per shard the frequent phrases that it has, and those that it is asked to spell."""
+    return _union(levels).groupBy("shard").agg(
         F.collect_list("key").alias("allowed"), F.collect_list(F.when(F.col("own"), F.col("key"))).alias("asked"))
