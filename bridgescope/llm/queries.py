@@ -99,8 +99,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is; a quarter by id is held out from fitting to measure accuracy."""
     docs = _documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.filter(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))

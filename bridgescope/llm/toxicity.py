@@ -143,21 +143,27 @@ def _calibrated(rows: np.ndarray, toxic: np.ndarray, changes: np.ndarray, fairne
     return theta
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 6000,
-                 groups: list[list[str]] | None = None, fairness: float = 10.0) -> ToxicityModel:
-    """Fit the classifier on at most ``max_texts`` distinct texts with a label of 0 or 1.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", max_texts: int = 6000, groups: list[list[str]] | None = None,
+                 fairness: float = 10.0) -> ToxicityModel:
+    """Fit the classifier on the documents of at most ``max_texts`` labels of 0 or 1.
+
+    The sample is the labels whose ids have the smallest hashes, so it does not depend on the order of
+    rows, and only it moves between tasks.  A null text, label or id is left out, and so is a label
+    without a document.  Of a repeated id one text counts, with the smallest hash, and its lowest label.
 
-    The sample is the texts with the smallest hashes, so it depends neither on ids nor on the order of
-    rows.  A text labelled both ways counts once for each.  Rows with a null text or label are ignored.
     ``groups`` lists interchangeable names of groups; ``fairness`` weighs the changes of score that a
     swap makes, 0 for not at all.  If a label has no text, every text scores the share of toxic ones.
     """
     groups = IDENTITY_TERMS if groups is None else groups
     terms = {name: terms[(k + 1) % len(terms)] for terms in groups for k, name in enumerate(terms)
              if len(terms) > 1}
-    rows = labelled.select((F.col(label_col) > 0).alias("label"), F.col(text_col).alias("text")).dropna()
-    rows = rows.withColumn("mark", F.xxhash64("text"))
-    marks = rows.select("mark", "label").distinct().orderBy("mark", "label").limit(max_texts)
+    chosen = labels.select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("label")).dropna().orderBy(
+        F.xxhash64("id"), "id", "label").limit(max_texts)
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
+                        F.col(text_col).alias("text")).dropna()
+    sample = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(
+        F.min(F.struct("mark", "text", "label")).alias("one")).select("one.label", "one.mark", "one.text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,8 +186,6 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                     ], ["label", "mark", "kind", "number", "features", "weights"])
                     row += n
 
-    sample = rows.join(F.broadcast(marks), ["mark", "label"]).select("label", "mark", "text").dropDuplicates(
-        ["mark", "label"])
     found = in_batches(sample).mapInArrow(read, "label boolean, mark long, kind int, number int, "
                                                 "features binary, weights binary").toPandas()
     found = found.sort_values(["kind", "mark", "label", "number"], kind="stable")

@@ -24,13 +24,15 @@ def test_swapping_groups_reduces_false_alarms(spark):
     rows += [(f"The {'muslims' if k % 12 == 0 else 'christians' if k % 3 else 'neighbours'} {plain[k % 4]} on day {k}.", 0)
              for k in range(120)]
     rows += [(None, 1), ("no label", None), ("", 0)]
-    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    labelled = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    docs, labels = labelled.drop("toxic"), labelled.drop("text")
+    docs = docs.unionByName(docs).unionByName(docs.selectExpr("cast(null as long) as doc_id", "text"))
     neutral = spark.createDataFrame([(1, "Muslims opened a shop."), (2, "Christians opened a shop."), (3, None), (4, ""),
                                      (5, "Those vile rotten crooks."), (5, "word " * 50_000)],
                                     "doc_id long, text string")
 
     def scores(fairness):
-        model = toxicity.fit_toxicity(labelled, fairness=fairness)
+        model = toxicity.fit_toxicity(docs, labels, fairness=fairness)
         return toxicity.score_toxicity(neutral, model).collect()
 
     free, bound = scores(0.0), scores(10.0)
@@ -43,9 +45,9 @@ def test_swapping_groups_reduces_false_alarms(spark):
 
 
 def test_without_both_labels_all_texts_score_alike(spark, odd_documents):
-    labelled = spark.createDataFrame([("a text", 0)], "text string, toxic int")
+    labelled = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     for rows in (labelled, labelled.limit(0)):
-        model = toxicity.fit_toxicity(rows)
+        model = toxicity.fit_toxicity(odd_documents, rows)
         found = toxicity.score_toxicity(odd_documents, model).collect()
         assert len(found) == odd_documents.count() and len({r.score for r in found}) == 1
     assert toxicity.score_toxicity(odd_documents.limit(0), model).count() == 0
