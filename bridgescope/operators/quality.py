@@ -192,6 +192,13 @@ def constraint_violations(df: DataFrame, contract: dict) -> DataFrame:
     return agg.selectExpr(f"stack({len(rows)}, {parts}) as (constraint, column, violations)")
 
 
+def broken_constraints(contract: dict):
+    """The not-NULL and length constraints that a row breaks, as ``constraint:column`` names."""
+    broken = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in contract["not_null"]]
+    broken += [F.when(F.length(c) > n, F.lit(f"max_length_{n}:{c}")) for c, n in contract["max_length"].items()]
+    return F.array_compact(F.array(*broken))
+
+
 # ---- model tests -------------------------------------------------------
 
 # Column tests of the published models: (model, column, test, accepted values).

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, marts,
                                    journeys, profile, quality, retention)
 from bridgescope.plans import pipeline, warehouse
-from bridgescope.plans.models import Models
+from bridgescope.plans.models import SHARED_MODELS, Models, write_models
 from bridgescope.session import checkpoint_root, run_folder
 from bridgescope.sources import blocks, csv_files, explorer, timeline
 from bridgescope.sources.tables import (DEPOSIT_SCHEMA, EXPLORER_PAGE_SCHEMA, RAW_LOG_SCHEMA,
@@ -25,8 +25,8 @@ from bridgescope.sources.tables import (DEPOSIT_SCHEMA, EXPLORER_PAGE_SCHEMA, RA
 from bridgescope.streaming import incremental
 
 
-def _models(spark: SparkSession, source_dir: str) -> Models:
-    return Models.from_folder(spark, source_dir)
+def _models(spark: SparkSession, source_dir: str, **params) -> Models:
+    return Models.from_folder(spark, source_dir, **params)
 
 
 # Staging and intermediate models
@@ -318,7 +318,7 @@ def model_key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFram
 
 def model_test_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All column tests and invariants over the models, one row per test."""
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir, store=write_models(run_folder(spark, "tested_models")))
     return quality.model_test_report(m.all_models(), m.invariants())
 
 
@@ -398,6 +398,13 @@ def load_transactions(spark: SparkSession, source_dir: str,
     return warehouse.loaded_rows(spark, result, target)
 
 
+def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load both warehouse tables from raw rows, setting bad rows aside; counts and verdict per table."""
+    return pipeline.load_with_quarantine(read_table(spark, source_dir, "raw_bridge_logs"),
+                                         read_table(spark, source_dir, "raw_wallet_txns"),
+                                         run_folder(spark, "warehouse"))
+
+
 def warehouse_table_status(spark: SparkSession, source_dir: str,
                            names: tuple[str, ...] = ("bridge_deposits", "l2_transactions",
                                                      "missing_table")) -> DataFrame:
@@ -420,8 +427,9 @@ def merge_transactions(spark: SparkSession, source_dir: str,
 
 def publish_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the staging and intermediate views and write the four marts."""
-    m = _models(spark, source_dir)
-    return warehouse.publish_models(m.views(), m.marts(), run_folder(spark, "marts"))
+    folder = run_folder(spark, "marts")
+    m = _models(spark, source_dir, store=write_models(os.path.join(folder, "shared"), SHARED_MODELS))
+    return warehouse.publish_models(m.views(), m.marts(), folder)
 
 
 def retention_from_raw(spark: SparkSession, source_dir: str, address: str = BRIDGE_CONTRACT,

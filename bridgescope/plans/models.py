@@ -7,6 +7,8 @@ that Catalyst optimizes end to end; nothing runs until an action.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,35 @@ from bridgescope.operators import activity, cohorts, marts, retention, staging
 from bridgescope.sources.tables import read_table
 
 
+# The models that others are built on.
+SHARED_MODELS = ("user_cohorts", "user_segments", "monthly_activity")
+
+
+def write_models(folder: str, names: tuple[str, ...] | None = None) -> Callable[[str, DataFrame], DataFrame]:
+    """A ``store`` for :class:`Models` that keeps the named models, or all, as Parquet below ``folder``."""
+    def store(name: str, df: DataFrame) -> DataFrame:
+        if names is not None and name not in names:
+            return df
+        path = os.path.join(folder, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    return store
+
+
 class Models:
-    """Lazily built models over a deposit table and a transaction table."""
+    """Lazily built models over a deposit table and a transaction table.
+
+    Jobs that read several models give ``store``, which writes a named table and returns it as read
+    back.  The models that others build on then go through it, so each is computed once.
+    """
 
     def __init__(self, deposits: DataFrame, transactions: DataFrame,
                  as_of: str = activity.DEFAULT_AS_OF,
                  window_start: str = staging.WINDOW_START,
                  window_end: str = staging.WINDOW_END,
                  whale_threshold=cohorts.WHALE_THRESHOLD,
-                 excluded_sender: str = retention.BRIDGE_CONTRACT):
+                 excluded_sender: str = retention.BRIDGE_CONTRACT,
+                 store: Callable[[str, DataFrame], DataFrame] | None = None):
         self.deposits = deposits
         self.transactions = transactions
         self.as_of = as_of
@@ -32,6 +54,8 @@ class Models:
         self.window_end = window_end
         self.whale_threshold = whale_threshold
         self.excluded_sender = excluded_sender
+        self.store = store or (lambda name, df: df)
+        self.stored = store is not None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **params) -> "Models":
@@ -52,7 +76,7 @@ class Models:
 
     @cached_property
     def user_cohorts(self) -> DataFrame:
-        return cohorts.user_cohorts(self.staged_deposits)
+        return self.store("user_cohorts", cohorts.user_cohorts(self.staged_deposits))
 
     @cached_property
     def segmented_users(self) -> DataFrame:
@@ -61,19 +85,22 @@ class Models:
 
     @cached_property
     def user_segments(self) -> DataFrame:
-        return cohorts.user_segments(self.user_cohorts, self.whale_threshold)
+        return self.store("user_segments", cohorts.user_segments(self.user_cohorts, self.whale_threshold))
 
     @cached_property
     def monthly_activity(self) -> DataFrame:
-        return activity.monthly_activity(self.staged_transactions)
+        return self.store("monthly_activity", activity.monthly_activity(self.staged_transactions))
 
     @cached_property
     def wallet_months(self) -> DataFrame:
+        if self.stored:
+            return self.monthly_activity.select("user_address", "activity_month")
         return retention.wallet_months(self.staged_transactions)
 
     @cached_property
     def user_dimension(self) -> DataFrame:
-        return activity.user_dimension(self.user_segments, self.monthly_activity, self.as_of)
+        return self.store("user_dimension", activity.user_dimension(
+            self.user_segments, self.monthly_activity, self.as_of))
 
     @cached_property
     def user_dimension_unranked(self) -> DataFrame:
@@ -92,13 +119,18 @@ class Models:
         return retention.cohort_retention(self.segmented_users, self.wallet_months, group,
                                           horizon, consecutive, self.excluded_sender)
 
+    @cached_property
+    def retention_matrix(self) -> DataFrame:
+        """The cohort retention matrix by segment, as published and tested."""
+        return self.store("cohort_retention", self.cohort_retention())
+
     @cached_property
     def relative_activity(self) -> DataFrame:
         return retention.relative_activity(self.segmented_users, self.wallet_months)
 
     @cached_property
     def wallet_trading_sessions(self) -> DataFrame:
-        return marts.wallet_trading_sessions(self.staged_deposits)
+        return self.store("wallet_trading_sessions", marts.wallet_trading_sessions(self.staged_deposits))
 
     @cached_property
     def activity_buckets(self) -> DataFrame:
@@ -116,7 +148,7 @@ class Models:
     def marts(self) -> dict[str, DataFrame]:
         """The four marts, published as tables."""
         return {"user_dimension": self.user_dimension,
-                "cohort_retention": self.cohort_retention(),
+                "cohort_retention": self.retention_matrix,
                 "activity_buckets": self.activity_buckets,
                 "wallet_trading_sessions": self.wallet_trading_sessions}
 
@@ -132,7 +164,7 @@ class Models:
 
     def invariants(self) -> dict[str, DataFrame]:
         """Queries that must return no rows."""
-        matrix = self.cohort_retention()
+        matrix = self.retention_matrix
         return {
             "active_users_not_exceed_cohort": retention.active_within_cohort_check(matrix),
             "month_zero_has_activity": retention.month_zero_check(self.segmented_users, matrix),

@@ -1,10 +1,13 @@
 """Warehouse loads: constraint checks before any write, refreshes, merges, status.
 
-Tables live as Parquet folders below a warehouse folder, one per table.  A
-load first runs the table's constraints as one aggregate (plus a key
-shuffle) and writes nothing when any constraint is broken, so a bad batch
-never truncates or pollutes a table.  Row counts of a write come from the
-footers of the written files, not from a second pass over the input.
+Tables live as folders of loads below a warehouse folder, one per table (see
+``stored_tables``).  A batch is written once, checked there by one aggregate
+(plus a key shuffle), and becomes part of the table only if it passes; so a
+bad or stopped load never truncates or pollutes a table.  Row counts come
+from the footers of the written files.
+
+``load_table`` takes all of a batch or nothing.  ``load_good_rows`` sets bad
+rows aside and takes the rest.
 """
 
 from __future__ import annotations
@@ -18,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgescope.operators import quality
-from bridgescope.sources.tables import DEPOSIT_SCHEMA, TRANSACTION_SCHEMA, read_if_present
+from bridgescope.plans.stored_tables import accept_load, read_stored_table, stage_load
+from bridgescope.session import run_folder
+from bridgescope.sources.tables import DEPOSIT_SCHEMA, TRANSACTION_SCHEMA
 
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 27, tzinfo=dt.timezone.utc)
 
@@ -65,17 +70,6 @@ def check_constraints(df: DataFrame, contract: dict) -> list[tuple[str, str, int
             if r["violations"]]
 
 
-def read_folder_table(spark: SparkSession, path: str, schema: T.StructType | None = None
-                      ) -> DataFrame | None:
-    """The table stored at ``path``, or None when there is none."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    for candidate in (path, path + ".parquet"):
-        found = read_if_present(reader, candidate)
-        if found is not None:
-            return found
-    return None
-
-
 def _write_counted(df: DataFrame, path: str, mode: str) -> int:
     """Write ``df`` and return the rows the table then holds.
 
@@ -97,20 +91,68 @@ def load_table(df: DataFrame, table_name: str, target: str,
         raise ValueError("mode must be 'overwrite' or 'append'")
     schema, contract = TABLES[table_name]
     spark = df.sparkSession
-    stamped = conform(df, schema, loaded_at)
-    violations = check_constraints(stamped, contract)
-    current = read_folder_table(spark, target, schema)
+    current = read_stored_table(spark, target, schema)
+    before = current.count() if current is not None else 0
+    folder = stage_load(conform(df, schema, loaded_at), target)
+    batch = spark.read.schema(schema).parquet(folder)
+    violations = check_constraints(batch, contract)
     if not violations and mode == "append" and current is not None:
-        clashes = stamped.select(*contract["key"]).join(
+        clashes = batch.select(*contract["key"]).join(
             current.select(*contract["key"]), contract["key"], "left_semi").count()
         if clashes:
             violations.append(("key_exists_in_target", ",".join(contract["key"]), int(clashes)))
-    before = current.count() if current is not None else 0
     if violations:
         return LoadResult(table_name, "rejected", 0, before, violations)
-    after = _write_counted(stamped, target, mode)
-    loaded = after if mode == "overwrite" else after - before
-    return LoadResult(table_name, "loaded", loaded, after, [])
+    loaded = batch.count()
+    accept_load(spark, folder, replace=mode == "overwrite")
+    return LoadResult(table_name, "loaded", loaded, loaded + (before if mode == "append" else 0), [])
+
+
+@dataclass
+class QuarantineResult:
+    """Distinct input rows by what became of them, and the rows that the table then holds."""
+
+    table_name: str
+    quarantined_rows: int
+    known_rows: int
+    loaded_rows: int
+    rows_after: int
+
+
+def load_good_rows(parsed: DataFrame, table_name: str, target: str, quarantine: str,
+                   loaded_at: dt.datetime = DEFAULT_LOADED_AT, mode: str = "overwrite") -> QuarantineResult:
+    """Load the rows that keep the table's constraints, and write the others to ``quarantine``.
+
+    Rows equal in all columns count once.  A row is set aside if it breaks a not-NULL or length
+    constraint; of the others, all that share a key are set aside too, as none of them is known to be
+    right.  The column ``broken`` names the constraints.  On append, rows whose key the table holds
+    already are left out, which makes it safe to load the same pages again.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
+    schema, contract = TABLES[table_name]
+    spark, key = parsed.sparkSession, contract["key"]
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in parsed.columns
+               and f.name != "loaded_at"]
+    checked_dir = run_folder(spark, f"checked_{table_name}")
+    parsed.select(*columns).dropDuplicates().withColumn(
+        "broken", quality.broken_constraints(contract)).write.parquet(checked_dir)
+    checked = spark.read.parquet(checked_dir)
+    bad, good = checked.filter(F.size("broken") > 0), checked.filter(F.size("broken") == 0)
+    repeated = good.groupBy(*key).agg(F.count("*").alias("_rows")).filter("_rows > 1").select(*key)
+    shared = good.join(repeated, key, "left_semi").withColumn(
+        "broken", F.array(F.lit("primary_key:" + ",".join(key))))
+    bad.unionByName(shared.select(*checked.columns)).write.parquet(quarantine)
+    set_aside = spark.read.parquet(quarantine).count()
+
+    unique = good.join(repeated, key, "left_anti")
+    current = read_stored_table(spark, target, schema) if mode == "append" else None
+    fresh = unique if current is None else unique.join(current.select(*key), key, "left_anti")
+    folder = stage_load(conform(fresh, schema, loaded_at), target)
+    loaded = spark.read.schema(schema).parquet(folder).count()
+    before = current.count() if current is not None else 0
+    accept_load(spark, folder, replace=mode == "overwrite")
+    return QuarantineResult(table_name, set_aside, checked.count() - set_aside - loaded, loaded, before + loaded)
 
 
 def load_deposits(decoded: DataFrame, target: str,
@@ -127,7 +169,7 @@ def loaded_rows(spark: SparkSession, result: LoadResult, target: str) -> DataFra
     """The rows a load wrote, or an empty table of the right schema when rejected."""
     schema, _ = TABLES[result.table_name]
     if result.status == "loaded":
-        return spark.read.schema(schema).parquet(target)
+        return read_stored_table(spark, target, schema)
     return spark.createDataFrame([], schema)
 
 
@@ -144,7 +186,7 @@ def refresh_warehouse(inputs: dict[str, DataFrame | None], warehouse: str, mode:
         target = os.path.join(warehouse, name)
         if df is None:
             spark = spark or SparkSession.getActiveSession()
-            current = read_folder_table(spark, target, TABLES[name][0])
+            current = read_stored_table(spark, target, TABLES[name][0])
             rows.append((name, mode, "skipped", 0, current.count() if current is not None else 0))
             continue
         spark = df.sparkSession
@@ -158,7 +200,7 @@ def table_status(spark: SparkSession, warehouse: str, names: list[str]) -> DataF
     """Whether each named table exists below ``warehouse`` and its row count (0 if absent)."""
     rows = []
     for name in dict.fromkeys(names):
-        df = read_folder_table(spark, os.path.join(warehouse, name))
+        df = read_stored_table(spark, os.path.join(warehouse, name))
         rows.append((name, df is not None, df.count() if df is not None else 0))
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("exists", T.BooleanType()),
@@ -185,18 +227,18 @@ def merge_transactions(current: DataFrame, updates: DataFrame, target: str,
     Updates that break the load constraints leave the table unchanged.
     """
     schema, contract = TABLES["l2_transactions"]
-    stamped = conform(updates, schema, loaded_at)
+    spark, columns = current.sparkSession, schema.fieldNames()
+    staged = run_folder(spark, "merge_updates")
+    conform(updates, schema, loaded_at).write.parquet(staged)
+    stamped = spark.read.schema(schema).parquet(staged)
     violations = check_constraints(stamped, contract)
     if violations:
-        unchanged = current.select(*[f.name for f in schema.fields])
-        rows = _write_counted(unchanged, target, "overwrite")
+        rows = _write_counted(current.select(*columns), target, "overwrite")
         return MergeResult("rejected", 0, 0, rows, violations)
-    keys = stamped.select("hash")
-    replaced = keys.join(current.select("hash"), "hash", "left_semi").count()
-    kept = current.join(keys, "hash", "left_anti").select(*[f.name for f in schema.fields])
-    merged = kept.unionByName(stamped)
-    rows = _write_counted(merged, target, "overwrite")
+    kept = current.join(stamped.select("hash"), "hash", "left_anti").select(*columns)
+    rows = _write_counted(kept.unionByName(stamped), target, "overwrite")
     total = stamped.count()
+    replaced = stamped.select("hash").join(current.select("hash"), "hash", "left_semi").count()
     return MergeResult("merged", total - replaced, replaced, rows, [])
 
 

@@ -77,6 +77,7 @@ PLAIN = {
     "load_deposits": warehouse.LOAD_DEPOSITS_SQL,
     "load_transactions": warehouse.LOAD_TRANSACTIONS_SQL,
     "merge_transactions": warehouse.MERGE_TRANSACTIONS_SQL,
+    "load_with_quarantine": pipeline.LOAD_WITH_QUARANTINE_SQL,
     "retention_from_raw": pipeline.RETENTION_FROM_RAW_SQL,
     "streaming_deposit_decode": incremental.STREAMING_DEPOSIT_DECODE_SQL,
     "ingest_pages_incrementally": incremental.INGEST_PAGES_INCREMENTALLY_SQL,

@@ -5,6 +5,7 @@ import tempfile
 
 from bridgescope.plans import jobs, pipeline, warehouse
 from bridgescope.plans.models import Models
+from bridgescope.plans.stored_tables import read_stored_table
 from bridgescope.sources.tables import read_table
 from compare import _norm
 
@@ -34,8 +35,11 @@ def test_refresh_from_pages_appends_and_rebuilds(spark, sf_dir):
     marts_dir = os.path.join(folder, "marts")
     out = {r.name: r for r in pipeline.refresh_from_pages(spark, pages, folder, marts_dir,
                                                           address, topic0).collect()}
-    deposits = spark.read.parquet(os.path.join(folder, "bridge_deposits"))
-    txs = spark.read.parquet(os.path.join(folder, "l2_transactions"))
+    deposits = read_stored_table(spark, os.path.join(folder, "bridge_deposits"))
+    txs = read_stored_table(spark, os.path.join(folder, "l2_transactions"))
+    for name in ("bridge_deposits", "l2_transactions"):
+        assert out[name].rows_added > 0
+        assert out[name].row_count == read_table(spark, sf_dir, name).count() + out[name].rows_added
     assert out["bridge_deposits"].row_count == deposits.count()
     assert out["l2_transactions"].row_count == txs.count()
     m = Models(deposits, txs)
