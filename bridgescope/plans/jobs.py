@@ -7,15 +7,18 @@ put their output below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, marts,
-                                   journeys, profile, quality, retention)
-from bridgescope.plans import pipeline, warehouse
+from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, forecast,
+                                   journeys, launches, marts, profile, quality, retention, scripts,
+                                   staging)
+from bridgescope.plans import monthly_table, pipeline, warehouse
 from bridgescope.plans.models import SHARED_MODELS, Models, write_models
 from bridgescope.session import checkpoint_root, run_folder
 from bridgescope.sources import blocks, csv_files, explorer, timeline
@@ -585,3 +588,57 @@ def transactions_csv_exchange(spark: SparkSession, source_dir: str) -> DataFrame
     out = run_folder(spark, "csv_transactions")
     csv_files.write_csv(read_table(spark, source_dir, "l2_transactions"), out)
     return csv_files.read_decoded_csv(spark, out, TRANSACTION_SCHEMA)
+
+
+def recipient_activity_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cohort and segment, depositors that are active only through the wallet they bridged to."""
+    m = _models(spark, source_dir)
+    return journeys.recipient_activity_gap(m.segmented_users, m.staged_deposits, m.staged_transactions)
+
+
+def first_activity_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first activity on L2 and segment, depositors, and how many came back or churned."""
+    m = _models(spark, source_dir)
+    return journeys.first_activity_outcomes(m.segmented_users, m.staged_transactions, m.wallet_months, m.as_of)
+
+
+def launch_month_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product launch with new depositors and active senders in the months around it."""
+    return launches.launch_month_activity(read_table(spark, source_dir, "product_timeline"),
+                                          monthly_active_depositors(spark, source_dir))
+
+
+def scripted_wallets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Senders that act like scripts rather than people, with what gives them away."""
+    return scripts.scripted_wallets(_models(spark, source_dir).staged_transactions)
+
+
+def retention_without_scripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention matrix of the depositors that don't act like scripts."""
+    m = _models(spark, source_dir)
+    people = m.segmented_users.join(scripts.scripted_wallets(m.staged_transactions), "user_address", "left_anti")
+    return retention.cohort_retention(people, m.wallet_months, excluded_sender=m.excluded_sender)
+
+
+def retention_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention rates that cohorts will reach in months to come."""
+    m = _models(spark, source_dir)
+    counts = retention.retention_counts(retention.activity_masks(m.segmented_users, m.wallet_months))
+    return forecast.retention_forecast(_written(counts, run_folder(spark, "retention_counts")), m.as_of)
+
+
+# Upkeep of stored data
+
+def pages_to_refetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The explorer requests still to be made so that no page is missing."""
+    return explorer.pages_to_refetch(read_table(spark, source_dir, "explorer_pages"))
+
+
+def refresh_changed_months(spark: SparkSession, source_dir: str,
+                           since: dt.datetime = monthly_table.DEFAULT_SINCE) -> DataFrame:
+    """Store the monthly activity of the transactions loaded before ``since``, then add the later ones."""
+    path = os.path.join(run_folder(spark, "monthly"), "monthly_activity")
+    transactions = read_table(spark, source_dir, "l2_transactions")
+    earlier = transactions.filter(~F.coalesce(F.col("loaded_at") >= F.lit(since), F.lit(False)))
+    monthly_table.write_monthly_table(activity.monthly_activity(staging.stage_transactions(earlier)), path)
+    return monthly_table.refresh_changed_months(transactions, path, since)

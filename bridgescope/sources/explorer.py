@@ -176,3 +176,51 @@ select g.chunk_start, least(g.chunk_start + 99999, 30000000) as chunk_end,
        sum(coalesce(c.logs, 0)) over (order by g.chunk_start) as running_total
 from g left join c using (chunk_start)
 """
+
+
+def pages_to_refetch(pages: DataFrame) -> DataFrame:
+    """The requests still to be made so that no page is missing.
+
+    A request is an action, address (lower-cased), block range and page number.  It is settled by one good
+    page: a success whose whole body is a JSON array, or the answer that nothing was found.  ``failed``
+    requests landed without a good page.  ``next_page`` requests never landed, although the page before
+    them came back full.  Pages are reduced to a row per request first, so bodies don't move.
+    """
+    body = F.concat(F.lit('{"records":'), F.col("result"), F.lit("}"))
+    array = F.when(F.col("result").rlike(r"(?s)^\s*\[.*\]\s*$"), F.from_json(body, "records array<string>")["records"])
+    nothing = ((F.col("action") == "getLogs") & (F.col("message") == NO_LOGS_MESSAGE)) | (
+        (F.col("action") == "txlist") & (F.col("message") == NO_TXS_MESSAGE))
+    request = ["action", "address", "from_block", "to_block", "page"]
+    landed = pages.filter(F.col("action").isin("getLogs", "txlist")).select(
+        "action", F.lower("address").alias("address"), *request[2:], "page_size", "status", "message", "fetched_at",
+        "page_id", nothing.alias("nothing"), F.size(array).alias("records"), array.isNotNull().alias("whole"))
+    good = ((F.col("status") == "1") & F.col("whole")) | ((F.col("status") == "0") & F.col("nothing"))
+    asked = landed.groupBy(*request).agg(
+        F.count("*").alias("attempts"), F.bool_or(good).alias("good"),
+        F.bool_or(good & F.col("whole") & (F.col("records") >= F.col("page_size"))).alias("full"),
+        F.max_by("message", F.struct("fetched_at", "page_id")).alias("last_message"))
+    failed = asked.filter(~F.col("good")).select(*request, F.lit("failed").alias("reason"), "attempts", "last_message")
+    following = asked.filter("full").withColumn("page", F.col("page") + 1).select(*request)
+    missing = following.join(asked.select(*request), request, "left_anti").select(
+        *request, F.lit("next_page").alias("reason"), F.lit(0).cast("long").alias("attempts"),
+        F.lit(None).cast("string").alias("last_message"))
+    return failed.unionByName(missing)
+
+
+PAGES_TO_REFETCH_SQL = f"""
+with p as (select action, lower(address) as address, from_block, to_block, page, page_size, message, fetched_at, page_id,
+                  coalesce(json_type(case when json_valid(result) then result end) = 'ARRAY', false) as whole,
+                  case when json_valid(result) then json_array_length(result) end as records, status
+           from explorer_pages where action in ('getLogs', 'txlist')),
+g as (select *, (status = '1' and whole) or (status = '0' and message =
+                 case action when 'getLogs' then '{NO_LOGS_MESSAGE}' else '{NO_TXS_MESSAGE}' end) as good from p),
+a as (select action, address, from_block, to_block, page, count(*) as attempts, bool_or(good) as good,
+             bool_or(good and whole and records >= page_size) as "full",
+             (list(message order by fetched_at desc, page_id desc))[1] as last_message
+      from g group by all)
+select action, address, from_block, to_block, page, 'failed' as reason, attempts, last_message from a where not good
+union all
+select action, address, from_block, to_block, page + 1, 'next_page', 0, null from a
+where "full" and not exists (select 1 from a b where b.action = a.action and b.address = a.address
+  and b.from_block = a.from_block and b.to_block = a.to_block and b.page = a.page + 1)
+"""

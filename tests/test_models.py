@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from bridgescope.operators import (activity, clusters, cohorts, decode, journeys, marts, profile,
-                                   quality, retention, staging)
+from bridgescope.operators import (activity, clusters, cohorts, decode, journeys, launches, marts,
+                                   profile, quality, retention, staging)
 from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.streaming import incremental
-from bridgescope.plans import jobs, pipeline, warehouse
+from bridgescope.plans import jobs, monthly_table, pipeline, warehouse
 from bridgescope.plans.models import self_contained
 from compare import assert_same, duck
 
@@ -52,6 +52,9 @@ CASES = {
     "cohort_value": retention.COHORT_VALUE_SQL,
     "bridge_round_trips": journeys.BRIDGE_ROUND_TRIPS_SQL,
     "segment_migration": journeys.SEGMENT_MIGRATION_SQL,
+    "recipient_activity_gap": journeys.RECIPIENT_ACTIVITY_GAP_SQL,
+    "first_activity_outcomes": journeys.FIRST_ACTIVITY_OUTCOMES_SQL,
+    "launch_month_activity": launches.LAUNCH_MONTH_ACTIVITY_SQL,
 }
 
 PLAIN = {
@@ -67,6 +70,8 @@ PLAIN = {
     "scan_event_logs": explorer.SCAN_EVENT_LOGS_SQL,
     "land_bridge_logs": explorer.LAND_BRIDGE_LOGS_SQL,
     "land_wallet_pages": explorer.LAND_WALLET_PAGES_SQL,
+    "pages_to_refetch": explorer.PAGES_TO_REFETCH_SQL,
+    "refresh_changed_months": monthly_table.REFRESH_CHANGED_MONTHS_SQL,
     "block_chunk_counts": explorer.BLOCK_CHUNK_COUNTS_SQL,
     "block_at_date": blocks.BLOCK_AT_DATE_SQL,
     "read_product_timeline": timeline.READ_PRODUCT_TIMELINE_SQL,
