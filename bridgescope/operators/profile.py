@@ -59,6 +59,9 @@ def depositor_wallets(deposits: DataFrame, start_date: str = "2025-01-27") -> Da
 
 WALLET_COLUMNS = ["_from", "from_address", "from"]
 
+FILTER_BITS = 16
+MAX_FILTER_WALLETS = 10_000_000  # about 60 MB in each executor
+
 
 def distinct_wallets(rows: DataFrame, start_date: str | None = None) -> DataFrame:
     """Distinct lower-cased senders of any deposit-like table from ``start_date`` on.
@@ -87,6 +90,23 @@ def wallet_list(deposits: DataFrame) -> DataFrame:
     return deposits.select(F.lower("from_address").alias("wallet")).distinct()
 
 
+def in_wallet_filter(rows: DataFrame, wallets: DataFrame, max_wallets: int = MAX_FILTER_WALLETS) -> DataFrame:
+    """Drop most rows whose ``wallet`` isn't listed, without a shuffle; listed wallets always stay.
+
+    Each listed wallet sets one of ``FILTER_BITS`` bits per wallet, so about one in ``FILTER_BITS`` others
+    passes.  The bits go to every task as words of 64, four wallets each.  With more than ``max_wallets``
+    wallets they would be too large to send, and the rows are returned as they are.
+    """
+    count = wallets.count()
+    if not 0 < count <= max_wallets:
+        return rows
+    bit = F.pmod(F.xxhash64("wallet"), F.lit(count * FILTER_BITS))
+    word, place = F.floor(bit / 64).alias("_word"), F.pmod(bit, F.lit(64)).cast("int")
+    bits = wallets.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits"))
+    found = rows.withColumns({"_word": word, "_place": place}).join(F.broadcast(bits), "_word")
+    return found.filter(F.call_function("getbit", "_bits", "_place") == 1).select(*rows.columns)
+
+
 def wallet_transactions(txs: DataFrame, wallets: DataFrame, start_block: int | None = None,
                         end_block: int | None = None) -> DataFrame:
     """Each (wallet, transaction) pair where the wallet sent or received it.
@@ -94,7 +114,8 @@ def wallet_transactions(txs: DataFrame, wallets: DataFrame, start_block: int | N
     Each transaction is exploded into its distinct non-NULL parties and
     semi-joined to the wallet list on equality, instead of joining on
     ``from = wallet OR to = wallet``, which Spark could only run as a
-    nested loop.  A self-transfer yields one row.
+    nested loop.  A self-transfer yields one row.  Most transactions of other
+    wallets are dropped before the join shuffles them.
     """
     rows = txs
     if start_block is not None:
@@ -107,7 +128,8 @@ def wallet_transactions(txs: DataFrame, wallets: DataFrame, start_block: int | N
         F.lower("to_address").alias("to_address"),
     ).withColumn("wallet", F.explode(F.array_distinct(
         F.filter(F.array("from_address", "to_address"), lambda x: x.isNotNull()))))
-    tagged = parties.join(wallets.select("wallet"), "wallet", "left_semi")
+    listed = wallets.select("wallet").filter("wallet is not null")
+    tagged = in_wallet_filter(parties, listed).join(listed, "wallet", "left_semi")
     return tagged.select("wallet", "hash", "block_number", "datetime", "from_address",
                          "to_address")
 

@@ -2,7 +2,9 @@
 
 import pytest
 
+from bridgescope.operators import profile
 from bridgescope.plans import jobs
+from bridgescope.sources.tables import read_table
 
 CORE = ["cohort_retention", "user_dimension", "activity_buckets", "wallet_trading_sessions",
         "monthly_activity", "normalize_transactions", "decode_bridge_logs", "wallet_transactions",
@@ -45,3 +47,19 @@ def test_bucket_mart_joins_preaggregated_rows(spark, sf_dir):
     join_at = next(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
     below = "\n".join(plan.splitlines()[join_at:])
     assert "HashAggregate(keys=[activity_month" in below
+
+
+def test_wallet_filter_spares_the_shuffle(spark, sf_dir):
+    txs = read_table(spark, sf_dir, "l2_transactions")
+    wallets = profile.wallet_list(read_table(spark, sf_dir, "bridge_deposits")).filter("wallet is not null")
+    parties = txs.selectExpr("hash", "lower(from_address) as wallet").filter("wallet is not null")
+    listed = parties.join(wallets, "wallet", "left_semi").select(*parties.columns)
+    kept = profile.in_wallet_filter(parties, wallets)
+    assert kept.columns == parties.columns
+    assert listed.exceptAll(kept).count() == 0
+    others = parties.count() - listed.count()
+    assert others > 500 and kept.count() - listed.count() < others / 8
+    assert profile.in_wallet_filter(parties, wallets, max_wallets=10).count() == parties.count()
+    # The filter works in the tasks that read the transactions: it stands below the shuffle of the last join.
+    plan = profile.wallet_transactions(txs, wallets)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("getbit")
