@@ -112,7 +112,7 @@ def wallet_transactions(txs: DataFrame, wallets: DataFrame, start_block: int | N
     """Each (wallet, transaction) pair where the wallet sent or received it.
 
     Each transaction is exploded into its distinct non-NULL parties and
-    semi-joined to the wallet list on equality, instead of joining on
+    joined to the wallet list on equality, instead of joining on
     ``from = wallet OR to = wallet``, which Spark could only run as a
     nested loop.  A self-transfer yields one row.  Most transactions of other
     wallets are dropped before the join shuffles them.
@@ -128,8 +128,9 @@ def wallet_transactions(txs: DataFrame, wallets: DataFrame, start_block: int | N
         F.lower("to_address").alias("to_address"),
     ).withColumn("wallet", F.explode(F.array_distinct(
         F.filter(F.array("from_address", "to_address"), lambda x: x.isNotNull()))))
-    listed = wallets.select("wallet").filter("wallet is not null")
-    tagged = in_wallet_filter(parties, listed).join(listed, "wallet", "left_semi")
+    # An inner join with distinct wallets, since a semi-join would be pushed below the filter.
+    listed = wallets.select("wallet").filter("wallet is not null").distinct()
+    tagged = in_wallet_filter(parties, listed).join(listed, "wallet")
     return tagged.select("wallet", "hash", "block_number", "datetime", "from_address",
                          "to_address")
 

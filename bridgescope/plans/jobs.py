@@ -15,9 +15,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, forecast,
-                                   journeys, launches, marts, profile, quality, retention, scripts,
-                                   staging)
+from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, drivers,
+                                   forecast, journeys, launches, marts, names, profile, quality,
+                                   restated, retention, scripts, staging)
 from bridgescope.plans import monthly_table, pipeline, warehouse
 from bridgescope.plans.models import SHARED_MODELS, Models, write_models
 from bridgescope.session import checkpoint_root, run_folder
@@ -627,6 +627,26 @@ def retention_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.retention_forecast(_written(counts, run_folder(spark, "retention_counts")), m.as_of)
 
 
+def recover_function_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names for transactions that came without one, from other calls of the same method."""
+    return names.recover_function_names(_models(spark, source_dir).staged_transactions)
+
+
+def retention_drivers(spark: SparkSession, source_dir: str, months: int = 3) -> DataFrame:
+    """Retention after some months by bridged volume, transactions, time zone and main activity."""
+    m = _models(spark, source_dir)
+    return drivers.retention_drivers(m.segmented_users, m.staged_transactions, m.monthly_activity,
+                                     m.wallet_trading_sessions, months)
+
+
+def restated_retention(spark: SparkSession, source_dir: str,
+                       published_at: dt.datetime = monthly_table.DEFAULT_SINCE) -> DataFrame:
+    """Cells of the retention matrix that changed through data loaded after it was published."""
+    tables = [read_table(spark, source_dir, name) for name in ("bridge_deposits", "l2_transactions")]
+    published = Models(*(table.filter(restated.loaded_before(published_at)) for table in tables))
+    return restated.restated_retention(published.cohort_retention(), Models(*tables).cohort_retention())
+
+
 # Upkeep of stored data
 
 def pages_to_refetch(spark: SparkSession, source_dir: str) -> DataFrame:

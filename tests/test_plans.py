@@ -60,6 +60,12 @@ def test_wallet_filter_spares_the_shuffle(spark, sf_dir):
     others = parties.count() - listed.count()
     assert others > 500 and kept.count() - listed.count() < others / 8
     assert profile.in_wallet_filter(parties, wallets, max_wallets=10).count() == parties.count()
-    # The filter works in the tasks that read the transactions: it stands below the shuffle of the last join.
-    plan = profile.wallet_transactions(txs, wallets)._jdf.queryExecution().sparkPlan().toString()
-    assert plan.index("LeftSemi") < plan.index("getbit")
+    # The filter works in the tasks that read the transactions, below the shuffle of the last join.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(profile.wallet_transactions(txs, wallets))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan
+    assert plan.index("Exchange hashpartitioning(wallet") < plan.index("getbit")
