@@ -88,3 +88,22 @@ def approx_cohort_retention(users: DataFrame, months: DataFrame,
         "month0_active_users", "est_active_users",
         (F.lit(100.0) * F.col("est_active_users") / F.col("cohort_size"))
         .alias("est_retention_rate"))
+
+
+def sender_summaries(staged_txs: DataFrame, lg_k: int = SENDER_LG_K) -> DataFrame:
+    """A sketch of the senders of each month.  Summaries of parts of the transactions can be stored side by side."""
+    return staged_txs.groupBy(month_text("block_timestamp").alias("activity_month")).agg(
+        F.hll_sketch_agg("from_address", F.lit(lg_k)).alias("senders"))
+
+
+def rolling_active_senders(summaries: DataFrame, spans: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
+    """Estimated distinct senders of the last months, from stored summaries alone.
+
+    A month may have several summaries, one for each load that held some of its transactions.
+    """
+    stored = summaries.withColumn("_month", month_index("activity_month"))
+    asked = stored.select("activity_month", F.col("_month").alias("_end")).distinct().select(
+        "activity_month", "_end", F.explode(F.array(*map(F.lit, spans))).alias("span_months"))
+    parts = asked.withColumn("_month", F.explode(F.sequence(F.col("_end") - F.col("span_months") + 1, F.col("_end"))))
+    return parts.join(stored.select("_month", "senders"), "_month").groupBy("activity_month", "span_months").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("senders")).cast("double").alias("est_active_senders"))

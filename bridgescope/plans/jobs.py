@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgescope.operators import (activity, approx, churn, clusters, cohorts, decode, drivers,
-                                   forecast, journeys, launches, marts, names, profile, quality,
-                                   restated, retention, scripts, staging)
+                                   forecast, history, journeys, launches, marts, names, profile,
+                                   quality, restated, retention, scripts, staging)
 from bridgescope.plans import monthly_table, pipeline, warehouse
 from bridgescope.plans.models import SHARED_MODELS, Models, write_models
+from bridgescope.plans.stored_tables import read_stored_table
 from bridgescope.session import checkpoint_root, run_folder
 from bridgescope.sources import blocks, csv_files, explorer, timeline
 from bridgescope.sources.tables import (DEPOSIT_SCHEMA, EXPLORER_PAGE_SCHEMA, RAW_LOG_SCHEMA,
@@ -662,3 +663,38 @@ def refresh_changed_months(spark: SparkSession, source_dir: str,
     earlier = transactions.filter(~F.coalesce(F.col("loaded_at") >= F.lit(since), F.lit(False)))
     monthly_table.write_monthly_table(activity.monthly_activity(staging.stage_transactions(earlier)), path)
     return monthly_table.refresh_changed_months(transactions, path, since)
+
+
+def extraction_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks of the analysis window whose bridge logs were never fully fetched."""
+    found = blocks.block_at_date(read_table(spark, source_dir, "chain_blocks"), "before").filter("chain_id = 1")
+    at = {r.date.isoformat(): r.block_number for r in found.filter(
+        F.col("date").cast("string").isin(staging.WINDOW_START, staging.WINDOW_END)).collect()}
+    return explorer.extraction_gaps(read_table(spark, source_dir, "explorer_pages"),
+                                    at.get(staging.WINDOW_START), at.get(staging.WINDOW_END))
+
+
+def replace_deposit_period(spark: SparkSession, source_dir: str, start: str = "2025-06-01", end: str = "2025-07-01",
+                           report_dir: str | None = None) -> DataFrame:
+    """The deposit table with one period extracted anew; the report holds the rows removed and added."""
+    folder = run_folder(spark, "replaced_period")
+    target = os.path.join(folder, "bridge_deposits")
+    decoded = decode.decode_bridge_logs(read_table(spark, source_dir, "raw_bridge_logs"))
+    removed, added = warehouse.replace_period(
+        decoded, read_table(spark, source_dir, "bridge_deposits"), target, os.path.join(folder, "quarantine"),
+        *(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) for day in (start, end)))
+    _write_report(spark, report_dir, {"removed": removed, "added": added})
+    return read_stored_table(spark, target, DEPOSIT_SCHEMA)
+
+
+def user_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write when each depositor's segment, tier, churn flag and engagement changed, by monthly snapshots."""
+    m = _models(spark, source_dir)
+    return _written(history.user_status_history(m.staged_deposits, m.wallet_months), run_folder(spark, "status_history"))
+
+
+def rolling_active_senders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated senders of the last 3, 6 and 12 months, from summaries stored by month."""
+    folder = run_folder(spark, "sender_summaries")
+    return approx.rolling_active_senders(
+        _written(approx.sender_summaries(_models(spark, source_dir).staged_transactions), folder))

@@ -190,3 +190,23 @@ from n_{name}""")
 
 
 LOAD_WITH_QUARANTINE_SQL = _load_with_quarantine_sql()
+
+
+def _replace_deposit_period_sql() -> str:
+    from bridgescope.operators.decode import DECODE_BRIDGE_LOGS_SQL
+    rules = quality.DEPOSIT_CONSTRAINTS
+    bad = " or ".join([f"{c} is null" for c in rules["not_null"]]
+                      + [f"coalesce(length({c}), 0) > {n}" for c, n in rules["max_length"].items()])
+    columns = ", ".join(f'"{c}"' for c in DEPOSIT_SCHEMA.fieldNames() if c != "loaded_at")
+    inside = "datetime >= timestamptz '2025-06-01 00:00:00+00' and datetime < timestamptz '2025-07-01 00:00:00+00'"
+    return f"""
+with d as (select distinct * from ({DECODE_BRIDGE_LOGS_SQL})),
+g as (select *, count(*) over (partition by tx_hash, log_index) as k from d where not ({bad})),
+f as (select * from g where k = 1 and {inside})
+select {columns}, loaded_at from bridge_deposits b where not ({inside})
+  and not exists (select 1 from f where f.tx_hash = b.tx_hash and f.log_index = b.log_index)
+union all select {columns}, timestamptz '2026-01-27 00:00:00+00' from f
+"""
+
+
+REPLACE_DEPOSIT_PERIOD_SQL = _replace_deposit_period_sql()

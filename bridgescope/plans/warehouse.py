@@ -119,17 +119,13 @@ class QuarantineResult:
     rows_after: int
 
 
-def load_good_rows(parsed: DataFrame, table_name: str, target: str, quarantine: str,
-                   loaded_at: dt.datetime = DEFAULT_LOADED_AT, mode: str = "overwrite") -> QuarantineResult:
-    """Load the rows that keep the table's constraints, and write the others to ``quarantine``.
+def separate_good_rows(parsed: DataFrame, table_name: str, quarantine: str) -> tuple[DataFrame, int, int]:
+    """(good rows, distinct rows, rows set aside) of a batch; the bad ones are written to ``quarantine``.
 
     Rows equal in all columns count once.  A row is set aside if it breaks a not-NULL or length
     constraint; of the others, all that share a key are set aside too, as none of them is known to be
-    right.  The column ``broken`` names the constraints.  On append, rows whose key the table holds
-    already are left out, which makes it safe to load the same pages again.
+    right.  The column ``broken`` names the constraints.
     """
-    if mode not in ("overwrite", "append"):
-        raise ValueError("mode must be 'overwrite' or 'append'")
     schema, contract = TABLES[table_name]
     spark, key = parsed.sparkSession, contract["key"]
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in parsed.columns
@@ -144,15 +140,51 @@ def load_good_rows(parsed: DataFrame, table_name: str, target: str, quarantine:
         "broken", F.array(F.lit("primary_key:" + ",".join(key))))
     bad.unionByName(shared.select(*checked.columns)).write.parquet(quarantine)
     set_aside = spark.read.parquet(quarantine).count()
+    return good.join(repeated, key, "left_anti").drop("broken"), checked.count(), set_aside
+
 
-    unique = good.join(repeated, key, "left_anti")
+def load_good_rows(parsed: DataFrame, table_name: str, target: str, quarantine: str,
+                   loaded_at: dt.datetime = DEFAULT_LOADED_AT, mode: str = "overwrite") -> QuarantineResult:
+    """Load the rows that :func:`separate_good_rows` finds good, and set the others aside.
+
+    On append, rows whose key the table holds already are left out, which makes it safe to load the same
+    pages again.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
+    schema, contract = TABLES[table_name]
+    spark, key = parsed.sparkSession, contract["key"]
+    good, distinct, set_aside = separate_good_rows(parsed, table_name, quarantine)
     current = read_stored_table(spark, target, schema) if mode == "append" else None
-    fresh = unique if current is None else unique.join(current.select(*key), key, "left_anti")
+    fresh = good if current is None else good.join(current.select(*key), key, "left_anti")
     folder = stage_load(conform(fresh, schema, loaded_at), target)
     loaded = spark.read.schema(schema).parquet(folder).count()
     before = current.count() if current is not None else 0
     accept_load(spark, folder, replace=mode == "overwrite")
-    return QuarantineResult(table_name, set_aside, checked.count() - set_aside - loaded, loaded, before + loaded)
+    return QuarantineResult(table_name, set_aside, distinct - set_aside - loaded, loaded, before + loaded)
+
+
+def replace_period(parsed: DataFrame, current: DataFrame, target: str, quarantine: str, start: dt.datetime,
+                   end: dt.datetime, loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+                   table_name: str = "bridge_deposits") -> tuple[int, int]:
+    """Replace the rows of ``current`` from ``start`` to before ``end`` by the good ones of a fresh extraction.
+
+    The new table is written to ``target`` and holds no key twice: a row outside the period goes if its key
+    now lies in it.  Returns the rows removed and added.
+    """
+    schema, contract = TABLES[table_name]
+    spark, key = parsed.sparkSession, contract["key"]
+    inside = (F.col("datetime") >= F.lit(start)) & (F.col("datetime") < F.lit(end))
+    good, _, _ = separate_good_rows(parsed, table_name, quarantine)
+    fresh_dir = run_folder(spark, "fresh_period")
+    conform(good.filter(inside), schema, loaded_at).write.parquet(fresh_dir)
+    fresh = spark.read.schema(schema).parquet(fresh_dir)
+    kept = current.select(*schema.fieldNames()).filter(~inside).join(fresh.select(*key), key, "left_anti")
+    folder = stage_load(kept.select(*schema.fieldNames()).unionByName(fresh), target)
+    added, after = fresh.count(), spark.read.parquet(folder).count()
+    removed = current.count() - (after - added)
+    accept_load(spark, folder, replace=True)
+    return removed, added
 
 
 def load_deposits(decoded: DataFrame, target: str,

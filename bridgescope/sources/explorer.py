@@ -178,26 +178,34 @@ from g left join c using (chunk_start)
 """
 
 
-def pages_to_refetch(pages: DataFrame) -> DataFrame:
-    """The requests still to be made so that no page is missing.
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """Landed pages of logs and transactions with lower-cased address, number of records, and ``good``.
 
-    A request is an action, address (lower-cased), block range and page number.  It is settled by one good
-    page: a success whose whole body is a JSON array, or the answer that nothing was found.  ``failed``
-    requests landed without a good page.  ``next_page`` requests never landed, although the page before
-    them came back full.  Pages are reduced to a row per request first, so bodies don't move.
+    A page is good if it is a success whose whole body is a JSON array, or the answer that nothing was
+    found, which holds no records.  ``records`` is NULL if the body is no array.
     """
     body = F.concat(F.lit('{"records":'), F.col("result"), F.lit("}"))
     array = F.when(F.col("result").rlike(r"(?s)^\s*\[.*\]\s*$"), F.from_json(body, "records array<string>")["records"])
-    nothing = ((F.col("action") == "getLogs") & (F.col("message") == NO_LOGS_MESSAGE)) | (
-        (F.col("action") == "txlist") & (F.col("message") == NO_TXS_MESSAGE))
-    request = ["action", "address", "from_block", "to_block", "page"]
+    nothing = (F.col("status") == "0") & F.when(F.col("action") == "getLogs", F.col("message") == NO_LOGS_MESSAGE).otherwise(
+        F.col("message") == NO_TXS_MESSAGE)
     landed = pages.filter(F.col("action").isin("getLogs", "txlist")).select(
-        "action", F.lower("address").alias("address"), *request[2:], "page_size", "status", "message", "fetched_at",
-        "page_id", nothing.alias("nothing"), F.size(array).alias("records"), array.isNotNull().alias("whole"))
-    good = ((F.col("status") == "1") & F.col("whole")) | ((F.col("status") == "0") & F.col("nothing"))
-    asked = landed.groupBy(*request).agg(
-        F.count("*").alias("attempts"), F.bool_or(good).alias("good"),
-        F.bool_or(good & F.col("whole") & (F.col("records") >= F.col("page_size"))).alias("full"),
+        "page_id", "fetched_at", "action", F.lower("address").alias("address"), "from_block", "to_block", "page",
+        "page_size", "message", nothing.alias("nothing"), (F.col("status") == "1").alias("success"),
+        F.when(array.isNotNull(), F.size(array)).alias("records"))
+    return landed.select("*", (F.col("nothing") | (F.col("success") & F.col("records").isNotNull())).alias("good"))
+
+
+def pages_to_refetch(pages: DataFrame) -> DataFrame:
+    """The requests still to be made so that no page is missing.
+
+    A request is an action, address (lower-cased), block range and page number, and one good page settles
+    it.  ``failed`` requests landed without a good page.  ``next_page`` requests never landed, although the
+    page before them came back full.  Pages are reduced to a row per request first, so bodies don't move.
+    """
+    request = ["action", "address", "from_block", "to_block", "page"]
+    asked = judged_pages(pages).groupBy(*request).agg(
+        F.count("*").alias("attempts"), F.bool_or("good").alias("good"),
+        F.bool_or(F.col("good") & (F.col("records") >= F.col("page_size"))).alias("full"),
         F.max_by("message", F.struct("fetched_at", "page_id")).alias("last_message"))
     failed = asked.filter(~F.col("good")).select(*request, F.lit("failed").alias("reason"), "attempts", "last_message")
     following = asked.filter("full").withColumn("page", F.col("page") + 1).select(*request)
@@ -207,6 +215,48 @@ def pages_to_refetch(pages: DataFrame) -> DataFrame:
     return failed.unionByName(missing)
 
 
+def fetched_ranges(pages: DataFrame) -> DataFrame:
+    """(address, from_block, to_block) of the log ranges whose pages all came back, up to one that wasn't full."""
+    key = ["address", "from_block", "to_block", "page_size"]
+    good = judged_pages(pages).filter((F.col("action") == "getLogs") & F.col("good") & (F.col("page") >= 1)).groupBy(
+        *key, "page").agg(F.bool_or(F.col("nothing") | (F.col("records") < F.col("page_size"))).alias("last"))
+    # Pages 1 to k are all there exactly if the k-th good page is page k.
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("page"))
+    return good.withColumn("_place", place).filter((F.col("_place") == F.col("page")) & F.col("last")).select(
+        "address", "from_block", "to_block").distinct()
+
+
+def _islands(ranges: DataFrame, *group: str) -> DataFrame:
+    """Join ranges of a group that overlap or touch."""
+    order = Window.partitionBy(*group).orderBy("from_block", "to_block")
+    reached = F.max("to_block").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("from_block") <= F.col("_reached") + 1, 0).otherwise(1)
+    return ranges.withColumn("_reached", reached).withColumn("_island", F.sum(opens).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).groupBy(*group, "_island").agg(
+        F.min("from_block").alias("from_block"), F.max("to_block").alias("to_block")).drop("_island")
+
+
+def extraction_gaps(pages: DataFrame, first_block: int | None, last_block: int | None,
+                    bucket: int = 100_000) -> DataFrame:
+    """Per address the runs of blocks from ``first_block`` to ``last_block`` whose logs were never fully fetched.
+
+    Ranges are joined within buckets of blocks first, so a much-fetched address isn't sorted by one task.
+    Without a first or last block there are no gaps to speak of and no rows.
+    """
+    ranges = fetched_ranges(pages).filter(F.col("from_block") <= F.col("to_block")).withColumn(
+        "_bucket", F.floor(F.col("from_block") / bucket))
+    joined = _islands(ranges, "address", "_bucket").select("address", "from_block", "to_block")
+    ends = judged_pages(pages).filter(F.col("action") == "getLogs").select("address").distinct().withColumn(
+        "from_block", F.explode(F.array(F.lit(first_block).cast("long") - 1, F.lit(last_block).cast("long") + 1)))
+    islands = _islands(joined.unionByName(ends.withColumn("to_block", F.col("from_block"))), "address")
+    before = F.lag("to_block").over(Window.partitionBy("address").orderBy("from_block"))
+    gaps = islands.select("address", F.greatest(before + 1, F.lit(first_block)).alias("gap_start"),
+                          F.least(F.col("from_block") - 1, F.lit(last_block)).alias("gap_end"), before.alias("_before"))
+    return gaps.filter(F.col("_before").isNotNull() & (F.col("gap_start") <= F.col("gap_end"))).select(
+        "address", F.col("gap_start").cast("long").alias("gap_start"), F.col("gap_end").cast("long").alias("gap_end"),
+        (F.col("gap_end") - F.col("gap_start") + 1).cast("long").alias("blocks"))
+
+
 PAGES_TO_REFETCH_SQL = f"""
 with p as (select action, lower(address) as address, from_block, to_block, page, page_size, message, fetched_at, page_id,
                   coalesce(json_type(case when json_valid(result) then result end) = 'ARRAY', false) as whole,
@@ -224,3 +274,31 @@ select action, address, from_block, to_block, page + 1, 'next_page', 0, null fro
 where "full" and not exists (select 1 from a b where b.action = a.action and b.address = a.address
   and b.from_block = a.from_block and b.to_block = a.to_block and b.page = a.page + 1)
 """
+
+
+def _extraction_gaps_sql() -> str:
+    from bridgescope.sources.blocks import BLOCK_AT_DATE_SQL
+    return f"""
+with b as ({BLOCK_AT_DATE_SQL}),
+w as (select (select block_number from b where chain_id = 1 and date = date '2025-01-27') as lo,
+             (select block_number from b where chain_id = 1 and date = date '2026-01-27') as hi),
+p as (select lower(address) as address, from_block, to_block, page_size, page, status, message,
+             coalesce(json_type(case when json_valid(result) then result end) = 'ARRAY', false) as whole,
+             case when json_valid(result) then json_array_length(result) end as records
+      from explorer_pages where action = 'getLogs'),
+g as (select * exclude (records), case when status = '0' then 0 else records end as records from p
+      where (status = '1' and whole) or (status = '0' and message = '{NO_LOGS_MESSAGE}')),
+f as (select distinct address, from_block, to_block from g k where k.page >= 1 and k.records < k.page_size
+      and (select count(distinct q.page) from g q where q.address = k.address and q.from_block = k.from_block
+           and q.to_block = k.to_block and q.page_size = k.page_size and q.page between 1 and k.page) = k.page),
+a as (select distinct address from p),
+starts as (select address, lo as x from a, w union select address, to_block + 1 from f),
+s as (select distinct starts.address, x, lo, hi from starts, w where x between lo and hi and not exists (
+        select 1 from f where f.address = starts.address and x between f.from_block and f.to_block)),
+e as (select s.address, s.x as gap_start, least(s.hi, coalesce((select min(f.from_block) - 1 from f
+        where f.address = s.address and f.from_block > s.x and f.to_block >= f.from_block), s.hi)) as gap_end from s)
+select address, gap_start, gap_end, gap_end - gap_start + 1 as blocks from e
+"""
+
+
+EXTRACTION_GAPS_SQL = _extraction_gaps_sql()

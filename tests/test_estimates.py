@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from bridgescope.operators import approx, churn, clusters
 from bridgescope.plans import jobs
@@ -119,3 +120,20 @@ def test_churn_model_beats_chance_on_held_out_users(spark, sf_dir):
     scores, auc = churn.churn_risk_scores(m.user_dimension, m.monthly_activity, "2026-01")
     assert scores.count() == m.user_dimension.count()
     assert auc is not None and auc > 0.6
+
+
+def test_rolling_senders_from_stored_summaries(spark, sf_dir):
+    txs = Models.from_folder(spark, sf_dir).staged_transactions
+    late = F.col("block_timestamp") >= F.lit("2025-09-15").cast("timestamp")
+    # Two loads that share a month: their summaries are stored side by side.
+    stored = approx.sender_summaries(txs.filter(~late)).unionByName(approx.sender_summaries(txs.filter(late)))
+    found = {(r.activity_month, r.span_months): r.est_active_senders
+             for r in approx.rolling_active_senders(stored).collect()}
+    senders = {}
+    for r in txs.selectExpr("date_format(block_timestamp, 'yyyy-MM') as m", "from_address as a").distinct().collect():
+        senders.setdefault(int(r.m[:4]) * 12 + int(r.m[5:]), set()).add(r.a)
+    assert len(found) == 3 * len(senders)
+    for (month, span), estimate in found.items():
+        end = int(month[:4]) * 12 + int(month[5:])
+        exact = len(set().union(*(senders.get(end - k, set()) for k in range(span))))
+        assert abs(estimate - exact) <= 0.03 * exact

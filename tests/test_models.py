@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from bridgescope.operators import (activity, clusters, cohorts, decode, drivers, journeys, launches,
-                                   marts, names, profile, quality, restated, retention, staging)
+from bridgescope.operators import (activity, clusters, cohorts, decode, drivers, history, journeys,
+                                   launches, marts, names, profile, quality, restated, retention,
+                                   staging)
 from bridgescope.sources import blocks, explorer, timeline
 from bridgescope.streaming import incremental
 from bridgescope.plans import jobs, monthly_table, pipeline, warehouse
@@ -55,6 +56,7 @@ CASES = {
     "recipient_activity_gap": journeys.RECIPIENT_ACTIVITY_GAP_SQL,
     "first_activity_outcomes": journeys.FIRST_ACTIVITY_OUTCOMES_SQL,
     "launch_month_activity": launches.LAUNCH_MONTH_ACTIVITY_SQL,
+    "user_status_history": history.USER_STATUS_HISTORY_SQL,
     "recover_function_names": names.RECOVER_FUNCTION_NAMES_SQL,
     "retention_drivers": drivers.RETENTION_DRIVERS_SQL,
 }
@@ -73,6 +75,8 @@ PLAIN = {
     "land_bridge_logs": explorer.LAND_BRIDGE_LOGS_SQL,
     "land_wallet_pages": explorer.LAND_WALLET_PAGES_SQL,
     "pages_to_refetch": explorer.PAGES_TO_REFETCH_SQL,
+    "extraction_gaps": explorer.EXTRACTION_GAPS_SQL,
+    "replace_deposit_period": pipeline.REPLACE_DEPOSIT_PERIOD_SQL,
     "restated_retention": restated.RESTATED_RETENTION_SQL,
     "refresh_changed_months": monthly_table.REFRESH_CHANGED_MONTHS_SQL,
     "block_chunk_counts": explorer.BLOCK_CHUNK_COUNTS_SQL,
