@@ -24,7 +24,7 @@ from bridgescope.llm import words as W
 from bridgescope.llm.tables import in_batches, keep
 from bridgescope.session import run_folder
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 BLOCK_WORDS = 1 << 17  # held with their bytes before they are numbered
 LONGEST = 4
 SCALE = 2_000_000
@@ -138,12 +138,13 @@ class PhraseIndex:
     """The places of a shard sorted by the next ``depth`` words, and the intervals of phrases of each length.
 
     ``keys[n]``, ``counts[n]``, ``left[n]`` and ``right[n]`` describe the phrases of n words: a hash of the
-    phrase, how often it occurs, and the phrases of n - 1 words without its last and its first word.  Only
-    phrases in ``allowed`` are extended, or all of them if it is None.
+    phrase, how often it occurs, and the phrases of n - 1 words without its last and its first word.  If
+    ``allowed`` is given, only phrases in it are extended to ``depth`` words, and only these are described.
     """
 
     def __init__(self, codes: np.ndarray, keys: np.ndarray, depth: int, allowed: np.ndarray | None):
-        self.codes, self.allowed = codes, None if allowed is None else np.sort(allowed.view(np.uint64))
+        self.codes, self.depth = codes, depth
+        self.allowed = None if allowed is None else np.sort(allowed.view(np.uint64))
         self.keys, self.counts, self.left, self.right, self.places = ({} for _ in range(5))
         self.keys[1], self.counts[1] = keys, np.bincount(codes, minlength=len(keys) + 1)[1:]
         if depth > 1:
@@ -151,10 +152,11 @@ class PhraseIndex:
             self.interval = codes[self.order] - np.int32(1)  # of each row, or -1
         for length in range(2, depth + 1):
             self.extend(length)
+            if self.allowed is not None:
+                for table in (self.keys, self.counts, self.left, self.right, self.places):
+                    table.pop(length - 1, None)
 
     def frequent(self, keys: np.ndarray) -> np.ndarray:
-        if self.allowed is None:
-            return np.ones(len(keys), bool)
         at = np.searchsorted(self.allowed, keys)
         return np.append(self.allowed, np.uint64(0))[at] == keys
 
@@ -183,7 +185,9 @@ class PhraseIndex:
         self.keys[length], self.counts[length] = keys, counts
         self.left[length], self.right[length] = left[opens], right[opens]
         self.places[length] = self.order[rows[opens]]
-        numbers = np.where(self.frequent(keys), np.arange(len(keys), dtype=np.int32), np.int32(-1))
+        numbers = np.arange(len(keys), dtype=np.int32)
+        if self.allowed is not None and length == self.depth - 1:
+            numbers[~self.frequent(keys)] = -1
         self.interval = np.full(len(self.order), -1, np.int32)
         self.interval[rows] = np.repeat(numbers, counts)
 
@@ -253,9 +257,9 @@ def _spell(shards: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                lang, codes, keys, texts, allowed, asked = (column[row] for column in batch.columns)
+                lang, codes, keys, texts, asked = (column[row] for column in batch.columns)
                 codes, texts = _unpacked(codes.as_py(), np.int32), texts.values
-                index = PhraseIndex(codes, _unpacked(keys.as_py(), np.uint64), LONGEST, allowed.values.to_numpy())
+                index = PhraseIndex(codes, _unpacked(keys.as_py(), np.uint64), LONGEST, None)
                 asked = asked.values.to_numpy().view(np.uint64)
                 for n in range(2, LONGEST + 1):
                     chosen = np.flatnonzero(np.isin(index.keys[n], asked))
@@ -272,7 +276,7 @@ def _spell(shards: DataFrame) -> DataFrame:
                            for x in lists)],
                         ["lang", "key", "phrase", "firsts", "rests", "inner"])
 
-    return in_batches(shards.select("lang", "codes", "keys", "texts", "allowed", "asked")).mapInArrow(run, SPELLED)
+    return in_batches(shards.select("lang", "codes", "keys", "texts", "asked")).mapInArrow(run, SPELLED)
 
 
 def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
@@ -290,11 +294,12 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     shards = shard_words(docs, text_col, lang_col)
     levels = [keep(_frequent(_count(shards, 1), least))]
-    indexed = _written(_only_frequent(shards.join(_per_shard(levels), "shard")))
+    indexed = _written(_only_frequent(shards.join(_per_shard(levels[0], "allowed"), "shard")))
     levels.append(keep(_frequent(_count(indexed, 2), least)))
     for length in range(3, LONGEST + 1):
-        levels.append(keep(_frequent(_count(indexed.join(_per_shard(levels[1:]), "shard"), length), least)))
-    asked = _per_shard(levels[1:]).filter(F.size("asked") > 0)
+        parts = indexed.join(_per_shard(levels[-1], "allowed"), "shard")
+        levels.append(keep(_frequent(_count(parts, length), least)))
+    asked = _per_shard(_union(levels[1:]).filter("own"), "asked")
     spelled = keep(_spell(indexed.join(asked, "shard")).dropDuplicates(["key"]))
 
     totals = _union(levels).filter("own").select("key", "total").dropDuplicates(["key"])
@@ -322,7 +327,6 @@ def _union(levels: list[DataFrame]) -> DataFrame:
     return rows
 
 
-def _per_shard(levels: list[DataFrame]) -> DataFrame:
-    """Per shard the frequent phrases that it has, and those that it is asked to spell."""
-    return _union(levels).groupBy("shard").agg(
-        F.collect_list("key").alias("allowed"), F.collect_list(F.when(F.col("own"), F.col("key"))).alias("asked"))
+def _per_shard(phrases: DataFrame, name: str) -> DataFrame:
+    """The keys of the phrases of each shard as one list."""
+    return phrases.groupBy("shard").agg(F.collect_list("key").alias(name))
