@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +35,30 @@ ENDS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 GAPS = ENDS.copy()
 GAPS[[0x20, 0x09]] = True
 
-SHARD = "shard long, lang string, n_words long, codes binary, keys binary, texts array<string>"
+SHARD = "shard long, lang string, n_words long, codes binary, words binary"
 FOUND = "shard long, key long, count int"
 SPELLED = "lang string, key long, phrase string, firsts array<long>, rests array<long>, inner array<long>"
 
 _codec = pa.Codec("zstd")
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(8, "little") + _codec.compress(values.tobytes(), asbytes=True)
+def _packed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + _codec.compress(data, asbytes=True)
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
-    return np.frombuffer(_codec.decompress(data[8:], n * size, asbytes=True), kind)
+def _unpacked(data: pa.Scalar) -> bytes:
+    data = data.as_py()
+    return _codec.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def _codes(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(_unpacked(data), np.int32)
+
+
+def _keys(lang: pa.Scalar, lines: bytes) -> np.ndarray:
+    """A hash of each word, one a line, that is its own in each language."""
+    seed = np.uint64(int.from_bytes(blake2b(lang.as_py().encode(), digest_size=8).digest()))
+    return W.mix(W.runs(np.frombuffer(lines, np.uint8), np.array([0, len(lines)]), GAPS).hashes + seed)
 
 
 def _chosen_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
@@ -61,7 +72,7 @@ class _Shard:
     """The words of one language met so far: numbered blocks, and the bytes of the last block."""
 
     def __init__(self, lang: str):
-        self.lang, self.seed = lang, np.uint64(int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()))
+        self.lang = lang
         self.blocks, self.parts, self.size, self.open_words, self.n_words = [], [], 0, 0, 0
 
     def add(self, data: np.ndarray, offsets: np.ndarray) -> None:
@@ -94,12 +105,11 @@ class _Shard:
         distinct, first, common = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         common = np.split(common.astype(np.int32) + 1, np.cumsum([len(x) for x in hashes])[:-1])
         codes = [np.append(np.int32(0), numbers)[block] for numbers, block in zip(common, blocks)]
-        texts = pa.concat_arrays(texts).take(pa.array(first))
-        row = [number, self.lang, self.n_words, _packed(np.append(np.concatenate(codes), np.int32(0))),
-               _packed(W.mix(distinct + self.seed))]
-        columns = [pa.array([x]) for x in row] + [pa.ListArray.from_arrays([0, len(texts)], texts)]
+        texts = pa.concat_arrays(texts).take(pa.array(first)).to_pylist()
+        row = [number, self.lang, self.n_words, _packed(np.append(np.concatenate(codes), np.int32(0)).tobytes()),
+               _packed("\n".join(texts).encode())]
         self.blocks, self.n_words = [], 0
-        return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "n_words", "codes", "keys", "texts"])
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["shard", "lang", "n_words", "codes", "words"])
 
 
 def shard_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -206,18 +216,16 @@ def _only_frequent(shards: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                one = batch.slice(row, 1)
-                codes, keys = (_unpacked(one.column(k)[0].as_py(), kind) for k, kind in ((3, np.int32), (4, np.uint64)))
-                kept = np.isin(keys, one.column(6)[0].values.to_numpy().view(np.uint64))
-                codes = np.append(0, np.where(kept, np.cumsum(kept), 0)).astype(np.int32)[codes]
+                shard, lang, n_words, codes, lines, allowed = (column[row] for column in batch.columns)
+                lines = _unpacked(lines)
+                kept = np.isin(_keys(lang, lines), allowed.values.to_numpy().view(np.uint64))
+                codes = np.append(0, np.where(kept, np.cumsum(kept), 0)).astype(np.int32)[_codes(codes)]
                 codes = codes[(codes > 0) | (np.append(np.int32(0), codes[:-1]) > 0)]
-                texts = one.column(5)[0].values.filter(pa.array(kept))
-                yield pa.RecordBatch.from_arrays(
-                    [*one.columns[:3], pa.array([_packed(codes)]), pa.array([_packed(keys[kept])]),
-                     pa.ListArray.from_arrays([0, len(texts)], texts)], one.schema.names[:6])
+                lines = b"\n".join(compress(lines.split(b"\n"), kept))
+                values = [shard.as_py(), lang.as_py(), n_words.as_py(), _packed(codes.tobytes()), _packed(lines)]
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in values], batch.schema.names[:5])
 
-    columns = ["shard", "lang", "n_words", "codes", "keys", "texts", "allowed"]
-    return in_batches(shards.select(*columns)).mapInArrow(run, SHARD)
+    return in_batches(shards.select("shard", "lang", "n_words", "codes", "words", "allowed")).mapInArrow(run, SHARD)
 
 
 def _count(shards: DataFrame, length: int) -> DataFrame:
@@ -228,8 +236,8 @@ def _count(shards: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                shard, codes, keys, *allowed = (column[row] for column in batch.columns)
-                index = PhraseIndex(_unpacked(codes.as_py(), np.int32), _unpacked(keys.as_py(), np.uint64), length,
+                shard, lang, codes, lines, *allowed = (column[row] for column in batch.columns)
+                index = PhraseIndex(_codes(codes), _keys(lang, _unpacked(lines)), length,
                                     allowed[0].values.to_numpy() if allowed else None)
                 found = index.keys[length].view(np.int64)
                 for a in range(0, len(found), 1 << 16):
@@ -238,7 +246,7 @@ def _count(shards: DataFrame, length: int) -> DataFrame:
                         [pa.array(np.full(len(part), shard.as_py())), pa.array(part),
                          pa.array(index.counts[length][a:a + (1 << 16)].astype(np.int32))], ["shard", "key", "count"])
 
-    columns = ["shard", "codes", "keys"] + (["allowed"] if length > 2 else [])
+    columns = ["shard", "lang", "codes", "words"] + (["allowed"] if length > 2 else [])
     return in_batches(shards.select(*columns)).mapInArrow(run, FOUND)
 
 
@@ -257,9 +265,10 @@ def _spell(shards: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                lang, codes, keys, texts, asked = (column[row] for column in batch.columns)
-                codes, texts = _unpacked(codes.as_py(), np.int32), texts.values
-                index = PhraseIndex(codes, _unpacked(keys.as_py(), np.uint64), LONGEST, None)
+                lang, codes, lines, asked = (column[row] for column in batch.columns)
+                codes, lines = _codes(codes), _unpacked(lines)
+                texts = pa.array(lines.decode().split("\n"))
+                index = PhraseIndex(codes, _keys(lang, lines), LONGEST, None)
                 asked = asked.values.to_numpy().view(np.uint64)
                 for n in range(2, LONGEST + 1):
                     chosen = np.flatnonzero(np.isin(index.keys[n], asked))
@@ -276,7 +285,7 @@ def _spell(shards: DataFrame) -> DataFrame:
                            for x in lists)],
                         ["lang", "key", "phrase", "firsts", "rests", "inner"])
 
-    return in_batches(shards.select("lang", "codes", "keys", "texts", "asked")).mapInArrow(run, SPELLED)
+    return in_batches(shards.select("lang", "codes", "words", "asked")).mapInArrow(run, SPELLED)
 
 
 def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
