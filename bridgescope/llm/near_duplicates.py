@@ -3,12 +3,15 @@
 A document is its set of distinct word shingles.  Each shingle visits the slots of the signature in
 an order of its own, and its rank in that order leads its value there, so a text stops as soon as
 every slot is held by a low rank.  Texts that share a band of slots are compared, those alike enough
-form families, and within a family the full sets decide which documents are linked.
+form families, and within a family the full sets decide which documents are linked.  Signatures of
+small sets are coarse, so those are also compared by what is left of them without a shingle or two,
+which finds every link between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ BANDS = SLOTS // ROWS
 # Of 32 bands, two documents with similarity 0.8 share 13 on average and fewer than 3 about once
 # in 80,000 pairs; with similarity 0.3 they share 3 or more once in 400.
 SHARED = 3
+# Sets of up to this many shingles are also compared without one or two of them.
+SMALL = 14
 # Larger groups are compared in pairs of blocks of this many documents.
 BLOCK = 512
 
@@ -66,8 +71,37 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return table.reshape(n, SLOTS)
 
 
-def mark_documents(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """Per document: number of shingles, digest of the set, band codes and their short forms."""
+def remainders(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> pa.ListArray:
+    """Per text digests of its set and of what is left without one or two shingles.
+
+    Two sets with a union of ``SMALL`` shingles or fewer, or of fewer than 300 / (100 - percent), are
+    linked only if they differ in two at most, and then share a digest: that of their common part.
+    Parts too small for a link are left out, and larger sets have no digests.
+    """
+    sizes, marks = np.diff(bounds), W.mix(shingles + np.uint64(3))
+    found = []
+    for n in range(1, min(SMALL, 299 // max(100 - percent, 1)) + 1):
+        texts = np.flatnonzero(sizes == n)
+        own = marks[bounds[texts][:, None] + np.arange(n)]
+        whole = own.sum(axis=1, dtype=np.uint64)[:, None]
+        digests = [whole]
+        for k in (1, 2):
+            if n > k and 100 * (n - k) >= percent * n:
+                without = np.array(list(combinations(range(n), k)))
+                digests.append(whole - own[:, without].sum(axis=2, dtype=np.uint64))
+        found.append((texts, np.concatenate(digests, axis=1)))
+    counts = np.zeros(len(sizes) + 1, np.int32)
+    for texts, digests in found:
+        counts[texts + 1] = digests.shape[1]
+    first = np.cumsum(counts, dtype=np.int32)
+    values = np.zeros(first[-1], np.uint64)
+    for texts, digests in found:
+        values[first[texts][:, None] + np.arange(digests.shape[1])] = digests
+    return pa.ListArray.from_arrays(pa.array(first), pa.array(values.view(np.int64)))
+
+
+def mark_documents(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """Per document: number of shingles, digest of the set, band codes, their short forms, remainders."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,13 +121,13 @@ def mark_documents(docs: DataFrame, id_col: str, text_col: str, size: int) -> Da
                     pa.array(codes.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, end - row), pa.array(np.diff(bounds)), *digests,
-                     codes, pa.array(short)],
-                    ["id", "n_shingles", "digest", "digest2", "codes", "short"])
+                     codes, pa.array(short), remainders(shingles, bounds, percent)],
+                    ["id", "n_shingles", "digest", "digest2", "codes", "short", "remainders"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return in_batches(docs.select(id_col, text_col)).mapInArrow(
         run, f"id {id_type}, n_shingles long, digest long, digest2 long, codes array<long>, "
-             "short binary")
+             "short binary, remainders array<long>")
 
 
 def _links(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -174,15 +208,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept and get no group.  Other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    marks = keep(mark_documents(docs, id_col, text_col, shingle_words))
+    marks = keep(mark_documents(docs, id_col, text_col, shingle_words, percent))
     full = marks.filter("n_shingles > 0 and id is not null")
     # Equal sets are one class, so large groups of copies go on as a single document.
     classes = full.groupBy("digest", "digest2").agg(
-        F.min_by(F.struct("id", "codes", "short"), "id").alias("x")).select("x.*")
+        F.min_by(F.struct("id", "codes", "short", "remainders"), "id").alias("x")).select("x.*")
     codes = classes.select("id", F.explode("codes").alias("code"))
     buckets = codes.groupBy("code").agg(F.count("*").alias("n")).filter("n > 1")
     members = codes.join(buckets, "code").join(classes.select("id", "short"), "id")
     alike = _in_blocks(members, "code").mapInArrow(_alike, f"a {id_type}, b {id_type}")
+    parts = classes.select("id", F.explode("remainders").alias("part"))
+    holders = parts.groupBy("part").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    alike = alike.union(parts.join(holders, "part").select("a", F.col("id").alias("b")))
     families = keep(connected_components(alike).withColumnRenamed("component", "family"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
 
+import pandas as pd
+
 from bridgescope.llm.near_duplicates import keep_unique, near_duplicates
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -53,3 +55,16 @@ def test_odd_documents(odd_documents):
 
 def test_empty_table(odd_documents):
     assert near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_no_link_between_short_texts_is_lost(spark):
+    # Made-up words; each pair of texts has 4 of 5, 8 of 10 or 12 of 14 shingles in common.
+    kinds = [((0, 7), (0, 8)), ((0, 11), (0, 13)), ((0, 12), (1, 13)), ((0, 15), (0, 17))]
+    rows = []
+    for k in range(100_000):
+        words = [f"w{k}x{i}" for i in range(17)]
+        for part, (first, end) in enumerate(kinds[k % len(kinds)]):
+            rows.append((2 * k + part, " ".join(words[first:end])))
+    docs = spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text"]))
+    found = near_duplicates(docs, shingle_words=4)
+    assert found.filter("component_id <> doc_id - doc_id % 2").count() == 0
