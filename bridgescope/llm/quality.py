@@ -1,7 +1,7 @@
 """Line-first cleaning: drop the lines that rules condemn, then documents that lose too much.
 
-Each line of a text is judged alone: symbols in place of prose, navigation bars, and licence or site
-boilerplate.  A document goes when its lines that pass hold too small a share of its characters, or
+Lines go that are symbols in place of prose, navigation (bars, trails and menus of short lines that
+end no sentence), or licence and site boilerplate.  A document goes when its lines that pass hold too small a share of its characters, or
 when the document as a whole is too short or repeats itself.
 """
 
@@ -22,17 +22,28 @@ SYMBOLS = "#*$%&|<>"
 # Phrases, in lower case, that mark a short line as boilerplate.
 BOILERPLATE = [
     "all rights reserved",
+    "alle rechte vorbehalten",
     "cookie policy",
+    "datenschutzerklärung",
     "licensed under",
+    "mentions légales",
+    "política de privacidad",
+    "politique de confidentialité",
     "privacy policy",
     "released under the",
     "subscribe to our newsletter",
     "terms of service",
     "terms of use",
+    "todos los derechos reservados",
+    "tous droits réservés",
     "use of cookies",
 ]
 BOILERPLATE_WORDS = 20
 
+# So many lines in a row, each of so few words and none with punctuation at its end, are a menu.
+MENU_LINES = 5
+MENU_WORDS = 4
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -44,6 +55,8 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(SYMBOLS.encode())] = True
 _END_OF_SENTENCE = np.zeros(256, bool)
 _END_OF_SENTENCE[list(b".!?:;\"')]")] = True
+# Signs between the parts of a trail such as "Home > Shop > Shoes", in UTF-8.
+TRAIL_SIGNS = [" > ", " » ", " › ", " · ", " • "]
 
 
 def _repeats(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,23 +70,58 @@ def _repeats(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return again, later
 
 
-def _bad_lines(data: np.ndarray, lines: W.Spans, n_words: np.ndarray, n_chars: np.ndarray,
-               max_symbols: float) -> np.ndarray:
-    """Lines that are symbols, navigation or boilerplate; a line without words is none of them."""
+def _occurrences(raw: bytes, part: str) -> Iterator[int]:
+    """Where a part occurs; the last byte of one may be the first of the next."""
+    part = part.encode()
+    at = raw.find(part)
+    while at >= 0:
+        yield at
+        at = raw.find(part, at + len(part) - 1)
+
+
+def _menus(data: np.ndarray, lines: W.Spans, ends: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Lines in runs of short lines without punctuation at their end; empty lines don't break a run.
+
+    Characters of three bytes count as punctuation: they are that, or letters of scripts that may
+    put no spaces between words.
+    """
+    filled = np.flatnonzero(n_words)
+    last = data[ends[filled] - 1]
+    wide = (last >= 0x80) & (data[np.maximum(ends[filled] - 2, 0)] & 0xC0 == 0x80)
+    open_end = ~(_END_OF_SENTENCE[last] | (last == ord(",")) | wide)
+    short = open_end & (n_words[filled] <= MENU_WORDS)
+    new = np.append(True, (short[1:] != short[:-1]) | (np.diff(lines.text[filled]) > 0))[:len(filled)]
+    run = np.cumsum(new) - 1
+    found = np.zeros(len(n_words), bool)
+    found[filled] = short & (np.bincount(run)[run] >= MENU_LINES)
+    return found
+
+
+def _bad_lines(data: np.ndarray, lines: W.Spans, ends: np.ndarray, n_words: np.ndarray,
+               n_chars: np.ndarray, max_symbols: float) -> np.ndarray:
+    """Lines that are symbols, navigation or boilerplate; a line without words is none of them.
+
+    ``ends`` tells where the last word of each line ends.
+    """
     count = lambda mask: np.diff(np.append(0, np.cumsum(mask))[np.stack([lines.starts, lines.ends])],
                                  axis=0)[0]
+    line_at = lambda at: int(np.searchsorted(lines.starts, at, side="right")) - 1
     bars = count(data == ord("|"))
     bad = count(_SYMBOL[data]) > max_symbols * np.maximum(n_chars, 1)
-    last = data[np.maximum(lines.ends - 1, 0)] if len(data) else np.zeros(0, np.uint8)
-    bad |= (bars >= 2) & (3 * bars >= n_words) | (bars > 0) & (n_words <= 12) & ~_END_OF_SENTENCE[last]
+    ended = _END_OF_SENTENCE[data[np.maximum(ends - 1, 0)]] if len(data) else np.zeros(0, bool)
+    bad |= (bars >= 2) & (3 * bars >= n_words) | (bars > 0) & (n_words <= 12) & ~ended
     lower = W.LOWER[data].tobytes()
+    signs = np.zeros(len(n_words), np.int64)
+    for sign in TRAIL_SIGNS:
+        for at in _occurrences(lower, sign):
+            signs[line_at(at)] += 1
+    bad |= (signs >= 2) & (n_words <= 4 * signs + 3) & ~ended
+    bad |= _menus(data, lines, ends, n_words)
     for phrase in BOILERPLATE:
-        at = lower.find(phrase.encode())
-        while at >= 0:
-            line = int(np.searchsorted(lines.starts, at, side="right")) - 1
-            if at + len(phrase) <= lines.ends[line] and n_words[line] <= BOILERPLATE_WORDS:
+        for at in _occurrences(lower, phrase):
+            line = line_at(at)
+            if at + len(phrase.encode()) <= lines.ends[line] and n_words[line] <= BOILERPLATE_WORDS:
                 bad[line] = True
-            at = lower.find(phrase.encode(), at + 1)
     return bad & (n_words > 0)
 
 
@@ -104,7 +152,9 @@ def judge(texts: pa.Array, max_symbols: float = 0.5, min_kept: float = 0.3,
         symbols = np.append(0, np.cumsum(_SYMBOL[data]))
         n_repeat = per_text(covered[:len(found.hashes)], found.text)
         failed = (found.counts < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * found.counts)
-        bad = _bad_lines(data, lines, line_words, line_chars, max_symbols)
+        line_ends = np.zeros(len(line_words), np.int64)
+        line_ends[line_of] = found.ends  # the last word of a line comes last
+        bad = _bad_lines(data, lines, line_ends, line_words, line_chars, max_symbols)
         total = np.bincount(lines.text, line_chars, n).astype(np.int64)
         left = np.bincount(lines.text[~bad], line_chars[~bad], n).astype(np.int64)
         out = {
@@ -153,7 +203,10 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def keep_clean(docs: DataFrame, text_col: str = "text", max_symbols: float = 0.5,
                min_kept: float = 0.3) -> DataFrame:
-    """The documents that pass, with all their columns and without the condemned lines."""
+    """The documents that pass, with all their columns and without the condemned lines.
+
+    A null or empty text has no words, so its document goes.
+    """
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
