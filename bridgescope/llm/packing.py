@@ -56,19 +56,22 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents hold each id; at VOCABULARY and after it their number and length."""
     found = np.zeros(VOCABULARY + 2, np.int64)
     for batch in batches:
-        for document in batch.column(0).to_pylist():
-            ids = np.frombuffer(document, "<u2")
-            found[np.unique(ids)] += 1
-            found[VOCABULARY:] += (1, len(ids))
+        documents = [np.frombuffer(x, "<u2") for x in batch.column(0).to_pylist()]
+        found += np.bincount(_terms(documents)[1], minlength=len(found))
+        found[VOCABULARY:] += (len(documents), sum(map(len, documents)))
     terms = np.flatnonzero(found)
     yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], ["term", "n"])
 
 
 def _terms(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, id, how often) for every distinct id of each document, in this order."""
-    keys = np.repeat(np.arange(len(documents)), [len(x) for x in documents]) * VOCABULARY
-    keys, often = np.unique(keys + np.concatenate([*documents, np.zeros(0, np.uint16)]), return_counts=True)
-    return *np.divmod(keys, VOCABULARY), often
+    kind = np.uint32 if len(documents) <= VOCABULARY else np.uint64  # short keys sort faster
+    keys = np.repeat(np.arange(len(documents), dtype=kind) * kind(VOCABULARY), [len(x) for x in documents])
+    keys += np.concatenate([*documents, np.zeros(0, np.uint16)])
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    often = np.diff(np.append(first, len(keys)))
+    return *np.divmod(keys[first].astype(np.int64), VOCABULARY), often
 
 
 class Index:
