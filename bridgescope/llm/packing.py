@@ -31,6 +31,7 @@ UNIT = 127  # length of a sketch; products of whole numbers this small are exact
 LEVELS = 64  # of likeness to a leader
 
 K1, B = 1.2, 0.75
+COMMON = 8  # ids that one in so many documents of a shard holds have their weights in a matrix
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -43,9 +44,9 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     ranks = T.share_ranks(docs.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = T.encoder(ranks).encode
+        encode = T.encoder(ranks).whole
         for batch in batches:
-            ids = [encode(text.as_py() or "") + END for text in batch.column(1)]
+            ids = [encode(text.as_py() or "").astype("<u2").tobytes() + END for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -83,17 +84,27 @@ class Index:
         weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[doc] / mean_length))
         doc, term, weight = doc[weight > 0], term[weight > 0], weight[weight > 0]
         self.terms = np.split(term, np.searchsorted(doc, np.arange(1, len(documents))))
+        self.n = len(documents)
+        common = COMMON * np.bincount(term, minlength=VOCABULARY) >= self.n
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((common.sum(), self.n), np.float32)
+        dense = common[term]
+        self.matrix[self.row[term[dense]], doc[dense]] = weight[dense]
+        doc, term, weight = doc[~dense], term[~dense], weight[~dense]
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(VOCABULARY + 1))
-        self.n = len(documents)
 
     def scores(self, doc: int) -> np.ndarray:
         """The score of every document for the terms of one."""
-        first, end = self.first[self.terms[doc]], self.first[self.terms[doc] + 1]
+        terms = self.terms[doc]
+        rows = self.row[terms]
+        asked = np.zeros(len(self.matrix), np.float32)
+        asked[rows[rows >= 0]] = 1
+        first, end = self.first[terms], self.first[terms + 1]
         sizes = end - first
         at = np.arange(sizes.sum()) + np.repeat(first - np.append(0, np.cumsum(sizes)[:-1]), sizes)
-        return np.bincount(self.doc[at], self.weight[at], self.n).astype(float)
+        return asked @ self.matrix + np.bincount(self.doc[at], self.weight[at], self.n)
 
 
 def _sketches(documents: list[np.ndarray], idf: np.ndarray) -> np.ndarray:

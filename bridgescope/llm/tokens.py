@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 from array import array
 
+import numpy as np
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -35,13 +36,18 @@ class WordEncoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], code: str = "H"):
         super().__init__()
+        # The special token is never used, but a search for none at all stops at every character.
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                                          special_tokens={})
+                                          special_tokens={"<|unused|>": max(ranks.values()) + 1})
         self.code = code
 
     def direct(self, text: str) -> bytes:
         return array(self.code, self.encoding.encode_ordinary(text)).tobytes()
 
+    def whole(self, text: str) -> np.ndarray:
+        """The ids of a text without the cache, which is faster where many words are rare."""
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
+
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _Unsplittable
