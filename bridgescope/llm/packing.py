@@ -68,7 +68,7 @@ def _terms(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     """(document, id, how often) for every distinct id of each document, in this order."""
     kind = np.uint32 if len(documents) <= VOCABULARY else np.uint64  # short keys sort faster
     keys = np.repeat(np.arange(len(documents), dtype=kind) * kind(VOCABULARY), [len(x) for x in documents])
-    keys += np.concatenate([*documents, np.zeros(0, np.uint16)])
+    keys += np.concatenate([*documents, np.zeros(0, np.uint16)]).astype(kind)
     keys.sort()
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     often = np.diff(np.append(first, len(keys)))
