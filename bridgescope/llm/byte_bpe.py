@@ -1,9 +1,10 @@
 """Byte-level BPE as ranked merges folded over the bytes of distinct words by Spark functions.
 
 The bytes of a word are Latin-1 characters of a string, and the merge ranks a literal map, dealt over
-buckets by checksum because Spark searches a map from its start.  ``frequent_words`` folds the words
-that occur most; documents are then encoded in place: their words come from that table, and words
-outside it are merged by the same ranks in the task that meets them.
+buckets by checksum because Spark searches a map from its start.  Every distinct word of the corpus is
+folded once.  To bring the ids back without a row for each occurrence, documents travel in bundles: a
+bundle numbers its words, asks for each of them once, and meets the answers when its documents are
+written out as ids and decoded.
 """
 
 from __future__ import annotations
@@ -13,24 +14,31 @@ import json
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgescope.llm import tokens as T
-from bridgescope.llm.tables import in_batches
+from bridgescope.llm.tables import in_batches, keep
 
 BUCKETS = 1 << 14
-# The words that Spark folds ahead: the most frequent of a sample of about so many documents.  Neither number
-# changes a result.
-TABLE_WORDS = 50_000
-SAMPLE_DOCUMENTS = 20_000
-MAX_WORD_BYTES = 64
+# Characters of text in a bundle, unless one text alone is longer, and the parts that words are dealt to by
+# checksum.  Neither number changes a result.
+BUNDLE_CHARS = 32 << 20
+PARTS = 256
+DOCUMENTS = -1  # the part of a bundle's documents
+# In place of a piece's number: the next one of those that occur once, and a number that takes more than a byte.
+ONCE, OTHER = 254, 255
+
+_matches = regex.compile(T.SPLIT).findall
 
 
 def _let(value: Column, body) -> Column:
     """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array().cast("array<int>"), value, lambda own, _: own, body)
 
 
 def rank_map(ranks: dict[bytes, int]) -> Column:
@@ -43,26 +51,29 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
 
 
 def _rank(ranks: Column, piece: Column) -> Column:
-    bucket = (F.crc32(F.encode(piece, "UTF-8")) % BUCKETS).cast("int")
+    bucket = (F.crc32(piece.cast("binary")) % BUCKETS).cast("int")
     return F.try_element_at(F.get(ranks, bucket), piece)
 
 
 def merged_pieces(word: Column, ranks: Column) -> Column:
     """The byte strings left when the adjacent pair of lowest rank is merged until none has a rank."""
     text = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+    done = F.array(F.lit(""))  # ends the pieces of a word without pairs left to merge
 
     def merge(pieces: Column, _: Column) -> Column:
         pairs = F.zip_with(F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0))),
                            F.slice(pieces, 2, F.size(pieces)), lambda a, b: _rank(ranks, F.concat(a, b)))
-        return _let(pairs, lambda found: _let(
+        merged = _let(pairs, lambda found: _let(
             F.array_position(found, F.array_min(found)).cast("int"),
-            lambda at: F.when(F.coalesce(at, F.lit(0)) == 0, pieces).otherwise(F.concat(
+            lambda at: F.when(F.coalesce(at, F.lit(0)) == 0, F.concat(pieces, done)).otherwise(F.concat(
                 F.slice(pieces, 1, at - 1),
                 F.array(F.concat(F.get(pieces, at - 1), F.get(pieces, at))),
                 F.slice(pieces, at + 2, F.size(pieces))))))
+        return F.when(F.get(pieces, F.size(pieces) - 1) == "", pieces).otherwise(merged)
 
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
-                       F.filter(F.split(text, ""), lambda x: x != ""), merge)
+                       F.filter(F.split(text, ""), lambda x: x != ""), merge,
+                       lambda pieces: F.filter(pieces, lambda x: x != ""))
 
 
 def encode_words(words: DataFrame, ranks: dict[bytes, int], word_col: str = "word") -> DataFrame:
@@ -81,50 +92,194 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], word_col: str = "wor
     }).drop("_pieces")
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """At most ``TABLE_WORDS`` words with the space before them, by frequency in a sample."""
-    share = min(SAMPLE_DOCUMENTS / max(docs.count(), 1), 1.0)
-    sample = docs.select(text_col).sample(share, seed=0)
-    word = F.explode(F.slice(F.split(text_col, " "), 2, 1 << 30)).alias("word")
-    counts = sample.select(word).groupBy("word").count()
-    counts = counts.filter((F.octet_length("word") <= MAX_WORD_BYTES) & F.col("word").rlike(r"^(?U)\S"))
-    return counts.orderBy(F.desc("count"), "word").limit(TABLE_WORDS).select(
-        F.concat(F.lit(" "), "word").alias("word"))
+def _packed(**arrays: np.ndarray | pa.Array) -> bytes:
+    """Arrays of any lengths, compressed; numpy's by the first bytes of all numbers, the second ones and so on."""
+    columns, types = {}, {}
+    for name, values in arrays.items():
+        if isinstance(values, np.ndarray):
+            types[name] = values.dtype.str
+            values = pa.array(values.view(np.uint8).reshape(-1, values.itemsize).T.ravel())
+        columns[name] = pa.LargeListArray.from_arrays([0, len(values)], values)
+    table, sink = pa.table(columns).replace_schema_metadata(types), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(raw: pa.BinaryScalar) -> list[np.ndarray | pa.Array]:
+    table = pa.ipc.open_stream(raw.as_buffer()).read_all()
+    types, found = table.schema.metadata or {}, []
+    for name in table.column_names:
+        values = table.column(name).chunk(0).values
+        if kind := types.get(name.encode()):
+            kind = np.dtype(kind.decode())
+            values = np.ascontiguousarray(values.to_numpy().reshape(kind.itemsize, -1).T).view(kind).ravel()
+        found.append(values)
+    return found
+
+
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def _packed_words(words: pa.StringArray) -> bytes:
+    """Words that were just taken from others, so that their buffer holds nothing else."""
+    sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1])
+    return _packed(sizes=sizes, text=np.frombuffer(words.buffers()[2], np.uint8)[:sizes.sum()])
+
+
+def _unpacked_words(raw: pa.BinaryScalar) -> pa.StringArray:
+    sizes, text = _unpacked(raw)
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(_ends(sizes).astype(np.int32)), pa.py_buffer(text))
+
+
+def _joined(values: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Runs of so many byte strings each, joined."""
+    ends = _ends(sizes).tolist()
+    found = np.empty(len(sizes), object)
+    found[:] = [b"".join(values[a:b]) for a, b in zip(ends, ends[1:])]
+    return found
+
+
+class _Numbers(dict):
+    """Numbers of keys in the order in which they are first asked for."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
+class _Unsplittable(Exception):
+    """A piece that begins with white space: the cut before it may not start a match."""
+
+
+class _Pieces(_Numbers):
+    """Numbers of the pieces that follow a space."""
+
+    def __missing__(self, piece: str) -> int:
+        if not piece or piece[0].isspace():
+            raise _Unsplittable
+        return super().__missing__(piece)
+
+
+class Bundle:
+    """Documents as numbers of their pieces, cut at spaces, and the words that each piece consists of."""
+
+    def __init__(self):
+        self.ids, self.texts, self.chars = [], [], 0
+        self.firsts, self.others = _Numbers(), _Pieces()  # pieces that start a text, and those after a space
+
+    def add(self, ids: pa.Array, texts: pa.Array) -> None:
+        self.ids.append(ids)
+        for text in texts.to_pylist():
+            first, *others = (text or "").split(" ")
+            try:
+                numbers = list(map(self.others.__getitem__, others))
+            except _Unsplittable:  # such a piece stays with the one before it
+                pieces = [first]
+                for piece in others:
+                    if not piece or piece[0].isspace():
+                        pieces[-1] += " " + piece
+                    else:
+                        pieces.append(piece)
+                first, *others = pieces
+                numbers = list(map(self.others.__getitem__, others))
+            # Both kinds are numbered apart: those at the start by negative numbers.
+            self.texts.append(np.array([-1 - self.firsts[first], *numbers], np.int32))
+            self.chars += len(text or "")
+
+    def rows(self) -> Iterator[tuple[int, bytes]]:
+        """(part, content): the words of each part, then the documents."""
+        pieces, numbers = [*self.others, *self.firsts], np.concatenate(self.texts)
+        numbers = np.where(numbers < 0, len(self.others) - 1 - numbers, numbers)
+        # Frequent pieces get small numbers, which take less room, and those that occur once follow in their order.
+        counts = np.bincount(numbers, minlength=len(pieces))
+        once, often = counts[numbers] == 1, np.flatnonzero(counts > 1)
+        order = np.concatenate([often[np.argsort(-counts[often], kind="stable")], numbers[once]])
+        rank = np.empty(len(pieces), np.int32)
+        rank[order] = np.arange(len(order))
+        numbers = rank[numbers]
+        common = np.where(once, ONCE, np.where(numbers < ONCE, numbers, OTHER)).astype(np.uint8)
+
+        words, spelled, sizes = _Numbers(), [], []
+        for k in order.tolist():
+            piece = " " + pieces[k] if k < len(self.others) else pieces[k]
+            found = (piece,) if pieces[k].isalpha() else _matches(piece)
+            spelled += map(words.__getitem__, found)
+            sizes.append(len(found))
+        spelled = np.array(spelled, np.int32)
+        new = np.diff(np.maximum.accumulate(spelled), prepend=-1) > 0
+        part = np.fromiter((zlib.crc32(w.encode()) % PARTS for w in words), np.uint8, len(words))
+        by_part = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[by_part], np.arange(PARTS + 1))
+        own = pa.array(words, pa.string())
+        for k in np.flatnonzero(np.diff(ends)):
+            yield int(k), _packed_words(own.take(pa.array(by_part[ends[k]:ends[k + 1]])))
+        yield DOCUMENTS, _packed(
+            ids=pa.chunked_array(self.ids).combine_chunks(), lengths=np.array([len(x) for x in self.texts], np.int32),
+            common=common, others=numbers[common == OTHER], sizes=np.array(sizes, np.int32),
+            words=np.where(new, 0, spelled + 1).astype(np.int32), part=part)
+
+
+def bundle_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(bundle, part, content) of all documents and of the distinct words of each bundle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, bundle = TaskContext.get().partitionId() << 32, Bundle()
 
+        def rows() -> Iterator[pa.RecordBatch]:
+            for part, content in bundle.rows() if bundle.texts else ():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), pa.array([part], pa.int32()), pa.array([content])],
+                    ["bundle", "part", "content"])
 
-class Encoded:
-    """Counts, decimal ids and decoded bytes of words, from the table or merged here."""
+        for batch in batches:
+            bundle.add(batch.column(0), batch.column(1))
+            if bundle.chars >= BUNDLE_CHARS:
+                yield from rows()
+                number, bundle = number + 1, Bundle()
+        yield from rows()
 
-    def __init__(self, ranks: dict[bytes, int], table: dict[str, tuple[int, bytes, bytes]]):
-        self.merge = T.WordEncoder(ranks).encoding
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
-        self.table, self.met = table, {}
+    return in_batches(docs.select(id_col, text_col)).mapInArrow(run, "bundle long, part int, content binary")
 
-    def part(self, text: str) -> tuple[int, bytes, bytes]:
-        ids = self.merge.encode_ordinary(text)
-        return (len(ids), b"".join(b"%d," % x for x in ids), b"".join([self.pieces[x] for x in ids]))
 
-    def word(self, word: str) -> tuple[int, bytes, bytes]:
-        found = self.met.get(word)
-        if found is None:
-            found = self.part(" " + word)
-            if len(word) <= T.CACHED_LENGTH:
-                if len(self.met) >= T.CACHED_WORDS:
-                    self.met.clear()
-                self.met[word] = found
-        return found
+def distinct_words(bundles: DataFrame) -> DataFrame:
+    """The distinct words of all bundles, each in a row; a last row of each part says which bundle asked for which."""
 
-    def text(self, text: str) -> tuple[int, bytes, bytes]:
-        first, *words = text.split(" ")
-        if any(not word or word[0].isspace() for word in words):
-            return self.part(text)  # a cut may not fall between white space
-        table, other = self.table, self.word
-        parts = [self.part(first), *[table.get(word) or other(word) for word in words]]
-        counts, ids, pieces = zip(*parts)
-        return sum(counts), b"".join(ids), b"".join(pieces)
+    def run(asked: pa.Table) -> pa.Table:
+        lists = [_unpacked_words(x) for x in asked.column("content")]
+        found = pa.concat_arrays(lists).dictionary_encode()
+        places = _packed(bundles=asked.column("bundle").to_numpy(), sizes=np.array([len(x) for x in lists]),
+                         places=found.indices.to_numpy())
+        n = len(found.dictionary)
+        return pa.table({"word": pa.concat_arrays([found.dictionary, pa.nulls(1, pa.string())]),
+                         "part": pa.repeat(asked.column("part")[0], n + 1),
+                         "asked": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([places])])})
 
+    return bundles.filter(F.col("part") != DOCUMENTS).groupBy("part").applyInArrow(
+        run, "word string, part int, asked binary")
 
-_encoded: dict[int, Encoded] = {}
+
+def answer_bundles(encoded: DataFrame) -> DataFrame:
+    """(bundle, part, content) with the ids of the words asked for, from rows in the order of ``distinct_words``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
+        for batch in batches:
+            part, asked, ids = batch.columns
+            start = 0
+            for end in np.flatnonzero(asked.is_valid().to_numpy(zero_copy_only=False)):
+                gathered.append(ids.slice(start, end - start))
+                own, (bundles, sizes, places) = pa.concat_arrays(gathered), _unpacked(asked[end])
+                for bundle, of in zip(bundles.tolist(), np.split(places, np.cumsum(sizes)[:-1])):
+                    found = own.take(pa.array(of))
+                    content = _packed(ids=found.flatten().to_numpy(), sizes=found.value_lengths().to_numpy())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([bundle]), part.slice(end, 1), pa.array([content])], ["bundle", "part", "content"])
+                gathered, start = [], end + 1
+            gathered.append(ids.slice(start))
+
+    return encoded.select("part", "asked", "ids").mapInArrow(run, "bundle long, part int, content binary")
 
 
 def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
@@ -134,28 +289,34 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     A null text is empty.  Repeated ids give a row each.  Other columns are ignored.
     """
     ranks = T.read_ranks(ranks_path)
-    rows = encode_words(frequent_words(docs, text_col).repartition(
-        docs.sparkSession.sparkContext.defaultParallelism), ranks).collect()  # TABLE_WORDS at most
-    table = {r.word[1:]: (len(r.ids), b"".join(b"%d," % x for x in r.ids), bytes(r.bytes)) for r in rows}
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, table))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = id(shared.value)
-        if key not in _encoded:
-            _encoded.clear()
-            _encoded[key] = Encoded(*shared.value)
-        encode = _encoded[key].text
-        for batch in batches:
-            counts, ids, decoded = [], [], []
-            for text in batch.column(1):
-                n, decimal, raw = encode(text.as_py() or "")
-                counts.append(n)
-                ids.append(hashlib.sha256(decimal[:-1]).hexdigest())
-                decoded.append(hashlib.sha256(raw).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
-                 pa.array(decoded, pa.string())], [id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
+    bundles = keep(bundle_documents(docs, id_col, text_col))
+    answers = answer_bundles(encode_words(distinct_words(bundles), ranks))
+    shared = docs.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in ranks.items()})
+
+    def run(bundle: pa.Table) -> pa.Table:
+        documents, *answers = map(_unpacked, bundle.sort_by("part").column("content"))
+        own, lengths, common, others, sizes, words, part = documents
+        numbers = common.astype(np.int32)
+        numbers[common == OTHER] = others
+        numbers[common == ONCE] = np.arange(len(sizes) - (common == ONCE).sum(), len(sizes))
+        words = words - 1
+        words[words < 0] = np.arange(len(part))
+        place = np.empty(len(part), np.int32)  # of each word among the answers, which come by part
+        place[np.argsort(part, kind="stable")] = np.arange(len(part))
+        ids = np.concatenate([np.zeros(0, np.int32), *[x for x, _ in answers]]).tolist()
+        counts = np.concatenate([np.zeros(0, np.int32), *[x for _, x in answers]])
+        # What each piece is in decimal ids, and what its ids decode to.
+        decimals, decoded = [_joined(_joined(values, counts)[place[words]].tolist(), sizes)
+                             for values in ([b"%d," % x for x in ids], [shared.value[x] for x in ids])]
+        ends, rows = _ends(lengths).tolist(), []
+        for a, b in zip(ends, ends[1:]):
+            decimal, raw = [b"".join(values[numbers[a:b]].tolist()) for values in (decimals, decoded)]
+            rows.append((decimal.count(b","), hashlib.sha256(decimal[:-1]).hexdigest(),
+                         hashlib.sha256(raw).hexdigest()))
+        n_tokens, ids_sha256, decoded_sha256 = zip(*rows)
+        return pa.table({id_col: own, "n_tokens": pa.array(n_tokens, pa.int64()), "ids_sha256": ids_sha256,
+                         "decoded_sha256": decoded_sha256})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return in_batches(docs.select(id_col, text_col)).mapInArrow(
+    return bundles.filter(F.col("part") == DOCUMENTS).unionByName(answers).groupBy("bundle").applyInArrow(
         run, f"`{id_col}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 from bridgescope.llm import byte_bpe, packing, token_counts, tokens
@@ -87,3 +88,20 @@ def test_folded_merges_and_round_trip(spark, tokenizers, documents, odd_document
         digest = lambda raw: hashlib.sha256(raw).hexdigest()
         assert found[r.doc_id] == (len(ids), digest(",".join(map(str, ids)).encode()),
                                    digest((r.text or "").encode()))
+
+
+def test_every_word_is_folded(spark, tokenizers, monkeypatch):
+    # Made-up texts: first words, doubled white space, a long word and one that occurs once.
+    path = os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken")
+    texts = ["alpha beta  beta", "gamma\n beta " + "longword" * 20, "beta, delta's", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    folded, encode_words = [], byte_bpe.encode_words
+
+    def encode(words, ranks):
+        folded.extend(r.word for r in words.collect() if r.word is not None)
+        return encode_words(words, ranks)
+
+    monkeypatch.setattr(byte_bpe, "encode_words", encode)
+    assert byte_bpe.encode_and_decode(docs, path).count() == len(texts)
+    assert sorted(folded) == sorted({w for text in texts for w in regex.findall(tokens.SPLIT, text or "")})
+    assert byte_bpe.encode_and_decode(docs.limit(0), path).count() == 0
