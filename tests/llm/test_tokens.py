@@ -6,7 +6,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 from bridgescope.llm import byte_bpe, packing, token_counts, tokens
@@ -105,3 +107,20 @@ def test_every_word_is_folded(spark, tokenizers, monkeypatch):
     assert byte_bpe.encode_and_decode(docs, path).count() == len(texts)
     assert sorted(folded) == sorted({w for text in texts for w in regex.findall(tokens.SPLIT, text or "")})
     assert byte_bpe.encode_and_decode(docs.limit(0), path).count() == 0
+
+
+def test_merges_follow_any_ranks():
+    # Made-up vocabularies: tokens that no merges lead to, and pairs that rank before their parts.
+    pick = random.Random(5)
+    for letters in ["ab", "abc", "abcd"] * 15:
+        made = {"".join(pick.choices(letters, k=pick.randint(2, 5))).encode() for _ in range(40)}
+        tokens_ = [*(bytes([k]) for k in range(256)), *made]
+        pick.shuffle(tokens_)
+        ranks = {token: 2 * k for k, token in enumerate(tokens_)}
+        encode = tiktoken.Encoding("made up", pat_str=tokens.SPLIT, mergeable_ranks=ranks,
+                                   special_tokens={}).encode_ordinary
+        words = ["".join(pick.choices(letters, k=pick.choice([1, 3, 5, 9, 30, 700]))) for _ in range(60)]
+        words += [letters[0] * 50, *(token.decode() for token in made), "", None]
+        ids, raw = byte_bpe.Merges(ranks).encode(pa.array(words))
+        assert ids.to_pylist() == [None if w is None else encode(w) for w in words]
+        assert raw.to_pylist() == [None if w is None else w.encode() for w in words]
