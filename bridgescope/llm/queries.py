@@ -83,7 +83,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """The pseudo-likelihood of every document under a network trained on all of them."""
+    """The pseudo-likelihood of every document under a network and counts of words from all of them."""
     return likelihood.score_documents(_documents(spark, folder))
 
 

@@ -127,3 +127,65 @@ def test_rare_words_are_less_likely_than_common_ones(spark):
     pairs = [(found[30 + i], found[150 + k]) for i, a in enumerate(common) for k, b in enumerate(garbled)
              if kind(a) == kind(b)]
     assert pairs and all(seen > unseen + 1 for seen, unseen in pairs)
+
+
+def test_rare_words_are_judged_by_their_own_neighbours(spark):
+    # Made-up words: 96 frequent ones, and 300 pairs of rarer ones that always stand side by side.
+    often = " ".join(f"a{k}" for k in range(96))
+    pairs = [(f"left{k}", f"right{k}") for k in range(300)]
+    texts = [often] * 20 + [" ".join(pair) for pair in pairs] * 6
+    learned = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = likelihood.fit_words(learned)
+    swapped = [(a, b) for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1])]
+    docs = spark.createDataFrame([(k, " ".join(pair)) for k, pair in enumerate(pairs + swapped)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in likelihood.score_documents(docs, model=model).collect()}
+    assert all(found[k] > found[300 + k] + 0.1 for k in range(300))
+
+
+def _expected_likelihoods(texts, learned, model, own):
+    """Sums of log-probabilities, a word at a time from counts of all words and pairs."""
+    def cut(text):
+        return [word.lower() for word in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+
+    def kind(word):
+        data = np.frombuffer(word.encode(), np.uint8)
+        return int(model.vocabulary.windows(data, np.array([0, len(data)]))[0][0]) if word else 0
+
+    words, pairs = Counter(), Counter()
+    for found in filter(None, map(cut, learned)):
+        words.update([*found, ""])
+        pairs.update(zip(["", *found], [*found, ""]))
+    members, sizes = Counter(kind(word) for word in words if word), Counter()
+    for word in words:
+        sizes[kind(word)] += words[word] if word else 0
+    for text in texts:
+        total, found = 0.0, cut(text)
+        for left, word, right in zip(["", *found], found, [*found[1:], ""]):
+            own_kind = kind(word)
+            share = 1 if own_kind > likelihood.SHARED_CLASSES else (
+                (words[word] - own + likelihood.UNSEEN)
+                / (sizes[own_kind] - own + likelihood.UNSEEN * (members[own_kind] + 1)))
+            weight = likelihood.NETWORK_WEIGHT
+            start = weight * share * np.exp(model.logs[kind(left) * likelihood.CLASSES + kind(right), own_kind])
+            total += np.log(((pairs[left, word] - own + start) / (words[left] - own + weight)
+                             + (pairs[word, right] - own + start) / (words[right] - own + weight)) / 2)
+        yield len(found), pytest.approx(total, rel=1e-5)
+
+
+def test_likelihoods_equal_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "PART_BITS", 11)  # as in a large corpus
+    # Made-up texts over 400 words, some of them null, empty, equal or of one word.
+    chance = random.Random(1)
+    texts = [" ".join(f"w{int(chance.paretovariate(0.5)) % 400}" for _ in range(chance.randrange(1, 60)))
+             for _ in range(150)] + [None, "", " \n", "w1 w1 w1", "w1 w1 w1", "alone"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    model = likelihood.fit_words(docs)
+    assert len(set(" ".join(filter(None, texts)).split())) > likelihood.CLASSES
+    others = ["w1 w2 never seen", "w3", None, texts[0]]
+    asked = spark.createDataFrame(list(enumerate(others)), "doc_id long, text string")
+    for found, rows, own in ((likelihood.score_documents(docs), texts, 1),
+                             (likelihood.score_documents(asked, model=model), others, 0)):
+        got = {r.doc_id: (r.n_words, r.log_likelihood) for r in found.collect()}
+        assert [got[k] for k in range(len(rows))] == list(_expected_likelihoods(rows, texts, model, own))
+    assert likelihood.score_documents(docs.limit(0)).count() == 0
